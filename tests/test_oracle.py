@@ -3,10 +3,16 @@
 Runs on the smallest scale and on the odd copy (nulls, repeated rows, repeated keys).
 """
 
+import os
+
 import pytest
 
 from helpers import assert_same_rows, duck_for
+from ledgerlake.plans import camp_reports as cr
+from ledgerlake.plans import expense_analytics as ea
 from ledgerlake.plans import expense_reports as er
+from ledgerlake.plans import governance as gv
+from ledgerlake.plans import integrity_checks as ic
 
 CASES = [
     (er.spend_by_cost_center_job, er.SPEND_BY_COST_CENTER_SQL),
@@ -19,21 +25,11 @@ CASES = [
     (er.employee_reimbursements_job, er.EMPLOYEE_REIMBURSEMENTS_SQL),
 ]
 
-try:
-    from ledgerlake.plans import expense_analytics as ea
-    CASES += ea.ORACLE_CASES
-except ImportError:
-    pass
-try:
-    from ledgerlake.plans import camp_reports as cr
-    CASES += cr.ORACLE_CASES
-except ImportError:
-    pass
+CASES += ea.ORACLE_CASES + cr.ORACLE_CASES + ic.ORACLE_CASES + gv.ORACLE_CASES
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def root(request, data_dir):
-    import os
     return os.path.join(data_dir, request.param)
 
 
