@@ -1,0 +1,58 @@
+"""A table assembled from recorded load batches, so a rerun of the same batch appends nothing.
+
+Each batch is written to a fresh attempt folder; only after the write succeeds is a marker
+``_batches/<batch_id>`` written naming that folder. Readers union the folders of recorded batches
+only, so an attempt interrupted before its marker is never read and the retry simply writes a new
+attempt. Recording a batch id that is already present is a no-op.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerlake.sources.sinks import _fs, read_text, write_text
+
+
+def batch_paths(spark: SparkSession, store: str) -> dict[str, str]:
+    """Recorded batch ids and the folders holding their rows (metadata only, one entry per batch)."""
+    fs, jpath = _fs(spark, f"{store}/_batches")
+    if not fs.exists(jpath):
+        return {}
+    out = {}
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        out[name] = read_text(spark, f"{store}/_batches/{name}").strip()
+    return out
+
+
+def fingerprint(df: DataFrame) -> str:
+    """An order-independent content id of a batch: row count and sums of two row hashes."""
+    cols = [F.col(c) for c in df.columns]
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("a"),
+                 F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("b")).first()
+    return f"{row['n']}-{row['a']}-{row['b']}".replace("None", "0")
+
+
+def record_batch(df: DataFrame, store: str, batch_id: str) -> tuple[bool, str]:
+    """Write ``df`` as batch ``batch_id`` unless recorded already; returns (written now, folder)."""
+    spark = df.sparkSession
+    known = batch_paths(spark, store)
+    if batch_id in known:
+        return False, known[batch_id]
+    folder = f"{store}/attempts/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    write_text(spark, f"{store}/_batches/{batch_id}", folder)
+    return True, folder
+
+
+def read_store(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
+    """All recorded batches of a store as one table (empty with ``schema`` when nothing is recorded)."""
+    paths = list(batch_paths(spark, store).values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck_for
+from ledgerlake.plans import appends as ap
 from ledgerlake.plans import camp_reports as cr
 from ledgerlake.plans import expense_analytics as ea
 from ledgerlake.plans import expense_reports as er
@@ -25,6 +26,7 @@ CASES = [
     (er.employee_reimbursements_job, er.EMPLOYEE_REIMBURSEMENTS_SQL),
 ]
 
+CASES += [(ap.assign_exception_ids_job, ap.ASSIGN_EXCEPTION_IDS_SQL)]
 CASES += ea.ORACLE_CASES + cr.ORACLE_CASES + ic.ORACLE_CASES + gv.ORACLE_CASES
 
 
