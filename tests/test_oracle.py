@@ -12,7 +12,9 @@ from ledgerlake.plans import appends as ap
 from ledgerlake.plans import camp_reports as cr
 from ledgerlake.plans import expense_analytics as ea
 from ledgerlake.plans import expense_reports as er
+from ledgerlake.plans import corrections as co
 from ledgerlake.plans import governance as gv
+from ledgerlake.plans import hierarchy as hi
 from ledgerlake.plans import integrity_checks as ic
 
 CASES = [
@@ -27,6 +29,7 @@ CASES = [
 ]
 
 CASES += [(ap.assign_exception_ids_job, ap.ASSIGN_EXCEPTION_IDS_SQL)]
+CASES += [(co.merge_report_corrections_job, co.MERGE_REPORT_CORRECTIONS_SQL)] + hi.ORACLE_CASES
 CASES += ea.ORACLE_CASES + cr.ORACLE_CASES + ic.ORACLE_CASES + gv.ORACLE_CASES
 
 
