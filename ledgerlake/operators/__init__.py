@@ -1 +1 @@
-"""placeholder"""
+"""Relational building blocks: integrity rules, keys, changes, graphs, intervals."""

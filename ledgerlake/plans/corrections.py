@@ -10,12 +10,10 @@ same table.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.plans.loading import store_dir
+from ledgerlake.session import new_run_dir
 from ledgerlake.sources.models import REPORT
 from ledgerlake.sources.sinks import read_current, write_version
 from ledgerlake.sources.tables import read_table
@@ -50,13 +48,9 @@ def merge_report_corrections(spark: SparkSession, feed: DataFrame, table_root: s
     return spark.read.schema(REPORT.schema).parquet(path)
 
 
-def merged_store(spark: SparkSession, root: str) -> str:
-    """The keyed report table maintained for the feed under ``root``."""
-    return store_dir(spark, f"report_merged/{hashlib.sha1(root.encode()).hexdigest()[:12]}")
-
-
 def merge_report_corrections_job(spark: SparkSession, root: str) -> DataFrame:
-    return merge_report_corrections(spark, read_table(spark, root, "report"), merged_store(spark, root))
+    """Merge the stored report feed into a fresh keyed table (rerunning the merge on it is a no-op)."""
+    return merge_report_corrections(spark, read_table(spark, root, "report"), new_run_dir(spark, "report_merged"))
 
 
 MERGE_REPORT_CORRECTIONS_SQL = """
