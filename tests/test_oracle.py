@@ -16,6 +16,7 @@ from ledgerlake.plans import corrections as co
 from ledgerlake.plans import governance as gv
 from ledgerlake.plans import hierarchy as hi
 from ledgerlake.plans import integrity_checks as ic
+from ledgerlake.plans import sql_functions as sf
 from ledgerlake.streaming import jobs as sj
 
 CASES = [
@@ -32,6 +33,7 @@ CASES = [
 CASES += [(ap.assign_exception_ids_job, ap.ASSIGN_EXCEPTION_IDS_SQL)]
 CASES += [(co.merge_report_corrections_job, co.MERGE_REPORT_CORRECTIONS_SQL)] + hi.ORACLE_CASES
 CASES += sj.ORACLE_CASES + [(sj.stream_report_upsert_job, co.MERGE_REPORT_CORRECTIONS_SQL)]
+CASES += [(sf.report_sql_functions_job, sf.REPORT_SQL_FUNCTIONS_SQL)]
 CASES += ea.ORACLE_CASES + cr.ORACLE_CASES + ic.ORACLE_CASES + gv.ORACLE_CASES
 
 
