@@ -282,19 +282,28 @@ WHERE rnk <= 3
 """
 
 
-def _claims_with_expense(report: DataFrame, expense: DataFrame) -> DataFrame:
+def distinct_expenses(expense: DataFrame, *cols: str) -> DataFrame:
+    """Distinct expense rows, projected to ``cols`` first.
+
+    Rows sharing an expense_id are copies, so de-duplicating the projection equals projecting the
+    de-duplicated rows, and only the needed columns are read.
+    """
+    return expense.select("expense_id", *cols).distinct()
+
+
+def _claims_with_expense(report: DataFrame, expense: DataFrame, *cols: str) -> DataFrame:
     """Approved report rows collapsed to (employee_id, expense_id, n) and joined to distinct expenses."""
     claims = (approved_by_name(report).where(F.col("employee_id").isNotNull() & F.col("expense_id").isNotNull())
               .groupBy("employee_id", "expense_id")
               .agg(F.count(F.lit(1)).alias("n"), F.sum("employee_amount_reimbursement").alias("s")))
-    return claims.join(expense.distinct(), "expense_id")
+    return claims.join(distinct_expenses(expense, *cols), "expense_id")
 
 
 def expense_usd_by_cost_center(report: DataFrame, employee: DataFrame, expense: DataFrame,
                                start="2017-01-01 00:00:00", end="2018-01-01 00:00:00") -> DataFrame:
     """Approved spend per cost center measured as the linked expenses' amounts in US dollars."""
     in_range = report.where(F.col("creation_date").between(ts_literal(start), ts_literal(end)))
-    pairs = _claims_with_expense(in_range, expense)
+    pairs = _claims_with_expense(in_range, expense, "expense_amount", "expense_currency")
     usd = to_usd(F.col("expense_amount"), F.col("expense_currency"))
     return (pairs.join(_employees(employee, "cost_center"), "employee_id")
             .groupBy("cost_center")
@@ -322,7 +331,7 @@ def cost_center_category_rollup(report: DataFrame, employee: DataFrame, expense:
     Pairs are aggregated to (cost_center, category) first; the rollup then expands only that small
     result, not the report rows.
     """
-    pairs = _claims_with_expense(report, expense)
+    pairs = _claims_with_expense(report, expense, "expense_category")
     base = (pairs.join(_employees(employee, "cost_center"), "employee_id")
             .groupBy("cost_center", "expense_category")
             .agg(F.sum("s").alias("spent"), F.sum("n").alias("n_pairs")))
@@ -348,7 +357,7 @@ def reimbursement_mismatch(report: DataFrame, expense: DataFrame) -> DataFrame:
     """Approved reports whose reimbursement differs from the linked expense amount in US dollars."""
     claims = (report.where(F.col("approve_by").isNotNull() & F.col("employee_amount_reimbursement").isNotNull())
               .distinct())
-    converted = expense.distinct().select(
+    converted = distinct_expenses(expense, "expense_amount", "expense_currency").select(
         "expense_id", to_usd(F.col("expense_amount"), F.col("expense_currency")).alias("converted"))
     pairs = claims.join(converted, "expense_id")
     return (pairs.where(F.col("employee_amount_reimbursement") != F.col("converted"))
