@@ -1,11 +1,13 @@
 """Column expressions used by the jobs; all are built-in Spark functions, no Python UDFs."""
 
+from ledgerlake.functions.dates import days_before, load_time
 from ledgerlake.functions.money import DEFAULT_RATES, to_usd
 from ledgerlake.functions.narrow import id_text, padded, small_int
 from ledgerlake.functions.text import fold_case_trailing, full_name, severity_is_high, text_length, trim_lower
 from ledgerlake.functions.timeofday import is_valid_time, session_minutes, time_interval, time_seconds
 
 __all__ = [
+    "days_before", "load_time",
     "DEFAULT_RATES", "to_usd", "id_text", "padded", "small_int", "fold_case_trailing", "full_name",
     "severity_is_high", "text_length", "trim_lower", "is_valid_time", "session_minutes", "time_interval",
     "time_seconds",

@@ -354,7 +354,8 @@ WHERE a.s < b.e AND b.s < a.e
 def staff_workload(schedule: DataFrame) -> DataFrame:
     """Sessions and teaching minutes per staff member and calendar week (weeks start on Monday)."""
     s = bookable_sessions(schedule, "staff_id")
-    week = F.date_trunc("week", F.col("class_date").cast("timestamp")).cast("date")
+    # Monday on or before the date: dayofweek runs Sunday=1 .. Saturday=7.
+    week = F.date_sub(F.col("class_date"), (F.dayofweek("class_date") + 5) % 7)
     return (s.groupBy("staff_id", week.alias("week_start"))
             .agg(F.count(F.lit(1)).alias("n_sessions"),
                  F.sum(session_minutes(F.col("start_seconds"), F.col("end_seconds"))).alias("total_minutes")))

@@ -26,8 +26,9 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _micros(col):
-    return F.unix_micros(col.cast("timestamp"))
+def micros_between(start, end):
+    """Microseconds from ``start`` to ``end`` on zone-less timestamps (no daylight-saving shifts)."""
+    return F.timestamp_diff("MICROSECOND", start, end)
 
 
 def _employees(employee: DataFrame, *cols: str) -> DataFrame:
@@ -64,7 +65,7 @@ def approval_latency_by_cost_center(report: DataFrame, employee: DataFrame) -> D
     Approvals dated before creation are excluded. Latencies are summed as exact microseconds per
     employee first, so the mean does not depend on the order rows are added.
     """
-    micros = _micros(F.col("approve_date")) - _micros(F.col("creation_date"))
+    micros = micros_between(F.col("creation_date"), F.col("approve_date"))
     per_employee = (report.where(F.col("approve_date").isNotNull() & (F.col("approve_date") >= F.col("creation_date"))
                                  & F.col("employee_id").isNotNull())
                     .groupBy("employee_id")
@@ -538,7 +539,7 @@ def late_arriving_reports(report: DataFrame, num_buckets: int | None = None) ->
     prior = (bucketed.withColumn("in_bucket", F.max("id_max").over(within))
              .join(before, "bucket")
              .select("report_id", F.greatest("in_bucket", "before_bucket").alias("prior_max")))
-    late_us = _micros(F.col("prior_max")) - _micros(F.col("creation_date"))
+    late_us = micros_between(F.col("creation_date"), F.col("prior_max"))
     rows = report.distinct().join(prior, "report_id")
     return (rows.where(late_us > F.lit(MICROS_PER_DAY))
             .select("report_id", "creation_date", "prior_max",
@@ -650,6 +651,68 @@ def late_arriving_reports_job(spark: SparkSession, root: str) -> DataFrame:
     return late_arriving_reports(*_r(spark, root, "report"))
 
 
+
+# ---------------------------------------------------------------- data-quality and category reports
+
+def exception_code_variants(expense_exception: DataFrame) -> DataFrame:
+    """Per exception code compared ignoring case and surrounding blanks: how many spellings,
+    messages and severity texts it carries, and its rows. Codes with one spelling, one message and
+    one severity are left out, so the result lists only codes that need cleaning."""
+    key = trim_lower(F.col("exception_code"))
+    return (expense_exception.where(F.col("exception_code").isNotNull())
+            .groupBy(key.alias("code_key"))
+            .agg(F.countDistinct("exception_code").alias("n_spellings"),
+                 F.countDistinct("exception_message").alias("n_messages"),
+                 F.countDistinct("severity_level").alias("n_severities"),
+                 F.count(F.lit(1)).alias("n_rows"))
+            .where((F.col("n_spellings") > 1) | (F.col("n_messages") > 1) | (F.col("n_severities") > 1)))
+
+
+EXCEPTION_CODE_VARIANTS_SQL = """
+SELECT lower(trim(exception_code)) AS code_key, COUNT(DISTINCT exception_code) AS n_spellings,
+       COUNT(DISTINCT exception_message) AS n_messages, COUNT(DISTINCT severity_level) AS n_severities,
+       COUNT(*) AS n_rows
+FROM expense_exception WHERE exception_code IS NOT NULL
+GROUP BY 1
+HAVING COUNT(DISTINCT exception_code) > 1 OR COUNT(DISTINCT exception_message) > 1
+    OR COUNT(DISTINCT severity_level) > 1
+"""
+
+
+def category_spend_usd_by_year(report: DataFrame, expense: DataFrame) -> DataFrame:
+    """Approved claims per expense category (case and surrounding blanks ignored) and creation
+    year, with the linked expense amounts converted to US dollars."""
+    claims = (approved_by_name(report).where(F.col("expense_id").isNotNull())
+              .groupBy("expense_id", F.year("creation_date").alias("year"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    usd = to_usd(F.col("expense_amount"), F.col("expense_currency"))
+    expenses = distinct_expenses(expense, "expense_category", "expense_amount", "expense_currency").select(
+        "expense_id", trim_lower(F.col("expense_category")).alias("category"), usd.alias("usd"))
+    return (claims.join(expenses, "expense_id")
+            .groupBy("category", "year")
+            .agg(F.sum("n").alias("n_claims"),
+                 F.sum(F.col("usd") * F.col("n").cast("decimal(18,0)")).cast("decimal(34,4)").alias("spent_usd")))
+
+
+CATEGORY_SPEND_USD_BY_YEAR_SQL = """
+SELECT lower(trim(x.expense_category)) AS category, CAST(year(r.creation_date) AS INTEGER) AS year,
+       COUNT(*) AS n_claims,
+       CAST(SUM(CASE x.expense_currency WHEN 'EUR' THEN x.expense_amount * 1.16
+                                        WHEN 'INR' THEN x.expense_amount * 0.06
+                                        ELSE x.expense_amount END) AS DECIMAL(34,4)) AS spent_usd
+FROM report r JOIN (SELECT DISTINCT * FROM expense) x ON r.expense_id = x.expense_id
+WHERE r.approve_by IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def exception_code_variants_job(spark: SparkSession, root: str) -> DataFrame:
+    return exception_code_variants(*_r(spark, root, "expense_exception"))
+
+
+def category_spend_usd_by_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return category_spend_usd_by_year(*_r(spark, root, "report", "expense"))
+
 ORACLE_CASES = [
     (approval_field_disagreements_job, APPROVAL_FIELD_DISAGREEMENTS_SQL),
     (approval_latency_by_cost_center_job, APPROVAL_LATENCY_BY_COST_CENTER_SQL),
@@ -673,4 +736,6 @@ ORACLE_CASES = [
     (shared_email_addresses_job, SHARED_EMAIL_ADDRESSES_SQL),
     (expense_amount_outliers_job, EXPENSE_AMOUNT_OUTLIERS_SQL),
     (late_arriving_reports_job, LATE_ARRIVING_REPORTS_SQL),
+    (exception_code_variants_job, EXCEPTION_CODE_VARIANTS_SQL),
+    (category_spend_usd_by_year_job, CATEGORY_SPEND_USD_BY_YEAR_SQL),
 ]

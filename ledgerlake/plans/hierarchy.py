@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.graph import chain_walks, connected_components, star_edges
+from ledgerlake.operators.graph import chain_summary, connected_components, star_edges, team_totals
 from ledgerlake.plans.expense_reports import MONEY_SUM, approved_by_name
 from ledgerlake.sources.tables import read_table
 
@@ -15,30 +15,27 @@ def org_chain_depth(employee: DataFrame) -> DataFrame:
 
     A chain ends at an employee whose manager is NULL or unknown (that employee is the top) or
     when it would revisit an employee (a loop: top NULL, depth = distinct employees visited - 1).
+    Computed by pointer doubling, so the number of rounds grows with the logarithm of the longest
+    chain, not its length.
     """
-    _, ends = chain_walks(employee, "employee_id", "manager_id")
-    return (employee.select("employee_id")
-            .join(ends.withColumnRenamed("start", "employee_id"), "employee_id", "left")
-            .select("employee_id",
-                    F.when(F.col("in_cycle"), F.col("n_visited") - 1).otherwise(F.col("steps")).cast("int").alias("depth"),
-                    F.col("last").alias("top_id"), "in_cycle"))
+    summary = chain_summary(employee, "employee_id", "manager_id").withColumnRenamed("id", "employee_id")
+    return employee.select("employee_id").join(summary, "employee_id", "left").select(
+        "employee_id", "depth", "top_id", "in_cycle")
 
 
 def manager_team_spend(employee: DataFrame, report: DataFrame) -> DataFrame:
     """Per employee: size and approved spend of the whole reporting line under them (themselves included).
 
-    Report rows are summed per claimant first; each claimant's sum is then added to every
-    employee on their management chain, loops included once.
+    Report rows are summed per claimant first; the per-claimant sums are then rolled up the
+    management forest by doubling (a loop's members all share the loop's whole basin).
     """
-    visits, _ = chain_walks(employee, "employee_id", "manager_id")
     own = (approved_by_name(report).where(F.col("employee_id").isNotNull())
-           .groupBy("employee_id").agg(F.sum("employee_amount_reimbursement").alias("own")))
-    teams = (visits.join(own.withColumnRenamed("employee_id", "start"), "start", "left")
-             .groupBy(F.col("node").alias("employee_id"))
-             .agg(F.count(F.lit(1)).alias("team_size"), F.sum("own").alias("team_spend")))
+           .groupBy("employee_id").agg(F.sum("employee_amount_reimbursement").alias("w"))
+           .withColumnRenamed("employee_id", "id"))
+    teams = team_totals(employee, "employee_id", "manager_id", own).withColumnRenamed("id", "employee_id")
     return (employee.select("employee_id").join(teams, "employee_id", "left")
             .select("employee_id", F.coalesce("team_size", F.lit(1)).cast("bigint").alias("team_size"),
-                    F.coalesce(F.col("team_spend"), F.lit(0)).cast(MONEY_SUM).alias("team_spend")))
+                    F.coalesce(F.col("team_total"), F.lit(0)).cast(MONEY_SUM).alias("team_spend")))
 
 
 def shared_claim_groups(report: DataFrame) -> DataFrame:

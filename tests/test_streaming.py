@@ -13,17 +13,19 @@ from ledgerlake.streaming import jobs
 from ledgerlake.streaming.feeds import read_feed
 
 
-def _split_feed(src: str, folder: str, parts: int, order: str) -> None:
-    """Write ``src`` as ``parts`` files in load order; each file also resends the previous file's
-    last rows, so copies cross batch boundaries."""
+def _split_feed(src: str, folder: str, parts: int, order: str) -> list:
+    """Cut ``src`` into ``parts`` files in load order; each file also resends the previous file's
+    last rows, so copies cross batch boundaries. Returns (path, rows) pairs, nothing written yet."""
     table = pq.read_table(src).sort_by(order)
     os.makedirs(folder, exist_ok=True)
     step = -(-table.num_rows // parts)
+    files = []
     for i in range(parts):
         chunk = table.slice(i * step, step)
         if i > 0:
             chunk = pa.concat_tables([table.slice(i * step - 5, 5), chunk])
-        pq.write_table(chunk, os.path.join(folder, f"part-{i:03d}.parquet"))
+        files.append((os.path.join(folder, f"part-{i:03d}.parquet"), chunk))
+    return files
 
 
 @pytest.fixture()
@@ -31,22 +33,20 @@ def feed_dir(tmp_path):
     return str(tmp_path / "feed")
 
 
-def _run_twice(spark, feed_dir, spec, fn, state):
-    files = sorted(os.listdir(feed_dir))
-    hidden = os.path.join(os.path.dirname(feed_dir), "later")
-    os.makedirs(hidden, exist_ok=True)
-    for f in files[2:]:
-        os.rename(os.path.join(feed_dir, f), os.path.join(hidden, f))
+def _run_twice(spark, files, feed_dir, spec, fn, state):
+    """Run the stream over the first two files, stop, let the rest arrive, and run it again."""
+    for path, rows in files[:2]:
+        pq.write_table(rows, path)
     fn(read_feed(spark, feed_dir, spec, max_files_per_trigger=1), state)
-    for f in files[2:]:
-        os.rename(os.path.join(hidden, f), os.path.join(feed_dir, f))
+    for path, rows in files[2:]:
+        pq.write_table(rows, path)
     return fn(read_feed(spark, feed_dir, spec, max_files_per_trigger=1), state)
 
 
 def test_daily_spend_resumes_and_counts_late_rows(spark, small_root, feed_dir, scratch):
-    _split_feed(f"{small_root}/report.parquet", feed_dir, 4, "report_id")
+    files = _split_feed(f"{small_root}/report.parquet", feed_dir, 4, "report_id")
     employee = read_table(spark, small_root, "employee")
-    out = _run_twice(spark, feed_dir, "report",
+    out = _run_twice(spark, files, feed_dir, "report",
                      lambda feed, state: jobs.stream_daily_approved_spend(feed, employee, state), scratch)
     con = duck_for(small_root)
     con.execute(f"CREATE OR REPLACE VIEW report AS SELECT * FROM read_parquet('{feed_dir}/*.parquet')")
@@ -54,27 +54,27 @@ def test_daily_spend_resumes_and_counts_late_rows(spark, small_root, feed_dir, s
 
 
 def test_currency_totals_drop_copies_across_batches(spark, small_root, feed_dir, scratch):
-    _split_feed(f"{small_root}/expense.parquet", feed_dir, 4, "expense_id")
-    out = _run_twice(spark, feed_dir, "expense", jobs.stream_daily_currency_totals, scratch)
+    files = _split_feed(f"{small_root}/expense.parquet", feed_dir, 4, "expense_id")
+    out = _run_twice(spark, files, feed_dir, "expense", jobs.stream_daily_currency_totals, scratch)
     assert_same_rows(out, duck_for(small_root), jobs.STREAM_DAILY_CURRENCY_TOTALS_SQL)
 
 
 def test_session_enrolments_count_each_pair_once(spark, small_root, feed_dir, scratch):
-    _split_feed(f"{small_root}/student_schedule.parquet", feed_dir, 4, "schedule_id")
-    out = _run_twice(spark, feed_dir, "student_schedule", jobs.stream_session_enrolments, scratch)
+    files = _split_feed(f"{small_root}/student_schedule.parquet", feed_dir, 4, "schedule_id")
+    out = _run_twice(spark, files, feed_dir, "student_schedule", jobs.stream_session_enrolments, scratch)
     assert_same_rows(out, duck_for(small_root), jobs.STREAM_SESSION_ENROLMENTS_SQL)
 
 
 def test_report_upsert_independent_of_batches(spark, small_root, feed_dir, scratch):
-    _split_feed(f"{small_root}/report.parquet", feed_dir, 4, "creation_date")
-    out = _run_twice(spark, feed_dir, "report", jobs.stream_report_upsert, scratch)
+    files = _split_feed(f"{small_root}/report.parquet", feed_dir, 4, "creation_date")
+    out = _run_twice(spark, files, feed_dir, "report", jobs.stream_report_upsert, scratch)
     assert_same_rows(out, duck_for(small_root), MERGE_REPORT_CORRECTIONS_SQL)
 
 
 def test_checked_load_accepted_plus_quarantined_is_input(spark, small_root, feed_dir, scratch):
-    _split_feed(f"{small_root}/report.parquet", feed_dir, 4, "report_id")
+    files = _split_feed(f"{small_root}/report.parquet", feed_dir, 4, "report_id")
     employee, expense = read_table(spark, small_root, "employee"), read_table(spark, small_root, "expense")
-    accepted = _run_twice(spark, feed_dir, "report",
+    accepted = _run_twice(spark, files, feed_dir, "report",
                           lambda feed, state: jobs.stream_checked_report_load(feed, employee, expense, state), scratch)
     quarantined = jobs.quarantined_reports(spark, scratch)
     fed = spark.read.parquet(feed_dir)
