@@ -73,7 +73,7 @@ def approval_pipeline() -> Pipeline:
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_vec" for c in CATEGORICAL]], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01, tol=1e-5)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 

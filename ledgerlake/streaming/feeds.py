@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.sources.ledger import read_store, record_batch
+from ledgerlake.sources.sinks import _fs
 from ledgerlake.sources.specs import TableSpec
 from ledgerlake.sources.tables import spec_of
 
@@ -73,12 +74,33 @@ def read_latest(spark: SparkSession, store: str, schema: T.StructType, keys: lis
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*schema.fieldNames())
 
 
-def run_available(writer, checkpoint: str, name: str | None = None) -> None:
-    """Run a stream over everything available now, then stop; resumes from ``checkpoint`` next time."""
+def state_partitions_for(spark: SparkSession, path: str, bytes_per_partition: int = 64 << 20) -> int:
+    """State partitions for a feed: one per ``bytes_per_partition`` of input, at least one and at
+    most the session's shuffle partitions (the cluster's setting for large feeds)."""
+    fs, jpath = _fs(spark, path)
+    size = fs.getContentSummary(jpath).getLength() if fs.exists(jpath) else 0
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-size // bytes_per_partition)))
+
+
+def run_available(spark: SparkSession, writer, checkpoint: str, name: str | None = None,
+                  state_partitions: int | None = None) -> None:
+    """Run a stream over everything available now, then stop; resumes from ``checkpoint`` next time.
+
+    ``state_partitions`` sets how many partitions stateful operators use. It only matters when the
+    query starts without a checkpoint; afterwards the number recorded in the checkpoint is used.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         query = query.queryName(name)
-    handle = query.start()
-    handle.awaitTermination()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        handle = query.start()
+        handle.awaitTermination()
+    finally:
+        spark.conf.set(key, previous)
     if handle.exception() is not None:
         raise handle.exception()

@@ -24,7 +24,7 @@ from ledgerlake.sources.ledger import read_store
 from ledgerlake.sources.models import REPORT
 from ledgerlake.sources.tables import read_table
 from ledgerlake.streaming.feeds import (append_sink, day_event_time, read_feed, read_latest, run_available,
-                                        upsert_log_sink)
+                                        state_partitions_for, upsert_log_sink)
 
 # Longest lateness the daily aggregates must absorb, with a day of margin for day-level event time.
 REPORT_LATENESS = "401 days"
@@ -36,7 +36,8 @@ EXPENSE_LATENESS = "301 days"
 QUARANTINE_SCHEMA = T.StructType([*REPORT.schema.fields, T.StructField("failed_rules", T.ArrayType(T.StringType()))])
 
 
-def stream_checked_report_load(feed: DataFrame, employee: DataFrame, expense: DataFrame, state: str) -> DataFrame:
+def stream_checked_report_load(feed: DataFrame, employee: DataFrame, expense: DataFrame, state: str,
+                               state_partitions: int | None = None) -> DataFrame:
     """Load the report feed into an accepted table, quarantining rows that fail row-level checks.
 
     Row checks are the declared required columns and widths plus references to the (fixed) employee
@@ -59,7 +60,8 @@ def stream_checked_report_load(feed: DataFrame, employee: DataFrame, expense: Da
         finally:
             flagged.unpersist()
 
-    run_available(feed.writeStream.foreachBatch(write), f"{state}/checkpoint")
+    run_available(spark, feed.writeStream.foreachBatch(write), f"{state}/checkpoint",
+                  state_partitions=state_partitions)
     return read_store(spark, accepted_store, REPORT.schema)
 
 
@@ -74,7 +76,8 @@ DAILY_SPEND_SCHEMA = T.StructType([
     T.StructField("n_reports", T.LongType()), T.StructField("spent", T.DecimalType(30, 2))])
 
 
-def stream_daily_approved_spend(feed: DataFrame, employee: DataFrame, state: str) -> DataFrame:
+def stream_daily_approved_spend(feed: DataFrame, employee: DataFrame, state: str,
+                                state_partitions: int | None = None) -> DataFrame:
     """Running approved spend per cost center and creation day; rows up to 400 days late still count."""
     rows = (feed.where(F.col("approve_by").isNotNull())
             .join(employee.select("employee_id", "cost_center"), "employee_id")
@@ -84,8 +87,8 @@ def stream_daily_approved_spend(feed: DataFrame, employee: DataFrame, state: str
            .agg(F.count(F.lit(1)).alias("n_reports"),
                 F.sum("employee_amount_reimbursement").cast(MONEY_SUM).alias("spent"))
            .select("cost_center", "day", "n_reports", "spent"))
-    run_available(agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
-                  f"{state}/checkpoint")
+    run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
+                  f"{state}/checkpoint", state_partitions=state_partitions)
     return read_latest(feed.sparkSession, f"{state}/out", DAILY_SPEND_SCHEMA, ["cost_center", "day"])
 
 
@@ -94,7 +97,8 @@ CURRENCY_TOTALS_SCHEMA = T.StructType([
     T.StructField("n_expenses", T.LongType()), T.StructField("total_amount", T.DecimalType(30, 2))])
 
 
-def stream_daily_currency_totals(feed: DataFrame, state: str) -> DataFrame:
+def stream_daily_currency_totals(feed: DataFrame, state: str,
+                                 state_partitions: int | None = None) -> DataFrame:
     """Daily expense totals per currency code; repeated expense rows count once, even across batches."""
     rows = (feed.withColumn("_et", day_event_time("transaction_date"))
             .withWatermark("_et", EXPENSE_LATENESS)
@@ -103,8 +107,8 @@ def stream_daily_currency_totals(feed: DataFrame, state: str) -> DataFrame:
                         F.col("expense_currency").alias("currency"))
            .agg(F.count(F.lit(1)).alias("n_expenses"), F.sum("expense_amount").cast(MONEY_SUM).alias("total_amount"))
            .select("day", "currency", "n_expenses", "total_amount"))
-    run_available(agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
-                  f"{state}/checkpoint")
+    run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
+                  f"{state}/checkpoint", state_partitions=state_partitions)
     return read_latest(feed.sparkSession, f"{state}/out", CURRENCY_TOTALS_SCHEMA, ["day", "currency"])
 
 
@@ -113,13 +117,14 @@ EXCEPTION_COUNTS_SCHEMA = T.StructType([
     T.StructField("n_high", T.LongType())])
 
 
-def stream_exception_counts(feed: DataFrame, state: str) -> DataFrame:
+def stream_exception_counts(feed: DataFrame, state: str,
+                            state_partitions: int | None = None) -> DataFrame:
     """Running exceptions per exact code, and how many are high or critical."""
     agg = (feed.groupBy("exception_code")
            .agg(F.count(F.lit(1)).alias("n_rows"),
                 F.sum(F.when(severity_is_high(F.col("severity_level")), 1).otherwise(0)).cast("bigint").alias("n_high")))
-    run_available(agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
-                  f"{state}/checkpoint")
+    run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
+                  f"{state}/checkpoint", state_partitions=state_partitions)
     return read_latest(feed.sparkSession, f"{state}/out", EXCEPTION_COUNTS_SCHEMA, ["exception_code"])
 
 
@@ -127,7 +132,8 @@ SESSION_ENROLMENTS_SCHEMA = T.StructType([
     T.StructField("schedule_id", T.LongType()), T.StructField("n_students", T.LongType())])
 
 
-def stream_session_enrolments(feed: DataFrame, state: str) -> DataFrame:
+def stream_session_enrolments(feed: DataFrame, state: str,
+                              state_partitions: int | None = None) -> DataFrame:
     """Running distinct students per session; a repeated enrolment counts once in any batch.
 
     The de-duplication state holds every distinct enrolment; for large feeds use the RocksDB state
@@ -135,20 +141,22 @@ def stream_session_enrolments(feed: DataFrame, state: str) -> DataFrame:
     """
     agg = (feed.select("schedule_id", "student_id").dropDuplicates(["schedule_id", "student_id"])
            .groupBy("schedule_id").agg(F.count(F.lit(1)).alias("n_students")))
-    run_available(agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
-                  f"{state}/checkpoint")
+    run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
+                  f"{state}/checkpoint", state_partitions=state_partitions)
     return read_latest(feed.sparkSession, f"{state}/out", SESSION_ENROLMENTS_SCHEMA, ["schedule_id"])
 
 
 # ---------------------------------------------------------------- keyed upsert
 
-def stream_report_upsert(feed: DataFrame, state: str) -> DataFrame:
+def stream_report_upsert(feed: DataFrame, state: str,
+                         state_partitions: int | None = None) -> DataFrame:
     """Maintain one row per report_id from the feed; resent and corrected rows resolve as in a batch merge.
 
     Each micro-batch is resolved on its own and logged; the keyed table is the resolution of the
     log. Resolution keeps a maximum, so the result does not depend on arrival order or batch sizes.
     """
-    run_available(feed.writeStream.foreachBatch(append_sink(f"{state}/log", resolve_reports)), f"{state}/checkpoint")
+    run_available(feed.sparkSession, feed.writeStream.foreachBatch(append_sink(f"{state}/log", resolve_reports)),
+                  f"{state}/checkpoint", state_partitions=state_partitions)
     return resolve_reports(read_store(feed.sparkSession, f"{state}/log", REPORT.schema))
 
 
@@ -158,31 +166,39 @@ def _feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_feed(spark, root, name, glob=f"{name}.parquet")
 
 
+def _parts(spark: SparkSession, root: str, name: str) -> int:
+    return state_partitions_for(spark, f"{root.rstrip('/')}/{name}.parquet")
+
+
 def stream_checked_report_load_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_checked_report_load(_feed(spark, root, "report"), read_table(spark, root, "employee"),
-                                      read_table(spark, root, "expense"), new_run_dir(spark, "stream_checked_report_load"))
+                                      read_table(spark, root, "expense"), new_run_dir(spark, "stream_checked_report_load"),
+                                      _parts(spark, root, "report"))
 
 
 def stream_daily_approved_spend_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_daily_approved_spend(_feed(spark, root, "report"), read_table(spark, root, "employee"),
-                                       new_run_dir(spark, "stream_daily_approved_spend"))
+                                       new_run_dir(spark, "stream_daily_approved_spend"), _parts(spark, root, "report"))
 
 
 def stream_daily_currency_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_daily_currency_totals(_feed(spark, root, "expense"), new_run_dir(spark, "stream_daily_currency_totals"))
+    return stream_daily_currency_totals(_feed(spark, root, "expense"), new_run_dir(spark, "stream_daily_currency_totals"),
+                                        _parts(spark, root, "expense"))
 
 
 def stream_exception_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_exception_counts(_feed(spark, root, "expense_exception"), new_run_dir(spark, "stream_exception_counts"))
+    return stream_exception_counts(_feed(spark, root, "expense_exception"), new_run_dir(spark, "stream_exception_counts"),
+                                   _parts(spark, root, "expense_exception"))
 
 
 def stream_session_enrolments_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_session_enrolments(_feed(spark, root, "student_schedule"),
-                                     new_run_dir(spark, "stream_session_enrolments"))
+                                     new_run_dir(spark, "stream_session_enrolments"), _parts(spark, root, "student_schedule"))
 
 
 def stream_report_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_report_upsert(_feed(spark, root, "report"), new_run_dir(spark, "stream_report_upsert"))
+    return stream_report_upsert(_feed(spark, root, "report"), new_run_dir(spark, "stream_report_upsert"),
+                                _parts(spark, root, "report"))
 
 
 # Reference SQL: each stream's final table equals one batch aggregate over the whole feed.
