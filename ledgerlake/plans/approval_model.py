@@ -69,12 +69,12 @@ def claim_features(report: DataFrame, employee: DataFrame, expense: DataFrame,
 
 
 def approval_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_vec" for c in CATEGORICAL]], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01, tol=1e-5)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def fit_approval_model(features: DataFrame) -> PipelineModel:
@@ -90,7 +90,9 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def approval_likelihood(report: DataFrame, employee: DataFrame, expense: DataFrame,
                         decision_days: int = DECISION_DAYS) -> DataFrame:
     """``report_id, employee_id, creation_date, p_approve`` for every pending report."""
-    features = claim_features(report, employee, expense, decision_days).cache()
+    # One cached partition per core: every training iteration is a pass over these partitions.
+    parts = report.sparkSession.sparkContext.defaultParallelism
+    features = claim_features(report, employee, expense, decision_days).coalesce(parts).cache()
     model = fit_approval_model(features)
     return score(model, features.where("pending"))
 
