@@ -13,13 +13,13 @@ Design rules followed throughout:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import to_usd
 from ledgerlake.functions.text import severity_is_high, trim_lower
 from ledgerlake.plans.expense_reports import MONEY_SUM, approved_by_name, ts_literal
-from ledgerlake.session import ensure_checkpoint_dir
+from ledgerlake.operators.running import running_aggregate, top_k_with_ties
 from ledgerlake.sources.tables import read_table
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -260,14 +260,15 @@ GROUP BY r.employee_id
 def top_spenders_per_cost_center(report: DataFrame, employee: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` highest approved totals per cost center, ties sharing a rank.
 
-    The window runs over one row per employee (after aggregation), not over report rows.
+    Totals are per employee (after aggregation, not report rows); the cut to the top ``top``
+    is salted so one large cost center is not sorted in a single task.
     """
     totals = (approved_by_name(report).where(F.col("employee_id").isNotNull())
               .groupBy("employee_id").agg(F.sum("employee_amount_reimbursement").alias("total"))
               .where(F.col("total").isNotNull()))
-    ranked = (totals.join(_employees(employee, "cost_center"), "employee_id")
-              .withColumn("rank", F.rank().over(Window.partitionBy("cost_center").orderBy(F.col("total").desc()))))
-    return ranked.where(F.col("rank") <= top).select(
+    ranked = top_k_with_ties(totals.join(_employees(employee, "cost_center"), "employee_id"),
+                             ["cost_center"], "total", top)
+    return ranked.select(
         "cost_center", "employee_id", F.col("total").cast(MONEY_SUM).alias("total"), F.col("rank").cast("int"))
 
 
@@ -482,18 +483,18 @@ FROM employee WHERE email_address IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2
 def expense_amount_outliers(expense: DataFrame, min_rows: int = 20, factor: int = 10) -> DataFrame:
     """Expenses more than ``factor`` times the lower median of their (category, currency) group.
 
-    The exact lower median (the value at position ceil(n/2)) is found from per-value counts: rows are
-    first counted per (group, amount) with map-side combining, and the running count runs over those
-    distinct values only, so a group holding a large share of the rows never lands in one task as rows.
+    The exact lower median is the value at position ceil(n/2). Rows are first counted per
+    (group, amount) with map-side combining; a running count over those values in amount order
+    (computed in range buckets, so no group is sorted in one task) then locates the median value.
     """
     rows = expense.distinct().where(F.col("expense_category").isNotNull())
     keys = ["expense_category", "expense_currency"]
     values = rows.groupBy(*keys, "expense_amount").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*keys).orderBy("expense_amount")
-    ranked = (values.withColumn("upto", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("n", F.sum("c").over(Window.partitionBy(*keys))))
-    medians = (ranked.where((F.col("n") >= min_rows) & (F.col("upto") >= F.ceil(F.col("n") / 2))
-                            & (F.col("upto") - F.col("c") < F.ceil(F.col("n") / 2)))
+    sizes = values.groupBy(*keys).agg(F.sum("c").alias("n")).where(F.col("n") >= min_rows)
+    ranked = running_aggregate(values.join(sizes, keys, "left_semi"), keys, ["expense_amount"], "c", "upto")
+    target = F.ceil(F.col("n") / 2)
+    medians = (ranked.join(sizes, keys)
+               .where((F.col("upto") >= target) & (F.col("upto") - F.col("c") < target))
                .select(*[F.col(k).alias(f"g_{k}") for k in keys], F.col("expense_amount").alias("group_median")))
     cond = [rows[k].eqNullSafe(medians[f"g_{k}"]) for k in keys]
     joined = rows.join(medians, cond)
@@ -517,30 +518,17 @@ WHERE m.group_median > 0 AND d.expense_amount > m.group_median * 10
 """
 
 
-def late_arriving_reports(report: DataFrame, num_buckets: int | None = None) -> DataFrame:
+def late_arriving_reports(report: DataFrame) -> DataFrame:
     """Reports created more than a day before the latest report with a smaller id.
 
-    ``prior_max`` is a running maximum in report_id order. Instead of one window over the whole
-    table (a single task), ids are range-partitioned into ordered buckets: each bucket computes its
-    own running maximum, and a prefix maximum over the (few) bucket maxima supplies what came
-    before it. The bucketed ids are checkpointed so both uses see the same bucket boundaries.
+    ``prior_max`` is a running maximum in report_id order over one row per id (rows sharing an id
+    are not prior to each other), computed in ordered range buckets rather than one window over the
+    whole table.
     """
-    spark = report.sparkSession
-    ensure_checkpoint_dir(spark)
     per_id = report.groupBy("report_id").agg(F.max("creation_date").alias("id_max"))
-    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucketed = (per_id.repartitionByRange(n, "report_id")
-                .withColumn("bucket", F.spark_partition_id())
-                .checkpoint())
-    within = Window.partitionBy("bucket").orderBy("report_id").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_max = bucketed.groupBy("bucket").agg(F.max("id_max").alias("bucket_max"))
-    before = (bucket_max.withColumn("before_bucket", F.max("bucket_max").over(
-        Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))).select("bucket", "before_bucket"))
-    prior = (bucketed.withColumn("in_bucket", F.max("id_max").over(within))
-             .join(before, "bucket")
-             .select("report_id", F.greatest("in_bucket", "before_bucket").alias("prior_max")))
+    prior = running_aggregate(per_id, [], ["report_id"], "id_max", "prior_max", how="max", inclusive=False)
     late_us = micros_between(F.col("creation_date"), F.col("prior_max"))
-    rows = report.distinct().join(prior, "report_id")
+    rows = report.distinct().join(prior.select("report_id", "prior_max"), "report_id")
     return (rows.where(late_us > F.lit(MICROS_PER_DAY))
             .select("report_id", "creation_date", "prior_max",
                     F.floor(late_us / F.lit(MICROS_PER_DAY)).cast("int").alias("days_late")))

@@ -121,3 +121,31 @@ def test_children_per_parent_counts_a_student_once(spark):
     df = spark.createDataFrame(rows, "student_id long, primary_parent_id long, secondary_parent_id long")
     got = {r.parent_id: (r.n_children, r.n_primary) for r in children_per_parent(df).collect()}
     assert got == {100: (3, 2), 200: (2, 1)}
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 6)), min_size=1, max_size=60), st.integers(1, 4))
+def test_top_k_with_ties_matches_rank(spark, rows, k):
+    from ledgerlake.operators.running import top_k_with_ties
+    data = [(i, g, v) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, g int, v int")
+    got = {(r.id, r.rank) for r in top_k_with_ties(df, ["g"], "v", k, salts=3).collect()}
+    want = set()
+    for i, g, v in data:
+        rank = 1 + sum(1 for _, g2, v2 in data if g2 == g and v2 > v)
+        if rank <= k:
+            want.add((i, rank))
+    assert got == want
+
+
+def test_running_aggregate_over_a_hot_group(spark):
+    from ledgerlake.operators.running import running_aggregate
+    # One group holds most rows, so it spans several buckets.
+    data = [(0 if i % 4 else 1, i, i % 7) for i in range(400)]
+    df = spark.createDataFrame(data, "g int, o int, v int")
+    got = {(r.g, r.o): (r.s, r.m) for r in
+           running_aggregate(running_aggregate(df, ["g"], ["o"], "v", "s"), ["g"], ["o"], "v", "m", how="max",
+                             inclusive=False, num_buckets=5).collect()}
+    for g, o, v in data:
+        earlier = [v2 for g2, o2, v2 in data if g2 == g and o2 < o]
+        assert got[(g, o)] == (sum(earlier) + v, max(earlier) if earlier else None)
