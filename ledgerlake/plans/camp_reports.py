@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.timeofday import session_minutes, time_seconds
 from ledgerlake.operators.intervals import count_overlapping_pairs, overlapping_pairs
+from ledgerlake.operators.running import running_aggregate
 from ledgerlake.sources.tables import read_table
 
 CAMP_AUDITED = ["camp_user", "student", "staff", "room", "schedule", "student_payment", "student_permission"]
@@ -193,20 +194,36 @@ GROUP BY 1, 2
 """
 
 
+def uncovered_days(days: DataFrame, student_permission: DataFrame) -> DataFrame:
+    """Distinct (student_id, class_date) pairs on which the student holds no consent in force.
+
+    An as-of lookup instead of a range join: consent starts and session days are merged per
+    student in date order (a start on a day sorts before that day), and a day is covered exactly
+    when the running maximum consent end (open-ended consents end never) reaches it. The running
+    maximum is bucketed, so a student with very many rows is not handled in one task.
+    """
+    far = F.lit("9999-12-31").cast("date")
+    starts = student_permission.select(
+        "student_id", F.col("permission_start_date").alias("_t"), F.lit(0).alias("_kind"),
+        F.coalesce(F.col("permission_end_date"), far).alias("_end"))
+    asks = days.select("student_id", F.col("class_date").alias("_t"), F.lit(1).alias("_kind"),
+                       F.lit(None).cast("date").alias("_end"))
+    swept = running_aggregate(starts.unionByName(asks), ["student_id"], ["_t", "_kind"], "_end", "_reach",
+                              how="max")
+    return (swept.where((F.col("_kind") == 1) & (F.col("_reach").isNull() | (F.col("_reach") < F.col("_t"))))
+            .select("student_id", F.col("_t").alias("class_date")))
+
+
 def sessions_without_consent(student_schedule: DataFrame, schedule: DataFrame,
                              student_permission: DataFrame) -> DataFrame:
     """Enrolments in active sessions on dates when the student holds no consent of any type.
 
-    The date-range test runs once per distinct (student, day), not once per enrolment.
+    Coverage is decided once per distinct (student, day), not once per enrolment.
     """
     active = schedule.where(F.col("is_active")).select("schedule_id", "class_date")
     rows = enrolments(student_schedule).join(active, "schedule_id")
     days = rows.select("student_id", "class_date").distinct()
-    perms = student_permission.select(F.col("student_id").alias("p_student"), "permission_start_date",
-                                      "permission_end_date")
-    covered = ((days.student_id == perms.p_student) & (perms.permission_start_date <= days.class_date)
-               & (perms.permission_end_date.isNull() | (perms.permission_end_date >= days.class_date)))
-    uncovered = days.join(perms, covered, "left_anti")
+    uncovered = uncovered_days(days, student_permission)
     return rows.join(uncovered, ["student_id", "class_date"], "left_semi").select("student_id", "schedule_id", "class_date")
 
 

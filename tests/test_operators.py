@@ -149,3 +149,20 @@ def test_running_aggregate_over_a_hot_group(spark):
     for g, o, v in data:
         earlier = [v2 for g2, o2, v2 in data if g2 == g and o2 < o]
         assert got[(g, o)] == (sum(earlier) + v, max(earlier) if earlier else None)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 20), st.one_of(st.none(), st.integers(-3, 10))),
+                max_size=25),
+       st.lists(st.tuples(st.integers(1, 4), st.integers(0, 25)), min_size=1, max_size=25))
+def test_uncovered_days_match_brute_force(spark, perms, asks):
+    from ledgerlake.plans.camp_reports import uncovered_days
+    base = date(2018, 6, 1)
+    p_rows = [(s, base + timedelta(days=a), None if d is None else base + timedelta(days=a + d)) for s, a, d in perms]
+    days = sorted({(s, base + timedelta(days=a)) for s, a in asks})
+    pdf = spark.createDataFrame(p_rows, "student_id long, permission_start_date date, permission_end_date date")
+    ddf = spark.createDataFrame(days, "student_id long, class_date date")
+    got = {(r.student_id, r.class_date) for r in uncovered_days(ddf, pdf).collect()}
+    want = {(s, d) for s, d in days
+            if not any(ps == s and a <= d and (e is None or e >= d) for ps, a, e in p_rows)}
+    assert got == want
