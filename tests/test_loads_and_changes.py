@@ -1,6 +1,6 @@
 """Checked loads, guarded changes and one injected violation per integrity rule."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal as D
 
 import pytest
@@ -143,3 +143,34 @@ def test_deactivate_unreferenced_law(model):
     assert len(after) == len(before)
     assert not any((not before[k]) and after[k] for k in before)
     assert {k for k, v in after.items() if not v} == {1, 2, 3, 7, 11}
+
+
+def _camp_rows(spark):
+    # Made-up camp records for the test; one row per table is enough to exercise every reference.
+    ts = datetime(2018, 1, 1, 9, 0)
+    day = datetime(2018, 7, 2).date()
+    guid = "0E984725-C51C-4BF4-9960-E1C80E27ABA0"
+    return {
+        "camp_user": from_rows(spark, "camp_user", [(1, "pw1", guid, "Ana", "Lee", True, ts, ts),
+                                                    (2, "pw2", guid.replace("0E98", "1E98"), "Bo", "Kim", True, ts, ts),
+                                                    (3, "pw3", guid.replace("0E98", "2E98"), "Cy", "Ng", True, ts, ts)]),
+        "room": from_rows(spark, "room", [(10, "Lab", None, None, True, ts, ts)]),
+        "student": from_rows(spark, "student", [(1, datetime(2008, 2, 29).date(), 3, None, ts, ts)]),
+        "staff": from_rows(spark, "staff", [(2, " 555-0100", datetime(2017, 1, 1).date(), None, ts, ts)]),
+        "schedule": from_rows(spark, "schedule", [(100, 7, 10, 2, day, "9:30:00", "10:45:00", True, ts, ts)]),
+        "student_schedule": from_rows(spark, "student_schedule", [(1, 100)]),
+        "student_payment": from_rows(spark, "student_payment", [(1, 1, day, day, "2018", ts, ts)]),
+        "student_permission": from_rows(spark, "student_permission", [(1, 2, day, None, ts, ts)]),
+    }
+
+
+def test_camp_model_loads_clean_rows_with_time_of_day(spark, scratch):
+    frames = _camp_rows(spark)
+    out = loading.load_model(frames, CAMP_FEED, scratch, {"schedule": loading.schedule_with_times})
+    assert all(r.written and r.n_bad == 0 for r in out.collect())
+    stored = loading.stored_table(spark, scratch, "schedule").first()
+    assert stored.start_time == timedelta(hours=9, minutes=30) and stored.end_time == timedelta(hours=10, minutes=45)
+    bad = dict(frames, student_schedule=from_rows(spark, "student_schedule", [(1, 100), (1, 999)]))
+    again = {r.table_name: r for r in loading.load_model(bad, CAMP_FEED, scratch).collect()}
+    assert not again["student_schedule"].written and again["student_schedule"].n_bad == 1
+    assert loading.stored_table(spark, scratch, "student_schedule").count() == 1
