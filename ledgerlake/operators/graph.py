@@ -57,19 +57,19 @@ def loop_nodes(links: DataFrame, max_rounds: int = 64) -> DataFrame:
             return image.checkpoint()
         previous = size
         jump = _round(jump.join(jump.select(F.col("id").alias("j"), F.col("j").alias("jj")), "j")
-                           .select("id", F.col("jj").alias("j")))
+                      .select("id", F.col("jj").alias("j")))
     raise RuntimeError("loop detection did not settle")
 
 
 def loop_ids(links: DataFrame, loops: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``id, loop_id, loop_len`` for loop nodes: the loop's smallest id and its number of nodes."""
     state = _round(links.join(loops, "id", "left_semi")
-                        .select("id", F.col("nxt").alias("anc"), F.col("id").alias("mn")))
+                   .select("id", F.col("nxt").alias("anc"), F.col("id").alias("mn")))
     for _ in range(max_rounds):
         ahead = state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2"), F.col("mn").alias("mn2"))
         state = _round(state.join(ahead, "anc")
-                            .select("id", F.col("anc2").alias("anc"), F.least("mn", "mn2").alias("mn"),
-                                    (F.col("mn2") < F.col("mn")).alias("changed")))
+                       .select("id", F.col("anc2").alias("anc"), F.least("mn", "mn2").alias("mn"),
+                               (F.col("mn2") < F.col("mn")).alias("changed")))
         if state.where("changed").isEmpty():
             sizes = state.groupBy("mn").agg(F.count(F.lit(1)).alias("loop_len"))
             return state.join(sizes, "mn").select("id", F.col("mn").alias("loop_id"), "loop_len")
@@ -87,7 +87,7 @@ def forest_tops(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``id, top, dist``: the root each node reaches in a forest given as ``id, p`` and the links to it."""
     p = F.col("p")
     state = _round(parents.select("id", F.coalesce(p, F.col("id")).alias("anc"),
-                                       F.when(p.isNull(), 0).otherwise(1).alias("d"), p.isNull().alias("done")))
+                                  F.when(p.isNull(), 0).otherwise(1).alias("d"), p.isNull().alias("done")))
     for _ in range(max_rounds):
         active = state.where(~F.col("done"))
         if active.isEmpty():
@@ -106,8 +106,8 @@ def subtree_totals(parents: DataFrame, weights: DataFrame, max_rounds: int = 64)
     ``weights`` is ``id, w``; missing or NULL weights count as zero.
     """
     totals = _round(parents.join(weights, "id", "left")
-                         .select("id", F.lit(1).cast("bigint").alias("n"),
-                                 F.coalesce(F.col("w"), F.lit(0)).cast(SUM_TYPE).alias("total")))
+                    .select("id", F.lit(1).cast("bigint").alias("n"),
+                            F.coalesce(F.col("w"), F.lit(0)).cast(SUM_TYPE).alias("total")))
     ancestors = _round(parents.where(F.col("p").isNotNull()).select("id", F.col("p").alias("a")))
     for _ in range(max_rounds):
         if ancestors.isEmpty():
@@ -116,11 +116,10 @@ def subtree_totals(parents: DataFrame, weights: DataFrame, max_rounds: int = 64)
                   .groupBy(F.col("a").alias("id"))
                   .agg(F.sum("n").alias("n2"), F.sum("total").alias("t2")))
         totals = _round(totals.join(pushed, "id", "left")
-                             .select("id", (F.col("n") + F.coalesce(F.col("n2"), F.lit(0))).cast("bigint").alias("n"),
-                                     (F.col("total") + F.coalesce(F.col("t2"), F.lit(0))).cast(SUM_TYPE)
-                                     .alias("total")))
+                        .select("id", (F.col("n") + F.coalesce(F.col("n2"), F.lit(0))).cast("bigint").alias("n"),
+                                (F.col("total") + F.coalesce(F.col("t2"), F.lit(0))).cast(SUM_TYPE).alias("total")))
         ancestors = _round(ancestors.join(ancestors.select(F.col("id").alias("a"), F.col("a").alias("aa")), "a")
-                                .select("id", F.col("aa").alias("a")))
+                           .select("id", F.col("aa").alias("a")))
     raise RuntimeError("subtree totals did not settle")
 
 

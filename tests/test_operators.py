@@ -5,7 +5,6 @@ from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ledgerlake.operators.graph import connected_components, star_edges, team_totals
 from ledgerlake.operators.intervals import count_overlapping_pairs, overlapping_pairs
