@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fixed reference rates to US dollars: euro 1.16, Indian rupee 0.06. Other codes pass unchanged.
+# Fixed conversion rates to US dollars: euro 1.16, Indian rupee 0.06. Other codes pass unchanged.
 DEFAULT_RATES: dict[str, Decimal] = {"EUR": Decimal("1.16"), "INR": Decimal("0.06")}
 
 

@@ -17,7 +17,7 @@ from ledgerlake.sources.tables import read_table
 
 CAMP_AUDITED = ["camp_user", "student", "staff", "room", "schedule", "student_payment", "student_permission"]
 
-# SQL fragments for session times in the reference SQL below: H:MM:SS or HH:MM:SS, hour 0-23.
+# SQL fragments for session times in the checking SQL below: H:MM:SS or HH:MM:SS, hour 0-23.
 _SQL_TIME_OK = "regexp_full_match({c}, '([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')"
 _SQL_SECONDS = ("CASE WHEN " + _SQL_TIME_OK + " THEN CAST(split_part({c}, ':', 1) AS INTEGER) * 3600"
                 " + CAST(split_part({c}, ':', 2) AS INTEGER) * 60 + CAST(split_part({c}, ':', 3) AS INTEGER) END")

@@ -201,7 +201,7 @@ def stream_report_upsert_job(spark: SparkSession, root: str) -> DataFrame:
                                 _parts(spark, root, "report"))
 
 
-# Reference SQL: each stream's final table equals one batch aggregate over the whole feed.
+# Checking SQL: each stream's final table equals one batch aggregate over the whole feed.
 STREAM_CHECKED_REPORT_LOAD_SQL = """
 SELECT r.* FROM report r
 WHERE r.report_id IS NOT NULL AND r.report_name IS NOT NULL AND r.report_purpose IS NOT NULL

@@ -1,4 +1,4 @@
-"""The approval model is judged on held-out decided reports: ranking and calibration."""
+"""The approval model is measured on held-out decided reports: loss, calibration and a planted signal."""
 
 import os
 

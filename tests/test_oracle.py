@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running that SQL.
+"""Every job that has a SQL statement of its result returns the same rows as DuckDB running that SQL.
 
 Runs on the smallest scale and on the odd copy (nulls, repeated rows, repeated keys).
 """
