@@ -18,7 +18,7 @@ chain from a node either stops at a node with no next node or runs into a loop:
   (each round adds the sums of nodes exactly 2^k links below).
 
 ``connected_components`` labels every node of an undirected graph with its component's smallest id
-by min-label propagation plus pointer jumping.
+by alternating large-star and small-star steps.
 """
 
 from __future__ import annotations
@@ -171,22 +171,42 @@ def star_edges(memberships: DataFrame, member_col: str, group_col: str) -> DataF
     return m.join(hub, "g").where(F.col("u") != F.col("v")).select("u", "v").distinct()
 
 
+def _undirected(pairs: DataFrame) -> DataFrame:
+    """Distinct undirected edges ``u < v`` (self-loops dropped)."""
+    return (pairs.where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct())
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``node, component``: every node of an undirected edge list ``u, v`` with its component's smallest id."""
+    """``node, component``: every node of an undirected edge list ``u, v`` with its component's smallest id.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (2014): large-star links each
+    node's larger neighbours to the smallest id in its neighbourhood, small-star links each node and
+    its smaller neighbours to the smallest of those. Each step is a grouped minimum and a join, and
+    the edge set converges in O(log^2 n) rounds to stars centred on each component's smallest id.
+    """
     ensure_checkpoint_dir(edges.sparkSession)
-    both = _round(edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))))
-    labels = _round(both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("u")).alias("label")))
+    current = _round(_undirected(edges.select(F.col("u").alias("a"), F.col("v").alias("b"))))
+    n_current = current.count()
     for _ in range(max_rounds):
-        # Take the smallest label among neighbours, then jump to the label's own label.
-        neighbour = (both.join(labels.select(F.col("node").alias("v"), F.col("label").alias("nl")), "v")
-                     .groupBy(F.col("u").alias("node")).agg(F.min("nl").alias("nl")))
-        proposed = (labels.join(neighbour, "node", "left")
-                    .select("node", F.col("label").alias("old"),
-                            F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (proposed.join(proposed.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"), "old"))
-        labels = _round(jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")))
-        if labels.where("changed").isEmpty():
-            return labels.select("node", F.col("label").alias("component"))
-        labels = labels.select("node", "label")
+        both = _both_ways(current)
+        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = _undirected(both.where(F.col("v") > F.col("u")).join(low, "u")
+                            .select(F.col("v").alias("a"), F.col("m").alias("b")))
+        smaller = _both_ways(large).where(F.col("v") < F.col("u"))
+        low = smaller.groupBy("u").agg(F.min("v").alias("m"))
+        small = _round(_undirected(smaller.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+                                   .unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b")))))
+        # The edge set is stable when it has as many edges as before and none of them is new.
+        stats = (small.join(current.withColumn("_old", F.lit(True)), ["u", "v"], "left")
+                 .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_old").isNull(), 1)).alias("new"))
+                 .first())
+        if stats["n"] == n_current and stats["new"] == 0:
+            return _both_ways(small).groupBy(F.col("u").alias("node")).agg(
+                F.least(F.min("v"), F.col("u")).alias("component"))
+        current, n_current = small, stats["n"]
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
