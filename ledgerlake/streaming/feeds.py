@@ -83,24 +83,37 @@ def state_partitions_for(spark: SparkSession, path: str, bytes_per_partition: in
     return max(1, min(cap, -(-size // bytes_per_partition)))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_available(spark: SparkSession, writer, checkpoint: str, name: str | None = None,
-                  state_partitions: int | None = None) -> None:
+                  state_partitions: int | None = None, large_state: bool = False) -> None:
     """Run a stream over everything available now, then stop; resumes from ``checkpoint`` next time.
 
-    ``state_partitions`` sets how many partitions stateful operators use. It only matters when the
-    query starts without a checkpoint; afterwards the number recorded in the checkpoint is used.
+    ``state_partitions`` sets how many partitions stateful operators use. ``large_state`` keeps
+    operator state in RocksDB on local disk instead of the JVM heap, for state that grows with the
+    feed. Both only matter when the query starts without a checkpoint; afterwards the settings
+    recorded in the checkpoint are used.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         query = query.queryName(name)
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
+    settings = {}
     if state_partitions:
-        spark.conf.set(key, str(state_partitions))
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if large_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         handle = query.start()
         handle.awaitTermination()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     if handle.exception() is not None:
         raise handle.exception()

@@ -136,13 +136,13 @@ def stream_session_enrolments(feed: DataFrame, state: str,
                               state_partitions: int | None = None) -> DataFrame:
     """Running distinct students per session; a repeated enrolment counts once in any batch.
 
-    The de-duplication state holds every distinct enrolment; for large feeds use the RocksDB state
-    store provider, which keeps that state on local disk per partition.
+    The de-duplication state holds every distinct enrolment (there is no event time to expire it),
+    so it is kept in RocksDB on local disk per partition rather than on the JVM heap.
     """
     agg = (feed.select("schedule_id", "student_id").dropDuplicates(["schedule_id", "student_id"])
            .groupBy("schedule_id").agg(F.count(F.lit(1)).alias("n_students")))
     run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
-                  f"{state}/checkpoint", state_partitions=state_partitions)
+                  f"{state}/checkpoint", state_partitions=state_partitions, large_state=True)
     return read_latest(feed.sparkSession, f"{state}/out", SESSION_ENROLMENTS_SCHEMA, ["schedule_id"])
 
 
