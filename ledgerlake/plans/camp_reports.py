@@ -556,6 +556,50 @@ def audit_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
     return audit_anomalies({t: read_table(spark, root, t) for t in CAMP_AUDITED})
 
 
+
+def room_idle_gaps(schedule: DataFrame) -> DataFrame:
+    """Per room and day: booked minutes with overlaps merged, idle minutes inside the day's span and
+    the longest idle gap between bookings.
+
+    Sessions are taken in start order; each one's gap is its start minus the latest end of the
+    sessions before it, and its new booked time is what it adds beyond that end. The running latest
+    end is bucketed, so a busy room-day is not sorted in one task.
+    """
+    s = bookable_sessions(schedule, "room_id").select("room_id", "class_date", "schedule_id", "start_seconds",
+                                                      "end_seconds")
+    prior = running_aggregate(s, ["room_id", "class_date"], ["start_seconds", "schedule_id"], "end_seconds",
+                              "prior_end", how="max", inclusive=False)
+    gap = F.greatest(F.col("start_seconds") - F.col("prior_end"), F.lit(0))
+    added = F.greatest(F.col("end_seconds") - F.greatest(F.col("start_seconds"),
+                                                         F.coalesce(F.col("prior_end"), F.col("start_seconds"))),
+                       F.lit(0))
+    per_day = (prior.groupBy("room_id", "class_date")
+               .agg(F.count(F.lit(1)).alias("n_sessions"),
+                    (F.max("end_seconds") - F.min("start_seconds")).alias("span"),
+                    F.sum(added).alias("booked"), F.coalesce(F.max(gap), F.lit(0)).alias("longest")))
+    return per_day.select("room_id", "class_date", "n_sessions",
+                          (F.col("booked") / F.lit(60.0)).alias("booked_minutes"),
+                          ((F.col("span") - F.col("booked")) / F.lit(60.0)).alias("idle_minutes"),
+                          (F.col("longest") / F.lit(60.0)).alias("longest_gap_minutes"))
+
+
+ROOM_IDLE_GAPS_SQL = f"""
+WITH v AS ({_SQL_VALID_SESSIONS}),
+b AS (SELECT room_id, class_date, schedule_id, s, e,
+             MAX(e) OVER (PARTITION BY room_id, class_date ORDER BY s, schedule_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_end
+      FROM v WHERE is_active AND room_id IS NOT NULL AND s < e)
+SELECT room_id, class_date, COUNT(*) AS n_sessions,
+       SUM(greatest(e - greatest(s, COALESCE(prior_end, s)), 0)) / 60.0 AS booked_minutes,
+       (MAX(e) - MIN(s) - SUM(greatest(e - greatest(s, COALESCE(prior_end, s)), 0))) / 60.0 AS idle_minutes,
+       COALESCE(MAX(greatest(s - prior_end, 0)), 0) / 60.0 AS longest_gap_minutes
+FROM b GROUP BY room_id, class_date
+"""
+
+
+def room_idle_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return room_idle_gaps(*_r(spark, root, "schedule"))
+
 ORACLE_CASES = [
     (conform_session_times_job, CONFORM_SESSION_TIMES_SQL),
     (daily_student_timetable_job, DAILY_STUDENT_TIMETABLE_SQL),
@@ -577,4 +621,5 @@ ORACLE_CASES = [
     (inactive_room_sessions_job, INACTIVE_ROOM_SESSIONS_SQL),
     (validate_added_reference_job, VALIDATE_ADDED_REFERENCE_SQL),
     (audit_anomalies_job, AUDIT_ANOMALIES_SQL),
+    (room_idle_gaps_job, ROOM_IDLE_GAPS_SQL),
 ]
