@@ -19,7 +19,7 @@ from ledgerlake.functions.text import severity_is_high
 from ledgerlake.operators.integrity import FLAGS, ROW_RULES, flag_violations
 from ledgerlake.plans.corrections import resolve_reports
 from ledgerlake.plans.expense_reports import MONEY_SUM
-from ledgerlake.session import new_run_dir
+from ledgerlake.session import ensure_checkpoint_dir, new_run_dir
 from ledgerlake.sources.ledger import read_store
 from ledgerlake.sources.models import REPORT
 from ledgerlake.sources.tables import read_table
@@ -45,7 +45,10 @@ def stream_checked_report_load(feed: DataFrame, employee: DataFrame, expense: Da
     the quarantine with their failed rules. Returns the accepted table.
     """
     spark = feed.sparkSession
-    lookups = {"employee": employee.select("employee_id"), "expense": expense.select("expense_id")}
+    ensure_checkpoint_dir(spark)
+    # The lookup key sets are fixed for the run: derive them once, not in every micro-batch.
+    lookups = {"employee": employee.select("employee_id").distinct().checkpoint(),
+               "expense": expense.select("expense_id").distinct().checkpoint()}
     accepted_store, quarantine_store = f"{state}/accepted", f"{state}/quarantine"
 
     def write(df: DataFrame, batch_id: int) -> None:
