@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.sources.sinks import _fs, read_text, write_text
+from ledgerlake.sources.sinks import filesystem, read_text, write_text
 
 
 def batch_paths(spark: SparkSession, store: str) -> dict[str, str]:
     """Recorded batch ids and the folders holding their rows (metadata only, one entry per batch)."""
-    fs, jpath = _fs(spark, f"{store}/_batches")
+    fs, jpath = filesystem(spark, f"{store}/_batches")
     if not fs.exists(jpath):
         return {}
     out = {}

@@ -15,26 +15,27 @@ from ledgerlake.sources.specs import TableSpec
 from ledgerlake.sources.tables import align_by_name, spec_of
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local, HDFS or object store) and the path object."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return fs.exists(jpath)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     out = fs.create(jpath, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     if not fs.exists(jpath):
         return None
     stream = fs.open(jpath)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.sources.ledger import read_store, record_batch
-from ledgerlake.sources.sinks import _fs
+from ledgerlake.sources.sinks import filesystem
 from ledgerlake.sources.specs import TableSpec
 from ledgerlake.sources.tables import spec_of
 
@@ -77,7 +77,7 @@ def read_latest(spark: SparkSession, store: str, schema: T.StructType, keys: lis
 def state_partitions_for(spark: SparkSession, path: str, bytes_per_partition: int = 64 << 20) -> int:
     """State partitions for a feed: one per ``bytes_per_partition`` of input, at least one and at
     most the session's shuffle partitions (the cluster's setting for large feeds)."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     size = fs.getContentSummary(jpath).getLength() if fs.exists(jpath) else 0
     cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(1, min(cap, -(-size // bytes_per_partition)))
