@@ -600,6 +600,50 @@ FROM b GROUP BY room_id, class_date
 def room_idle_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return room_idle_gaps(*_r(spark, root, "schedule"))
 
+
+def payment_collection_by_year(student_schedule: DataFrame, schedule: DataFrame,
+                               student_payment: DataFrame) -> DataFrame:
+    """Per camp year: students attending, how many have a paid record, how many are only unpaid,
+    how many have no payment record at all, and the share paid.
+
+    Payment years are compared after removing surrounding blanks, against the four-digit year.
+    """
+    sessions = schedule.select("schedule_id", F.year("class_date").alias("camp_year"))
+    attending = enrolments(student_schedule).join(sessions, "schedule_id").select("student_id", "camp_year").distinct()
+    status = (student_payment.groupBy("student_id", F.trim(F.col("camp_year")).alias("year_text"))
+              .agg(F.max(F.when(F.col("payment_status_id") == 1, 1).otherwise(0)).alias("paid"),
+                   F.max(F.when(F.col("payment_status_id") == 2, 1).otherwise(0)).alias("unpaid")))
+    cond = ((attending.student_id == status.student_id)
+            & (F.format_string("%04d", attending.camp_year) == status.year_text))
+    joined = attending.join(status, cond, "left").select(attending.student_id, "camp_year", "paid", "unpaid")
+    return (joined.groupBy("camp_year")
+            .agg(F.count(F.lit(1)).alias("n_students"),
+                 F.sum(F.coalesce(F.col("paid"), F.lit(0))).cast("bigint").alias("n_paid"),
+                 F.sum(F.when((F.col("unpaid") == 1) & (F.col("paid") == 0), 1).otherwise(0)).cast("bigint")
+                 .alias("n_unpaid_only"),
+                 F.sum(F.when(F.col("paid").isNull(), 1).otherwise(0)).cast("bigint").alias("n_no_record"))
+            .withColumn("paid_share", F.col("n_paid").cast("double") / F.col("n_students")))
+
+
+PAYMENT_COLLECTION_BY_YEAR_SQL = """
+WITH a AS (SELECT DISTINCT e.student_id, CAST(year(s.class_date) AS INTEGER) AS camp_year
+           FROM student_schedule e JOIN schedule s ON e.schedule_id = s.schedule_id),
+p AS (SELECT student_id, trim(camp_year) AS year_text,
+             MAX(CASE WHEN payment_status_id = 1 THEN 1 ELSE 0 END) AS paid,
+             MAX(CASE WHEN payment_status_id = 2 THEN 1 ELSE 0 END) AS unpaid
+      FROM student_payment GROUP BY 1, 2)
+SELECT a.camp_year, COUNT(*) AS n_students, SUM(COALESCE(p.paid, 0)) AS n_paid,
+       SUM(CASE WHEN p.unpaid = 1 AND p.paid = 0 THEN 1 ELSE 0 END) AS n_unpaid_only,
+       SUM(CASE WHEN p.paid IS NULL THEN 1 ELSE 0 END) AS n_no_record,
+       CAST(SUM(COALESCE(p.paid, 0)) AS DOUBLE) / COUNT(*) AS paid_share
+FROM a LEFT JOIN p ON a.student_id = p.student_id AND lpad(CAST(a.camp_year AS VARCHAR), 4, '0') = p.year_text
+GROUP BY a.camp_year
+"""
+
+
+def payment_collection_by_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return payment_collection_by_year(*_r(spark, root, "student_schedule", "schedule", "student_payment"))
+
 ORACLE_CASES = [
     (conform_session_times_job, CONFORM_SESSION_TIMES_SQL),
     (daily_student_timetable_job, DAILY_STUDENT_TIMETABLE_SQL),
@@ -622,4 +666,5 @@ ORACLE_CASES = [
     (validate_added_reference_job, VALIDATE_ADDED_REFERENCE_SQL),
     (audit_anomalies_job, AUDIT_ANOMALIES_SQL),
     (room_idle_gaps_job, ROOM_IDLE_GAPS_SQL),
+    (payment_collection_by_year_job, PAYMENT_COLLECTION_BY_YEAR_SQL),
 ]

@@ -21,6 +21,7 @@ SPEC = TableSpec("sample", (
 
 
 def test_conform_handles_the_source_conversions(spark):
+    # Values are made up for the test; the GUID is random text in the declared format.
     raw = spark.createDataFrame(
         [(1, 69, "2017-6-15", 100, D("47.537500"), "000512", "2018-07-01", "0E984725-C51C-4BF4-9960-E1C80E27ABA0"),
          (0, 5, "2017-8-03 10:15:00", 7, D("1.500000"), "12", "2018-7-2", "x"),
