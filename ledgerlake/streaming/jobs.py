@@ -23,8 +23,9 @@ from ledgerlake.session import ensure_checkpoint_dir, new_run_dir
 from ledgerlake.sources.ledger import read_store
 from ledgerlake.sources.models import REPORT
 from ledgerlake.sources.tables import read_table
-from ledgerlake.streaming.feeds import (append_sink, day_event_time, read_feed, read_latest, run_available,
-                                        state_partitions_for, upsert_log_sink)
+from ledgerlake.streaming.feeds import (append_sink, compact_log, compact_resolved, day_event_time, log_rows,
+                                        read_feed, read_latest, run_available, state_partitions_for,
+                                        upsert_log_sink)
 
 # Longest lateness the daily aggregates must absorb, with a day of margin for day-level event time.
 REPORT_LATENESS = "401 days"
@@ -92,6 +93,7 @@ def stream_daily_approved_spend(feed: DataFrame, employee: DataFrame, state: str
            .select("cost_center", "day", "n_reports", "spent"))
     run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
                   f"{state}/checkpoint", state_partitions=state_partitions)
+    compact_log(feed.sparkSession, f"{state}/out", DAILY_SPEND_SCHEMA, ["cost_center", "day"])
     return read_latest(feed.sparkSession, f"{state}/out", DAILY_SPEND_SCHEMA, ["cost_center", "day"])
 
 
@@ -112,6 +114,7 @@ def stream_daily_currency_totals(feed: DataFrame, state: str,
            .select("day", "currency", "n_expenses", "total_amount"))
     run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
                   f"{state}/checkpoint", state_partitions=state_partitions)
+    compact_log(feed.sparkSession, f"{state}/out", CURRENCY_TOTALS_SCHEMA, ["day", "currency"])
     return read_latest(feed.sparkSession, f"{state}/out", CURRENCY_TOTALS_SCHEMA, ["day", "currency"])
 
 
@@ -128,6 +131,7 @@ def stream_exception_counts(feed: DataFrame, state: str,
                 F.sum(F.when(severity_is_high(F.col("severity_level")), 1).otherwise(0)).cast("bigint").alias("n_high")))
     run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
                   f"{state}/checkpoint", state_partitions=state_partitions)
+    compact_log(feed.sparkSession, f"{state}/out", EXCEPTION_COUNTS_SCHEMA, ["exception_code"])
     return read_latest(feed.sparkSession, f"{state}/out", EXCEPTION_COUNTS_SCHEMA, ["exception_code"])
 
 
@@ -146,6 +150,7 @@ def stream_session_enrolments(feed: DataFrame, state: str,
            .groupBy("schedule_id").agg(F.count(F.lit(1)).alias("n_students")))
     run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
                   f"{state}/checkpoint", state_partitions=state_partitions, large_state=True)
+    compact_log(feed.sparkSession, f"{state}/out", SESSION_ENROLMENTS_SCHEMA, ["schedule_id"])
     return read_latest(feed.sparkSession, f"{state}/out", SESSION_ENROLMENTS_SCHEMA, ["schedule_id"])
 
 
@@ -160,7 +165,9 @@ def stream_report_upsert(feed: DataFrame, state: str,
     """
     run_available(feed.sparkSession, feed.writeStream.foreachBatch(append_sink(f"{state}/log", resolve_reports)),
                   f"{state}/checkpoint", state_partitions=state_partitions)
-    return resolve_reports(read_store(feed.sparkSession, f"{state}/log", REPORT.schema))
+    spark = feed.sparkSession
+    compact_resolved(spark, f"{state}/log", REPORT.schema, resolve_reports)
+    return resolve_reports(log_rows(spark, f"{state}/log", REPORT.schema, tagged=False))
 
 
 # ---------------------------------------------------------------- jobs over a stored feed

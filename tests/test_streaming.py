@@ -82,3 +82,34 @@ def test_checked_load_accepted_plus_quarantined_is_input(spark, small_root, feed
     assert quarantined.where("size(failed_rules) = 0").count() == 0
     cols = accepted.columns
     assert bag(accepted.collect()) + bag(quarantined.select(*cols).collect()) == bag(fed.select(*cols).collect())
+
+
+def test_compacted_logs_read_the_same(spark, small_root, feed_dir, scratch):
+    from ledgerlake.streaming.feeds import compact_log, read_latest
+    files = _split_feed(f"{small_root}/expense_exception.parquet", feed_dir, 5, "exception_code")
+    for path, rows in files[:3]:
+        pq.write_table(rows, path)
+    jobs.stream_exception_counts(read_feed(spark, feed_dir, "expense_exception", max_files_per_trigger=1), scratch)
+    assert compact_log(spark, f"{scratch}/out", jobs.EXCEPTION_COUNTS_SCHEMA, ["exception_code"], every=2)
+    for path, rows in files[3:]:
+        pq.write_table(rows, path)
+    out = jobs.stream_exception_counts(read_feed(spark, feed_dir, "expense_exception", max_files_per_trigger=1),
+                                       scratch)
+    assert compact_log(spark, f"{scratch}/out", jobs.EXCEPTION_COUNTS_SCHEMA, ["exception_code"], every=1)
+    after = read_latest(spark, f"{scratch}/out", jobs.EXCEPTION_COUNTS_SCHEMA, ["exception_code"])
+    con = duck_for(small_root)
+    con.execute(f"CREATE OR REPLACE VIEW expense_exception AS SELECT * FROM read_parquet('{feed_dir}/*.parquet')")
+    assert_same_rows(out, con, jobs.STREAM_EXCEPTION_COUNTS_SQL)
+    assert bag(after.collect()) == bag(out.collect())
+
+
+def test_compacted_report_upsert_reads_the_same(spark, small_root, feed_dir, scratch):
+    from ledgerlake.streaming.feeds import compact_resolved
+    from ledgerlake.plans.corrections import resolve_reports
+    from ledgerlake.sources.models import REPORT
+    files = _split_feed(f"{small_root}/report.parquet", feed_dir, 4, "report_id")
+    out = _run_twice(spark, files, feed_dir, "report", jobs.stream_report_upsert, scratch)
+    assert compact_resolved(spark, f"{scratch}/log", REPORT.schema, resolve_reports, every=1)
+    again = jobs.stream_report_upsert(read_feed(spark, feed_dir, "report"), scratch)
+    assert bag(again.collect()) == bag(out.collect())
+    assert_same_rows(again, duck_for(small_root), MERGE_REPORT_CORRECTIONS_SQL)
