@@ -20,7 +20,6 @@ from ledgerlake.operators.integrity import FLAGS, ROW_RULES, flag_violations
 from ledgerlake.plans.corrections import resolve_reports
 from ledgerlake.plans.expense_reports import MONEY_SUM
 from ledgerlake.session import ensure_checkpoint_dir, new_run_dir
-from ledgerlake.sources.ledger import read_store
 from ledgerlake.sources.models import REPORT
 from ledgerlake.sources.tables import read_table
 from ledgerlake.streaming.feeds import (append_sink, compact_log, compact_resolved, day_event_time, log_rows,
@@ -66,11 +65,18 @@ def stream_checked_report_load(feed: DataFrame, employee: DataFrame, expense: Da
 
     run_available(spark, feed.writeStream.foreachBatch(write), f"{state}/checkpoint",
                   state_partitions=state_partitions)
-    return read_store(spark, accepted_store, REPORT.schema)
+    # Many small per-batch folders are folded into one snapshot now and then (rows kept as they are).
+    compact_resolved(spark, accepted_store, REPORT.schema, _keep_all)
+    compact_resolved(spark, quarantine_store, QUARANTINE_SCHEMA, _keep_all)
+    return log_rows(spark, accepted_store, REPORT.schema, tagged=False)
+
+
+def _keep_all(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 def quarantined_reports(spark: SparkSession, state: str) -> DataFrame:
-    return read_store(spark, f"{state}/quarantine", QUARANTINE_SCHEMA)
+    return log_rows(spark, f"{state}/quarantine", QUARANTINE_SCHEMA, tagged=False)
 
 
 # ---------------------------------------------------------------- running aggregates
