@@ -4,6 +4,9 @@ Each batch is written to a fresh attempt folder; only after the write succeeds i
 ``_batches/<batch_id>`` written naming that folder. Readers union the folders of recorded batches
 only, so an attempt interrupted before its marker is never read and the retry simply writes a new
 attempt. Recording a batch id that is already present is a no-op.
+
+Many small batches are folded by ``compact_store`` into a snapshot folder; ``_snapshot`` names it
+and lists the batch ids it covers, and readers take the snapshot plus the batches it does not cover.
 """
 
 from __future__ import annotations
@@ -50,9 +53,46 @@ def record_batch(df: DataFrame, store: str, batch_id: str) -> tuple[bool, str]:
     return True, folder
 
 
+def snapshot(spark: SparkSession, store: str) -> tuple[str, set[str]] | None:
+    """The snapshot folder of a store and the batch ids it covers, or None."""
+    text = read_text(spark, f"{store}/_snapshot")
+    if not text:
+        return None
+    folder, *covered = text.strip().splitlines()
+    return folder, set(covered)
+
+
+def pending_batches(spark: SparkSession, store: str) -> dict[str, str]:
+    """Recorded batches that the snapshot (if any) does not cover."""
+    snap = snapshot(spark, store)
+    covered = snap[1] if snap else set()
+    return {k: v for k, v in batch_paths(spark, store).items() if k not in covered}
+
+
 def read_store(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
-    """All recorded batches of a store as one table (empty with ``schema`` when nothing is recorded)."""
-    paths = list(batch_paths(spark, store).values())
+    """The table of a store: its snapshot plus the batches recorded after it."""
+    snap = snapshot(spark, store)
+    paths = ([snap[0]] if snap else []) + list(pending_batches(spark, store).values())
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def compact_store(spark: SparkSession, store: str, schema: T.StructType, every: int = 20,
+                  fold=None) -> bool:
+    """Fold the store into a new snapshot once ``every`` batches are pending.
+
+    ``fold`` turns the current table into the snapshot's rows (all rows by default; an upsert log
+    keeps only the newest row per key). The snapshot is written to a fresh folder before
+    ``_snapshot`` names it, so readers switch in one step. Returns True when a snapshot was written.
+    """
+    pending = pending_batches(spark, store)
+    if len(pending) < every:
+        return False
+    snap = snapshot(spark, store)
+    covered = sorted((snap[1] if snap else set()) | set(pending))
+    rows = read_store(spark, store, schema)
+    folder = f"{store}/snapshots/{uuid.uuid4().hex}"
+    (fold(rows) if fold else rows).write.mode("errorifexists").parquet(folder)
+    write_text(spark, f"{store}/_snapshot", "\n".join([folder, *covered]))
+    return True

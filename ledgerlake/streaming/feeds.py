@@ -7,20 +7,19 @@ twice, while the query checkpoint records source progress. Readers see recorded
 
 Aggregates run in ``update`` mode; their sink is an upsert log of changed rows tagged with the batch
 id, and ``read_latest`` returns the newest row per key. ``compact_log`` folds a long log into a
-snapshot so reads stay proportional to the keys, not to the number of batches.
+snapshot of the newest rows, so reads stay proportional to the keys, not to the number of batches.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.sources.ledger import batch_paths, record_batch
-from ledgerlake.sources.sinks import filesystem, read_text, write_text
+from ledgerlake.sources.ledger import compact_store, read_store, record_batch
+from ledgerlake.sources.sinks import filesystem
 from ledgerlake.sources.specs import TableSpec
 from ledgerlake.sources.tables import spec_of
 
@@ -67,64 +66,29 @@ def upsert_log_sink(store: str):
     return write
 
 
-def _snapshot(spark: SparkSession, store: str) -> tuple[int, str] | None:
-    text = read_text(spark, f"{store}/_snapshot")
-    if not text:
-        return None
-    upto, folder = text.strip().split(" ", 1)
-    return int(upto), folder
-
-
-def log_rows(spark: SparkSession, store: str, schema: T.StructType, tagged: bool = True) -> DataFrame:
-    """Logged rows still needed: the latest snapshot plus the batches recorded after it.
-
-    ``tagged`` logs carry the batch id column (upsert logs of aggregates).
-    """
-    logged = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())]) if tagged else schema
-    snap = _snapshot(spark, store)
-    batches = {k: v for k, v in batch_paths(spark, store).items() if snap is None or int(k) > snap[0]}
-    paths = ([snap[1]] if snap else []) + list(batches.values())
-    if not paths:
-        return spark.createDataFrame([], logged)
-    return spark.read.schema(logged).parquet(*paths)
+def logged_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
 
 
 def read_latest(spark: SparkSession, store: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The newest logged row per key (the current value of each aggregate)."""
-    rows = log_rows(spark, store, schema)
+    return newest_per_key(read_store(spark, store, logged_schema(schema)), schema, keys)
+
+
+def newest_per_key(rows: DataFrame, schema: T.StructType, keys: list[str]) -> DataFrame:
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = rows.groupBy(*keys).agg(F.max(F.struct(BATCH_COL, *values)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*schema.fieldNames())
 
 
-def compact_log(spark: SparkSession, store: str, schema: T.StructType, keys: list[str],
-                every: int = 20) -> bool:
-    """Fold the log into a snapshot of the newest row per key once ``every`` batches follow the last one.
-
-    The snapshot is written to a fresh folder and then named in ``_snapshot`` together with the
-    last batch it covers; readers switch to it in one step, and later batches keep appending.
-    Returns True when a snapshot was written.
-    """
-    return _compact(spark, store, every,
-                    lambda upto: read_latest(spark, store, schema, keys).withColumn(
-                        BATCH_COL, F.lit(upto).cast("bigint")))
-
-
-def compact_resolved(spark: SparkSession, store: str, schema: T.StructType,
-                     resolve: Callable[[DataFrame], DataFrame], every: int = 20) -> bool:
-    """``compact_log`` for an untagged log whose rows are resolved by content (``resolve``)."""
-    return _compact(spark, store, every, lambda upto: resolve(log_rows(spark, store, schema, tagged=False)))
-
-
-def _compact(spark: SparkSession, store: str, every: int, snapshot_rows) -> bool:
-    snap = _snapshot(spark, store)
-    ids = sorted(int(k) for k in batch_paths(spark, store) if snap is None or int(k) > snap[0])
-    if len(ids) < every:
-        return False
-    folder = f"{store}/snapshots/{uuid.uuid4().hex}"
-    snapshot_rows(ids[-1]).write.mode("errorifexists").parquet(folder)
-    write_text(spark, f"{store}/_snapshot", f"{ids[-1]} {folder}")
-    return True
+def compact_log(spark: SparkSession, store: str, schema: T.StructType, keys: list[str], every: int = 20) -> bool:
+    """Fold an upsert log into a snapshot of the newest row per key (keeping each row's batch id)."""
+    def fold(rows: DataFrame) -> DataFrame:
+        values = [f.name for f in schema.fields if f.name not in keys]
+        latest = rows.groupBy(*keys).agg(F.max(F.struct(BATCH_COL, *values)).alias("_v"))
+        return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in (*values, BATCH_COL)]).select(
+            *logged_schema(schema).fieldNames())
+    return compact_store(spark, store, logged_schema(schema), every, fold)
 
 
 def state_partitions_for(spark: SparkSession, path: str, bytes_per_partition: int = 64 << 20) -> int:

@@ -20,11 +20,11 @@ from ledgerlake.operators.integrity import FLAGS, ROW_RULES, flag_violations
 from ledgerlake.plans.corrections import resolve_reports
 from ledgerlake.plans.expense_reports import MONEY_SUM
 from ledgerlake.session import ensure_checkpoint_dir, new_run_dir
+from ledgerlake.sources.ledger import compact_store, read_store
 from ledgerlake.sources.models import REPORT
 from ledgerlake.sources.tables import read_table
-from ledgerlake.streaming.feeds import (append_sink, compact_log, compact_resolved, day_event_time, log_rows,
-                                        read_feed, read_latest, run_available, state_partitions_for,
-                                        upsert_log_sink)
+from ledgerlake.streaming.feeds import (append_sink, compact_log, day_event_time, read_feed, read_latest,
+                                        run_available, state_partitions_for, upsert_log_sink)
 
 # Longest lateness the daily aggregates must absorb, with a day of margin for day-level event time.
 REPORT_LATENESS = "401 days"
@@ -66,17 +66,13 @@ def stream_checked_report_load(feed: DataFrame, employee: DataFrame, expense: Da
     run_available(spark, feed.writeStream.foreachBatch(write), f"{state}/checkpoint",
                   state_partitions=state_partitions)
     # Many small per-batch folders are folded into one snapshot now and then (rows kept as they are).
-    compact_resolved(spark, accepted_store, REPORT.schema, _keep_all)
-    compact_resolved(spark, quarantine_store, QUARANTINE_SCHEMA, _keep_all)
-    return log_rows(spark, accepted_store, REPORT.schema, tagged=False)
-
-
-def _keep_all(rows: DataFrame) -> DataFrame:
-    return rows
+    compact_store(spark, accepted_store, REPORT.schema)
+    compact_store(spark, quarantine_store, QUARANTINE_SCHEMA)
+    return read_store(spark, accepted_store, REPORT.schema)
 
 
 def quarantined_reports(spark: SparkSession, state: str) -> DataFrame:
-    return log_rows(spark, f"{state}/quarantine", QUARANTINE_SCHEMA, tagged=False)
+    return read_store(spark, f"{state}/quarantine", QUARANTINE_SCHEMA)
 
 
 # ---------------------------------------------------------------- running aggregates
@@ -172,8 +168,8 @@ def stream_report_upsert(feed: DataFrame, state: str,
     run_available(feed.sparkSession, feed.writeStream.foreachBatch(append_sink(f"{state}/log", resolve_reports)),
                   f"{state}/checkpoint", state_partitions=state_partitions)
     spark = feed.sparkSession
-    compact_resolved(spark, f"{state}/log", REPORT.schema, resolve_reports)
-    return resolve_reports(log_rows(spark, f"{state}/log", REPORT.schema, tagged=False))
+    compact_store(spark, f"{state}/log", REPORT.schema, fold=resolve_reports)
+    return resolve_reports(read_store(spark, f"{state}/log", REPORT.schema))
 
 
 # ---------------------------------------------------------------- jobs over a stored feed

@@ -73,3 +73,19 @@ def test_expense_append_by_name_and_refusal(spark, scratch):
     ok, rows = append_expense_batch(clash, scratch)
     assert not ok and rows.count() == 0
     assert read_store(spark, scratch, EXPENSE.schema).count() == 3
+
+
+def test_compacted_append_store_keeps_rows_and_idempotence(spark, scratch):
+    from ledgerlake.sources.ledger import compact_store
+    stored = from_rows(spark, "report", [(40, "old", "p", 1, datetime(2018, 1, 1), None, None, 0, None, True, None,
+                                          D("1.00"), None)])
+    record_batch(stored, scratch, "initial")
+    batch = from_rows(spark, "report", _report_rows(3)).drop("report_id")
+    append_with_generated_keys(batch, scratch)
+    assert compact_store(spark, scratch, stored.schema, every=1)
+    assert read_store(spark, scratch, stored.schema).count() == 4
+    again = sorted(r.report_id for r in append_with_generated_keys(batch, scratch).collect())
+    assert again == [41, 42, 43] and read_store(spark, scratch, stored.schema).count() == 4
+    more = from_rows(spark, "report", _report_rows(2, base=datetime(2019, 3, 1))).drop("report_id")
+    assert sorted(r.report_id for r in append_with_generated_keys(more, scratch).collect()) == [44, 45]
+    assert read_store(spark, scratch, stored.schema).count() == 6

@@ -104,24 +104,24 @@ def test_compacted_logs_read_the_same(spark, small_root, feed_dir, scratch):
 
 
 def test_compacted_report_upsert_reads_the_same(spark, small_root, feed_dir, scratch):
-    from ledgerlake.streaming.feeds import compact_resolved
     from ledgerlake.plans.corrections import resolve_reports
+    from ledgerlake.sources.ledger import compact_store
     from ledgerlake.sources.models import REPORT
     files = _split_feed(f"{small_root}/report.parquet", feed_dir, 4, "report_id")
     out = _run_twice(spark, files, feed_dir, "report", jobs.stream_report_upsert, scratch)
-    assert compact_resolved(spark, f"{scratch}/log", REPORT.schema, resolve_reports, every=1)
+    assert compact_store(spark, f"{scratch}/log", REPORT.schema, every=1, fold=resolve_reports)
     again = jobs.stream_report_upsert(read_feed(spark, feed_dir, "report"), scratch)
     assert bag(again.collect()) == bag(out.collect())
     assert_same_rows(again, duck_for(small_root), MERGE_REPORT_CORRECTIONS_SQL)
 
 
 def test_checked_load_compaction_keeps_every_row(spark, small_root, feed_dir, scratch):
-    from ledgerlake.streaming.feeds import compact_resolved, log_rows
+    from ledgerlake.sources.ledger import compact_store, read_store
     from ledgerlake.sources.models import REPORT
     files = _split_feed(f"{small_root}/report.parquet", feed_dir, 4, "report_id")
     employee, expense = read_table(spark, small_root, "employee"), read_table(spark, small_root, "expense")
     accepted = _run_twice(spark, files, feed_dir, "report",
                           lambda feed, state: jobs.stream_checked_report_load(feed, employee, expense, state), scratch)
     before = bag(accepted.collect())
-    assert compact_resolved(spark, f"{scratch}/accepted", REPORT.schema, lambda rows: rows, every=1)
-    assert bag(log_rows(spark, f"{scratch}/accepted", REPORT.schema, tagged=False).collect()) == before
+    assert compact_store(spark, f"{scratch}/accepted", REPORT.schema, every=1)
+    assert bag(read_store(spark, f"{scratch}/accepted", REPORT.schema).collect()) == before
