@@ -20,6 +20,7 @@ from ledgerlake.functions.money import to_usd
 from ledgerlake.functions.text import severity_is_high, trim_lower
 from ledgerlake.plans.expense_reports import MONEY_SUM, approved_by_name, ts_literal
 from ledgerlake.operators.running import running_aggregate, top_k_with_ties
+from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.tables import read_table
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -487,7 +488,9 @@ def expense_amount_outliers(expense: DataFrame, min_rows: int = 20, factor: int
     (group, amount) with map-side combining; a running count over those values in amount order
     (computed in range buckets, so no group is sorted in one task) then locates the median value.
     """
-    rows = expense.distinct().where(F.col("expense_category").isNotNull())
+    ensure_checkpoint_dir(expense.sparkSession)
+    # De-duplicating whole rows is a full shuffle; do it once and reuse it for counts and the join.
+    rows = expense.where(F.col("expense_category").isNotNull()).distinct().checkpoint()
     keys = ["expense_category", "expense_currency"]
     values = rows.groupBy(*keys, "expense_amount").agg(F.count(F.lit(1)).alias("c"))
     sizes = values.groupBy(*keys).agg(F.sum("c").alias("n")).where(F.col("n") >= min_rows)
