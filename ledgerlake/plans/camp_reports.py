@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.timeofday import session_minutes, time_seconds
 from ledgerlake.operators.intervals import count_overlapping_pairs, overlapping_pairs
 from ledgerlake.operators.running import running_aggregate
+from ledgerlake.plans.integrity_checks import validate_new_reference
+from ledgerlake.sources.specs import ForeignKey
 from ledgerlake.sources.tables import read_table
 
 CAMP_AUDITED = ["camp_user", "student", "staff", "room", "schedule", "student_payment", "student_permission"]
@@ -549,7 +551,9 @@ def inactive_room_sessions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_added_reference_job(spark: SparkSession, root: str) -> DataFrame:
-    return validate_added_reference(*_r(spark, root, "schedule", "staff"))
+    """Check stored sessions for a reference from schedule.staff_id to staff being added."""
+    orphans = validate_new_reference(spark, root, "schedule", ForeignKey(("staff_id",), "staff", ("staff_id",)))
+    return orphans.select("schedule_id", "staff_id")
 
 
 def audit_anomalies_job(spark: SparkSession, root: str) -> DataFrame:

@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.integrity import KEY_RULES, ROW_RULES, check_model
-from ledgerlake.sources.models import CAMP_FEED, EXPENSE_MODEL
-from ledgerlake.sources.specs import Model, TableSpec
-from ledgerlake.sources.tables import read_model
+from ledgerlake.operators.integrity import FLAGS, KEY_RULES, ROW_RULES, check_foreign_key, check_model
+from ledgerlake.sources.models import ALL_SPECS, CAMP_FEED, EXPENSE_MODEL
+from ledgerlake.sources.specs import ForeignKey, Model, TableSpec
+from ledgerlake.sources.tables import read_model, read_table
 
 
 def expense_integrity_violations(frames: dict[str, DataFrame]) -> DataFrame:
@@ -28,6 +28,15 @@ def camp_domain_violations(frames: dict[str, DataFrame]) -> DataFrame:
     return check_model(frames, CAMP_FEED, rules=ROW_RULES)
 
 
+def validate_new_reference(spark: SparkSession, root: str, child: str, fk: ForeignKey) -> DataFrame:
+    """Stored rows of ``child`` that a newly added reference ``fk`` would reject (checked as added
+    with validation): a non-NULL reference matching no row of the stored parent. Empty means the
+    reference can be added."""
+    spec = TableSpec(child, ALL_SPECS[child].columns, foreign_keys=(fk,))
+    rows = read_table(spark, root, child)
+    return check_foreign_key(rows, spec, {fk.parent: read_table(spark, root, fk.parent)}).drop(FLAGS)
+
+
 def _key_columns(spec: TableSpec) -> tuple[str, ...]:
     return spec.primary_key or tuple(spec.names)
 
