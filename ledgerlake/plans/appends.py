@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.keys import assign_ids, next_id
-from ledgerlake.sources.ledger import fingerprint, read_store, record_batch
+from ledgerlake.sources.ledger import batch_paths, fingerprint, read_store, record_batch
 from ledgerlake.sources.models import EXPENSE, REPORT
 from ledgerlake.sources.specs import TableSpec
 from ledgerlake.sources.tables import align_by_name, read_table
@@ -70,10 +70,9 @@ def append_with_generated_keys(batch: DataFrame, store: str, spec: TableSpec = R
     rest = [c for c in spec.names if c != key]
     batch = batch.select(*rest)
     batch_id = fingerprint(batch)
-    stored = read_store(spark, store, spec.schema)
-    from ledgerlake.sources.ledger import batch_paths
     known = batch_paths(spark, store)
     if batch_id not in known:
+        stored = read_store(spark, store, spec.schema)
         order = order or rest
         numbered = assign_ids(batch, [F.col(c).asc_nulls_first() for c in order], key, start=next_id(stored, key))
         _, folder = record_batch(numbered.select(*spec.names), store, batch_id)
