@@ -28,8 +28,13 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def micros_between(start, end):
-    """Microseconds from ``start`` to ``end`` on zone-less timestamps (no daylight-saving shifts)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Microseconds from ``start`` to ``end`` on zone-less timestamps.
+
+    Subtracting two zone-less timestamps gives an exact interval whatever the session time zone
+    (``timestamp_diff`` would move wall-clock times that fall in a daylight-saving gap).
+    """
+    seconds = (end - start).cast("interval second").cast("decimal(38,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
 
 
 def _employees(employee: DataFrame, *cols: str) -> DataFrame:

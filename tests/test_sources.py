@@ -75,3 +75,17 @@ def test_reconcile_before_and_after_load(spark, scratch):
 def test_load_time_and_day_offsets(spark):
     row = spark.range(1).select(days_before(load_time("2018-03-15 10:30:00"), 4).alias("t")).first()
     assert row.t == datetime(2018, 3, 11, 10, 30)
+
+
+def test_time_differences_ignore_the_session_time_zone(spark):
+    from ledgerlake.plans.expense_analytics import micros_between
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 02:30 on the spring-forward day does not exist on a Los Angeles clock.
+        df = spark.createDataFrame([("2018-03-11 02:30:00", "2018-03-12 02:30:00.5")], "a string, b string")
+        row = df.select(micros_between(F.col("a").cast("timestamp_ntz"), F.col("b").cast("timestamp_ntz"))
+                        .alias("us")).first()
+        assert row.us == 86_400_500_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
