@@ -174,3 +174,15 @@ def test_camp_model_loads_clean_rows_with_time_of_day(spark, scratch):
     again = {r.table_name: r for r in loading.load_model(bad, CAMP_FEED, scratch).collect()}
     assert not again["student_schedule"].written and again["student_schedule"].n_bad == 1
     assert loading.stored_table(spark, scratch, "student_schedule").count() == 1
+
+
+def test_employee_delete_job_counts(spark, small_root):
+    from helpers import duck_for
+    row = governance.guarded_employee_delete_job(spark, small_root).first()
+    con = duck_for(small_root)
+    matched = con.execute("SELECT COUNT(*) FROM employee WHERE is_active_flag = FALSE").fetchone()[0]
+    referenced = con.execute(
+        "SELECT COUNT(DISTINCT e.employee_id) FROM employee e JOIN report r ON r.employee_id = e.employee_id "
+        "WHERE e.is_active_flag = FALSE").fetchone()[0]
+    assert (row.accepted, row.n_matched, row.n_referenced) == (matched == 0, matched, referenced)
+    assert row.reason
