@@ -28,7 +28,7 @@ VARIABLE = "<*>"
 
 def _tokens(line: Column) -> Column:
     fields = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", VARIABLE)).otherwise(line)
-    return F.filter(F.split(fields, r"\s+"), lambda t: t != "")
+    return F.filter(F.split(F.translate(fields, "\t\r", "  "), " "), lambda t: t != "")
 
 
 def _described(line: Column, min_tokens: int) -> Column:
@@ -39,15 +39,15 @@ def _described(line: Column, min_tokens: int) -> Column:
     return F.transform(F.array(_tokens(line)), describe)[0]
 
 
-def _leaf_templates(lines: DataFrame, texts: DataFrame, min_documents: int, min_tokens: int) -> DataFrame:
+def _leaf_templates(lines: DataFrame, texts: DataFrame, min_documents: int) -> DataFrame:
     """``line, template`` for lines that belong to the template of their leaf, where a leaf has several lines."""
     crowded = (lines.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("leaf").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("n").alias("n"))
                .where((F.col("n_lines") > 1) & (F.col("n") >= min_documents)).select("leaf", "n_lines"))
-    variants = (texts.select(F.explode(F.split("text", "\n")).alias("text"))
-                .select("text", _described(F.col("text"), min_tokens).alias("d")).where(F.col("d").isNotNull())
-                .select("d.*", "text").join(broadcast_if_small(crowded), "leaf")
-                .groupBy("leaf", "line", "n_lines").agg(F.first("text").alias("text"))
+    first = (lines.join(broadcast_if_small(crowded), "leaf").groupBy("leaf", "line", "n_lines")
+             .agg(F.min(F.struct("doc", "at")).alias("first")).select("leaf", "line", "n_lines", "first.*"))
+    variants = (texts.join(broadcast_if_small(first), "doc")
+                .select("leaf", "line", "n_lines", F.get(F.split("text", "\n"), F.col("at")).alias("text"))
                 .select("leaf", "line", "n_lines", F.posexplode(_tokens(F.col("text"))).alias("at", "token")).checkpoint())
     usual = (variants.groupBy("leaf", "at", "token", "n_lines").count().where(F.col("count") * 2 > F.col("n_lines"))
              .select("leaf", "at", F.col("token").alias("usual")))
@@ -69,13 +69,14 @@ def drop_recurring_lines(documents: DataFrame, doc_col: str = "doc_id", text_col
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(doc_col).alias("doc"), F.col(text_col).alias("text")).where("doc is not null and text is not null")
-    words = F.transform(F.split("text", r"\s+"), lambda w: F.xxhash64(w))
+    words = F.transform(F.split("text", " "), lambda w: F.xxhash64(w))
     # The smallest and the largest hash are two MinHash values of one pass.
-    lines = (texts.select("doc", F.transform(F.array(words), lambda w: F.xxhash64(F.array_min(w), F.array_max(w)))[0].alias("document"),
-                          F.posexplode(F.split("text", "\n")).alias("at", "text"))
+    told_apart = texts.select("doc", "text", F.transform(
+        F.array(words), lambda w: F.xxhash64(F.array_min(w), F.array_max(w)))[0].alias("document"))
+    lines = (told_apart.select("doc", "document", F.posexplode(F.split("text", "\n")).alias("at", "text"))
              .select("doc", "document", "at", _described(F.col("text"), min_tokens).alias("d"))
-             .where(F.col("d").isNotNull()).select("doc", "document", "at", "d.*").checkpoint())
-    templates = _leaf_templates(lines, texts, min_documents, min_tokens).checkpoint()
+             .select("doc", "document", "at", "d.*").checkpoint().where("line is not null"))
+    templates = _leaf_templates(lines, texts, min_documents).checkpoint()
     known = lines.join(broadcast_if_small(templates), "line", "left").withColumn("template", F.coalesce("template", "line"))
     recurring = (known.groupBy("template", "document").agg(F.count(F.lit(1)).alias("n"))
                  .groupBy("template").agg(F.count(F.lit(1)).alias("different"), F.sum("n").alias("n"))
