@@ -82,23 +82,34 @@ def _band(size: int, num: int, den: int) -> int:
     return int(math.log(size) / math.log(den / num) / 2 + 1e-9)
 
 
-def _parts(band: int, num: int, den: int) -> int:
-    """One more than the elements in which linked sets can differ, for the largest smaller set of the band."""
+def _parts(band: int, num: int, den: int) -> tuple[int, int]:
+    """In how many elements linked sets of a band can differ, and into how many parts they are cut.
+
+    One part more would do if all parts had elements; a fifth more makes up for the empty ones.
+    """
     largest = math.floor((den / num) ** (2 * (band + 1)) + 1e-6) + 1
-    return largest * (den - num) // num + 1
+    different = largest * (den - num) // num
+    return different, different + 1 + different // 5
 
 
 def signatures(shingles: np.ndarray, num: int, den: int) -> np.ndarray:
-    """One number for each part of each band; sets that agree in a part have a number in common."""
+    """One number for each part of each band; linked sets have at least one in common.
+
+    Sets that differ in ``d`` elements agree in all but ``d`` parts. Empty parts say nothing and would
+    bring strangers together, so they are left out, unless a set has so many that they could be all it
+    agrees in.
+    """
     found = []
     for band in size_bands(len(shingles), num, den) if len(shingles) else ():
-        k = _parts(band, num, den)
-        if k > 1:  # else only equal sets link
+        different, k = _parts(band, num, den)
+        if different:  # else only equal sets link
             part = ((shingles >> np.uint64(32)) * np.uint64(k)) >> np.uint64(32)
             sums = np.append(np.uint64(0), np.cumsum(mix(shingles)))
             cuts = np.searchsorted(part, np.arange(k + 1, dtype=np.uint64))
-            inside = sums[cuts[1:]] - sums[cuts[:-1]]
-            found.append(mix(inside ^ mix(np.arange(k, dtype=np.uint64) + np.uint64(band << 32))))
+            inside = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(np.arange(k, dtype=np.uint64) + np.uint64(band << 32)))
+            full = cuts[1:] > cuts[:-1]
+            agreed = k - min(different, len(shingles) * (den - num) // num)
+            found.append(inside[full] if agreed > k - full.sum() else inside)
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
