@@ -86,5 +86,5 @@ def find_contained(documents: DataFrame, items: DataFrame, doc_col: str = "doc_i
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, doc_col: str = "doc_id", **options) -> DataFrame:
     """``documents`` without those that hold a benchmark item."""
-    leaks = find_contained(documents, items, doc_col, **options).select(doc_col).distinct()
-    return documents.join(leaks, doc_col, "left_anti")
+    leaks = find_contained(documents, items, doc_col, **options).select(doc_col).distinct().checkpoint()
+    return documents.join(broadcast_if_small(leaks), doc_col, "left_anti")

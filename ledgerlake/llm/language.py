@@ -92,7 +92,7 @@ def fit_model(counts: list[tuple[str, int, int]], max_contexts: int = 50_000) ->
     languages = sorted({label for label, _, _ in counts})
     grams = np.array([gram for _, gram, _ in counts], np.int64)
     n = np.array([c for _, _, c in counts], np.float64)
-    language = np.array([languages.index(label) for label, _, _ in counts])
+    language = np.array([languages.index(label) for label, _, _ in counts], np.int64)
     parts = [(grams >> shift) & 255 for shift in (24, 16, 8, 0)]
     letter = np.zeros(256, np.int64)
     seen = np.union1d(np.unique(np.concatenate(parts)) if len(grams) else [], np.frombuffer(START, np.uint8)).astype(int)

@@ -199,6 +199,9 @@ def similar_groups(documents: DataFrame, n_words: int = 5, percent: int = 80, do
     shared = (signed.groupBy("signature").agg(F.min("doc").alias("meeting"), F.max("doc").alias("last"))
               .where(F.col("meeting") < F.col("last")).select("signature", "meeting").checkpoint())
     visits = signed.join(broadcast_if_small(shared), "signature").select("meeting", "doc", "n_shingles").distinct().checkpoint()
+    # Everybody at a meeting point follows its own document to the smallest point which that one visits.
+    onward = visits.groupBy(F.col("doc").alias("meeting")).agg(F.min("meeting").alias("next"))
+    visits = visits.join(onward, "meeting").select(F.col("next").alias("meeting"), "doc", "n_shingles").distinct().checkpoint()
 
     blocks = (visits.groupBy("meeting").agg(F.ceil(F.sum("n_shingles") / (block_shingles / 2)).alias("n_blocks"))
               .withColumn("n_blocks", F.when(F.col("n_blocks") <= 2, 1).otherwise(F.col("n_blocks"))))
@@ -221,5 +224,5 @@ def similar_groups(documents: DataFrame, n_words: int = 5, percent: int = 80, do
 def keep_one_of_each_group(documents: DataFrame, doc_col: str = "doc_id", **options) -> DataFrame:
     """``documents`` without those that are similar to one with a smaller id, directly or through others."""
     groups = similar_groups(documents, doc_col=doc_col, **options)
-    extra = groups.where(F.col("component_id") < F.col(doc_col)).select(doc_col).distinct()
-    return documents.join(extra, doc_col, "left_anti")
+    extra = groups.where(F.col("component_id") < F.col(doc_col)).select(doc_col).distinct().checkpoint()
+    return documents.join(broadcast_if_small(extra), doc_col, "left_anti")
