@@ -2,8 +2,9 @@
 
 Labels. The tables carry no rejection marker, so a report is *decided* when it has an approval date
 (approved, label 1) or has waited more than ``decision_days`` without one at the latest creation
-date in the feed (declined, label 0). Reports without an approval date that are younger than that
-are *pending* and are scored.
+date in the feed (declined, label 0). Every report without an approval date is *pending* and is
+scored. As the older ones among them are also learned from, the reports are cut into two halves, and
+each half is scored by the model of the other.
 
 Features come from the claim and its expense and employee: the expense amount in US dollars (log
 scale), folded category, currency code, attendees, receipt flags, exception count, the employee's
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import to_usd
 from ledgerlake.functions.text import trim_lower
 from ledgerlake.plans.corrections import resolve_reports
+from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.tables import read_table
 
 DECISION_DAYS = 60
@@ -41,7 +43,7 @@ def _label(name: str):
 
 def claim_features(report: DataFrame, employee: DataFrame, expense: DataFrame,
                    decision_days: int = DECISION_DAYS) -> DataFrame:
-    """One row per report_id with features, ``label`` (NULL when pending) and ``pending``."""
+    """One row per report_id with features, ``label`` (NULL when undecided) and ``pending``."""
     reports = resolve_reports(report)
     latest = reports.agg(F.max("creation_date")).scalar()
     horizon = latest - F.make_dt_interval(F.lit(decision_days))
@@ -64,8 +66,9 @@ def claim_features(report: DataFrame, employee: DataFrame, expense: DataFrame,
                     F.coalesce(F.col("is_receipt_attach").cast("double"), F.lit(0.0)).alias("receipt_attached"),
                     F.coalesce(F.col("is_receipt_required").cast("double"), F.lit(0.0)).alias("receipt_required"),
                     F.coalesce(F.col("exception_count").cast("double"), F.lit(0.0)).alias("exceptions"),
-                    F.coalesce("employee_active", F.lit(0.0)).alias("employee_active")))
-    return rows.withColumn("pending", F.col("label").isNull())
+                    F.coalesce("employee_active", F.lit(0.0)).alias("employee_active"),
+                    (~approved).alias("pending")))
+    return rows
 
 
 def approval_pipeline() -> Pipeline:
@@ -90,11 +93,12 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def approval_likelihood(report: DataFrame, employee: DataFrame, expense: DataFrame,
                         decision_days: int = DECISION_DAYS) -> DataFrame:
     """``report_id, employee_id, creation_date, p_approve`` for every pending report."""
-    # One cached partition per core: every training iteration is a pass over these partitions.
-    parts = report.sparkSession.sparkContext.defaultParallelism
-    features = claim_features(report, employee, expense, decision_days).coalesce(parts).cache()
-    model = fit_approval_model(features)
-    return score(model, features.where("pending"))
+    ensure_checkpoint_dir(report.sparkSession)
+    half = F.pmod(F.xxhash64("report_id"), F.lit(2))
+    features = claim_features(report, employee, expense, decision_days).withColumn("half", half).checkpoint()
+    scored = [score(fit_approval_model(features.where(F.col("half") != own)), features.where((F.col("half") == own) & F.col("pending")))
+              for own in (0, 1)]
+    return scored[0].unionByName(scored[1])
 
 
 def approval_likelihood_model_job(spark: SparkSession, root: str) -> DataFrame:

@@ -205,7 +205,7 @@ def uncovered_days(days: DataFrame, student_permission: DataFrame) -> DataFrame:
     maximum is bucketed, so a student with very many rows is not handled in one task.
     """
     far = F.lit("9999-12-31").cast("date")
-    starts = student_permission.select(
+    starts = student_permission.where(F.col("permission_start_date").isNotNull()).select(
         "student_id", F.col("permission_start_date").alias("_t"), F.lit(0).alias("_kind"),
         F.coalesce(F.col("permission_end_date"), far).alias("_end"))
     asks = days.select("student_id", F.col("class_date").alias("_t"), F.lit(1).alias("_kind"),

@@ -21,11 +21,14 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 
 def approx_distinct_claimants_by_category(report: DataFrame, expense: DataFrame) -> DataFrame:
-    """Estimated distinct employees claiming expenses of each (exact) category."""
+    """Estimated distinct employees claiming expenses of each (exact) category.
+
+    Repeated rows need no removal, as the sketch ignores them.
+    """
     claims = (report.where(F.col("employee_id").isNotNull() & F.col("expense_id").isNotNull())
-              .select("expense_id", "employee_id").distinct())
+              .select("expense_id", "employee_id"))
     categories = (expense.where(F.col("expense_category").isNotNull())
-                  .select("expense_id", "expense_category").distinct())
+                  .select("expense_id", "expense_category"))
     return (claims.join(categories, "expense_id")
             .groupBy("expense_category")
             .agg(F.approx_count_distinct("employee_id", DISTINCT_RSD).cast("double").alias("n_employees")))

@@ -494,8 +494,9 @@ def expense_amount_outliers(expense: DataFrame, min_rows: int = 20, factor: int
     (computed in range buckets, so no group is sorted in one task) then locates the median value.
     """
     ensure_checkpoint_dir(expense.sparkSession)
-    # De-duplicating whole rows is a full shuffle; do it once and reuse it for counts and the join.
-    rows = expense.where(F.col("expense_category").isNotNull()).distinct().checkpoint()
+    # Rows with one expense_id are copies, so the columns used here tell them apart; de-duplicate them once.
+    rows = (expense.where(F.col("expense_category").isNotNull())
+            .select("expense_id", "expense_category", "expense_currency", "expense_amount").distinct().checkpoint())
     keys = ["expense_category", "expense_currency"]
     values = rows.groupBy(*keys, "expense_amount").agg(F.count(F.lit(1)).alias("c"))
     sizes = values.groupBy(*keys).agg(F.sum("c").alias("n")).where(F.col("n") >= min_rows)

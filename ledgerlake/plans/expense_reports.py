@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import DEFAULT_RATES, to_usd
-from ledgerlake.functions.narrow import id_text, padded, small_int
+from ledgerlake.functions.narrow import checked, id_text, padded, small_int
 from ledgerlake.functions.text import fold_case_trailing, full_name
 from ledgerlake.sources.tables import read_table
 
@@ -179,9 +179,9 @@ def frequent_categories_strict(expense: DataFrame, min_count: int = 2) -> DataFr
     The job fails, returning nothing, if a kept label is wider than 20 characters (after trailing
     blanks) or a count exceeds 32767.
     """
-    return frequent_categories(expense, min_count).select(
+    return checked(frequent_categories(expense, min_count).select(
         padded(F.col("expense_type"), 20, "expense_type").alias("expense_type"),
-        small_int(F.col("total"), "total").alias("total"))
+        small_int(F.col("total"), "total").alias("total")))
 
 
 def live_frequent_categories(expense: DataFrame, min_count: int = 2) -> DataFrame:
@@ -252,9 +252,9 @@ def employee_reimbursements_strict(report: DataFrame, employee: DataFrame, start
     Fails as a whole, returning nothing, when a selected value does not fit.
     """
     rows = employee_reimbursements(report, employee, start, end, employee_id)
-    return rows.select(id_text(F.col("employee_id"), 5, "employee_id").alias("employee_id"),
-                       padded(F.col("report_purpose"), 25, "report_purpose").alias("report_purpose"),
-                       "reimbursement")
+    return checked(rows.select(id_text(F.col("employee_id"), 5, "employee_id").alias("employee_id"),
+                               padded(F.col("report_purpose"), 25, "report_purpose").alias("report_purpose"),
+                               "reimbursement"))
 
 
 REIMBURSEMENT_PARAMS = {"start": "2016-01-01 00:00:00", "end": "2019-12-31 23:59:59", "employee_id": 1}

@@ -24,8 +24,12 @@ def camp_key_violations(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def camp_domain_violations(frames: dict[str, DataFrame]) -> DataFrame:
-    """Required columns, widths, GUID, time-of-day, year and status-range formats of the camp tables."""
-    return check_model(frames, CAMP_FEED, rules=ROW_RULES)
+    """Required columns, widths and formats (GUID, time of day, year) of the camp tables.
+
+    Enrolments have key columns only, which the key checks judge.
+    """
+    tables = Model(CAMP_FEED.name, tuple(t for t in CAMP_FEED.tables if t.name != "student_schedule"))
+    return check_model(frames, tables, rules=("not_null", "length", "format"))
 
 
 def validate_new_reference(spark: SparkSession, root: str, child: str, fk: ForeignKey) -> DataFrame:
@@ -37,24 +41,23 @@ def validate_new_reference(spark: SparkSession, root: str, child: str, fk: Forei
     return check_foreign_key(rows, spec, {fk.parent: read_table(spark, root, fk.parent)}).drop(FLAGS)
 
 
-def _key_columns(spec: TableSpec) -> tuple[str, ...]:
-    return spec.primary_key or tuple(spec.names)
-
-
 def reconcile_counts(frames: dict[str, DataFrame], model: Model) -> DataFrame:
     """Per table: rows read, distinct whole rows (NULLs equal) and distinct non-NULL key values.
 
     Rows are grouped once per table (map-side combined); distinct keys are counted from those
-    groups. A table without a key uses its whole row as the key. ``ok`` holds when every row
+    groups. A table without a key has as many keys as distinct rows. ``ok`` holds when every row
     carries its own key value.
     """
     parts = []
     for spec in model.tables:
         df = frames[spec.name]
         groups = df.groupBy(*spec.names).agg(F.count(F.lit(1)).alias("_c"))
-        keys = _key_columns(spec)
-        keyed = groups.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-        n_keys = keyed.select(*keys).distinct().agg(F.count(F.lit(1)).alias("n_distinct_keys"))
+        if spec.primary_key:
+            groups_with_key = groups.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.primary_key]))
+            keyed = groups_with_key.select(*spec.primary_key).distinct()
+        else:
+            keyed = groups
+        n_keys = keyed.agg(F.count(F.lit(1)).alias("n_distinct_keys"))
         n_rows = groups.agg(F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
         parts.append(n_rows.select(F.lit(spec.name).alias("table_name"),
                                    F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
@@ -75,12 +78,12 @@ def reconcile_sql(model: Model) -> str:
     """Portable SQL stating ``reconcile_counts`` for ``model`` (for checking)."""
     parts = []
     for spec in model.tables:
-        keys = _key_columns(spec)
+        keys = f"{', '.join(spec.primary_key)} FROM {spec.name} WHERE {_sql_not_null(spec.primary_key)}" if spec.primary_key \
+            else f"* FROM {spec.name}"
         parts.append(
             f"SELECT '{spec.name}' AS table_name, (SELECT COUNT(*) FROM {spec.name}) AS n_rows, "
             f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {spec.name})) AS n_distinct_rows, "
-            f"(SELECT COUNT(*) FROM (SELECT DISTINCT {', '.join(keys)} FROM {spec.name} "
-            f"WHERE {_sql_not_null(keys)})) AS n_distinct_keys")
+            f"(SELECT COUNT(*) FROM (SELECT DISTINCT {keys})) AS n_distinct_keys")
     body = " UNION ALL ".join(parts)
     return f"SELECT *, n_rows = n_distinct_keys AS ok FROM ({body}) x"
 

@@ -21,12 +21,12 @@ MONEY = T.DecimalType(20, 2)
 TS = T.TimestampNTZType()
 DATE = T.DateType()
 
-# Upper-case GUID text, 8-4-4-4-12 hex digits.
-GUID_PATTERN = r"[0-9A-F]{8}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{12}"
+# GUID text, 8-4-4-4-12 hex digits in either letter case.
+GUID_PATTERN = r"[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}"
 # Time of day as H:MM:SS or HH:MM:SS, hour 0-23.
 TIME_OF_DAY_PATTERN = r"([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-# A camp year stored as four digits.
-YEAR_PATTERN = r"[0-9]{4}"
+# A camp year stored as four digits; trailing blanks are padding.
+YEAR_PATTERN = r"[0-9]{4} *"
 
 
 def _audit() -> tuple[Col, Col]:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ledgerlake.sources.ledger import compact_store, read_store, record_batch
 from ledgerlake.sources.sinks import filesystem
 from ledgerlake.sources.specs import TableSpec
-from ledgerlake.sources.tables import spec_of
+from ledgerlake.sources.tables import spec_of, table_path
 
 BATCH_COL = "_batch"
 
@@ -38,6 +38,15 @@ def read_feed(spark: SparkSession, folder: str, spec: TableSpec | str, glob: str
     return reader.parquet(folder)
 
 
+def read_stored_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table as a stream, whether it is one Parquet file or a folder of part files."""
+    path = table_path(root, name)
+    fs, stored = filesystem(spark, path)
+    if fs.getFileStatus(stored).isDirectory():
+        return read_feed(spark, path, name)
+    return read_feed(spark, root, name, glob=f"{name}.parquet")
+
+
 def day_event_time(ts_ntz: str) -> Column:
     """Event time for daily aggregates: the start of the row's calendar day as a zoned timestamp.
 
@@ -91,15 +100,6 @@ def compact_log(spark: SparkSession, store: str, schema: T.StructType, keys: lis
     return compact_store(spark, store, logged_schema(schema), every, fold)
 
 
-def state_partitions_for(spark: SparkSession, path: str, bytes_per_partition: int = 64 << 20) -> int:
-    """State partitions for a feed: one per ``bytes_per_partition`` of input, at least one and at
-    most the session's shuffle partitions (the cluster's setting for large feeds)."""
-    fs, jpath = filesystem(spark, path)
-    size = fs.getContentSummary(jpath).getLength() if fs.exists(jpath) else 0
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, -(-size // bytes_per_partition)))
-
-
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -107,7 +107,8 @@ def run_available(spark: SparkSession, writer, checkpoint: str, name: str | None
                   state_partitions: int | None = None, large_state: bool = False) -> None:
     """Run a stream over everything available now, then stop; resumes from ``checkpoint`` next time.
 
-    ``state_partitions`` sets how many partitions stateful operators use. ``large_state`` keeps
+    ``state_partitions`` sets how many partitions stateful operators use for the life of the stream;
+    by default the session's shuffle partitions, whatever the first input's size. ``large_state`` keeps
     operator state in RocksDB on local disk instead of the JVM heap, for state that grows with the
     feed. Both only matter when the query starts without a checkpoint; afterwards the settings
     recorded in the checkpoint are used.

@@ -23,8 +23,8 @@ from ledgerlake.session import ensure_checkpoint_dir, new_run_dir
 from ledgerlake.sources.ledger import compact_store, read_store
 from ledgerlake.sources.models import REPORT
 from ledgerlake.sources.tables import read_table
-from ledgerlake.streaming.feeds import (append_sink, compact_log, day_event_time, read_feed, read_latest,
-                                        run_available, state_partitions_for, upsert_log_sink)
+from ledgerlake.streaming.feeds import (append_sink, compact_log, day_event_time, read_latest,
+                                        run_available, read_stored_feed, upsert_log_sink)
 
 # Longest lateness the daily aggregates must absorb, with a day of margin for day-level event time.
 REPORT_LATENESS = "401 days"
@@ -148,7 +148,7 @@ def stream_session_enrolments(feed: DataFrame, state: str,
     The de-duplication state holds every distinct enrolment (there is no event time to expire it),
     so it is kept in RocksDB on local disk per partition rather than on the JVM heap.
     """
-    agg = (feed.select("schedule_id", "student_id").dropDuplicates(["schedule_id", "student_id"])
+    agg = (feed.select("schedule_id", "student_id").where("student_id is not null").dropDuplicates(["schedule_id", "student_id"])
            .groupBy("schedule_id").agg(F.count(F.lit(1)).alias("n_students")))
     run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
                   f"{state}/checkpoint", state_partitions=state_partitions, large_state=True)
@@ -174,43 +174,31 @@ def stream_report_upsert(feed: DataFrame, state: str,
 
 # ---------------------------------------------------------------- jobs over a stored feed
 
-def _feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_feed(spark, root, name, glob=f"{name}.parquet")
-
-
-def _parts(spark: SparkSession, root: str, name: str) -> int:
-    return state_partitions_for(spark, f"{root.rstrip('/')}/{name}.parquet")
-
-
 def stream_checked_report_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_checked_report_load(_feed(spark, root, "report"), read_table(spark, root, "employee"),
-                                      read_table(spark, root, "expense"), new_run_dir(spark, "stream_checked_report_load"),
-                                      _parts(spark, root, "report"))
+    return stream_checked_report_load(read_stored_feed(spark, root, "report"), read_table(spark, root, "employee"),
+                                      read_table(spark, root, "expense"), new_run_dir(spark, "stream_checked_report_load"))
 
 
 def stream_daily_approved_spend_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_daily_approved_spend(_feed(spark, root, "report"), read_table(spark, root, "employee"),
-                                       new_run_dir(spark, "stream_daily_approved_spend"), _parts(spark, root, "report"))
+    return stream_daily_approved_spend(read_stored_feed(spark, root, "report"), read_table(spark, root, "employee"),
+                                       new_run_dir(spark, "stream_daily_approved_spend"))
 
 
 def stream_daily_currency_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_daily_currency_totals(_feed(spark, root, "expense"), new_run_dir(spark, "stream_daily_currency_totals"),
-                                        _parts(spark, root, "expense"))
+    return stream_daily_currency_totals(read_stored_feed(spark, root, "expense"), new_run_dir(spark, "stream_daily_currency_totals"))
 
 
 def stream_exception_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_exception_counts(_feed(spark, root, "expense_exception"), new_run_dir(spark, "stream_exception_counts"),
-                                   _parts(spark, root, "expense_exception"))
+    return stream_exception_counts(read_stored_feed(spark, root, "expense_exception"), new_run_dir(spark, "stream_exception_counts"))
 
 
 def stream_session_enrolments_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_session_enrolments(_feed(spark, root, "student_schedule"),
-                                     new_run_dir(spark, "stream_session_enrolments"), _parts(spark, root, "student_schedule"))
+    return stream_session_enrolments(read_stored_feed(spark, root, "student_schedule"),
+                                     new_run_dir(spark, "stream_session_enrolments"))
 
 
 def stream_report_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_report_upsert(_feed(spark, root, "report"), new_run_dir(spark, "stream_report_upsert"),
-                                _parts(spark, root, "report"))
+    return stream_report_upsert(read_stored_feed(spark, root, "report"), new_run_dir(spark, "stream_report_upsert"))
 
 
 # Checking SQL: each stream's final table equals one batch aggregate over the whole feed.
