@@ -123,7 +123,7 @@ def fit_model(counts: list[tuple[str, int, int]], max_contexts: int = 50_000) ->
     row = np.arange(k ** 3, dtype=np.int32) % (k * k)
     row[frequent] = k * k + np.arange(len(frequent))
     bits = -np.log2(np.concatenate([order_2, order_3]))
-    return LanguageModel(languages, letter, row, bits.reshape(-1, len(languages)).astype(np.float32))
+    return LanguageModel(languages, letter, row, bits.reshape(len(bits) * k, len(languages)).astype(np.float32))
 
 
 def train(documents: DataFrame, text_col: str = "text", label_col: str = "lang", key_col: str = "doc_id",
