@@ -8,17 +8,22 @@ checked, decided on, and only then written as a new version. A refused change wr
 - ``guarded_delete`` refuses a delete that matches at least one row (for tables whose rows must only
   ever be deactivated), and reports how many matched rows are still referenced.
 - ``deactivate`` clears an active flag for a set of keys instead of removing rows.
+- ``apply_changes`` runs a series of updates and deletes in order, each on the table as the accepted
+  ones before it left it, and skips every one that breaks a rule of the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.integrity import check_restrict
+from ledgerlake.sources.specs import TableSpec
 
 PROTECTED_EMPLOYEE_COLUMNS = ("employee_given_budget",)
 
@@ -29,6 +34,22 @@ class Decision:
     reason: str
 
 
+@dataclass(frozen=True)
+class Change:
+    """New values for the rows that ``where`` selects; without ``assignments`` the rows are deleted."""
+
+    where: Column
+    assignments: Mapping[str, Column] | None = None
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """``broken_rule`` is None for an accepted change."""
+
+    n_matched: int
+    broken_rule: str | None
+
+
 def _selected(where: Column) -> Column:
     """A NULL condition selects nothing, as in SQL."""
     return F.coalesce(where, F.lit(False))
@@ -83,6 +104,47 @@ def _any_changes(df: DataFrame, assignments: Mapping[str, Column]) -> Column:
     return out
 
 
+def judge_change(df: DataFrame, change: Change, spec: TableSpec, child: DataFrame,
+                 protected: tuple[str, ...] = PROTECTED_EMPLOYEE_COLUMNS) -> Outcome:
+    """The rows a change selects and the first rule it breaks.
+
+    In order: ``required`` (a required column would become NULL), ``key`` (a key value would repeat),
+    ``reference`` (a key value that ``child`` rows carry, under the same column names, would change or
+    go), ``protected`` (a protected column is assigned, even if no row matches), ``delete`` (a row
+    would be deleted). A rule costs a job only when the change touches the columns it is about.
+    """
+    hit, new, keys = _selected(change.where), change.assignments or {}, list(spec.primary_key)
+    emptied = [new[c].cast(df.schema[c].dataType).isNull() for c in spec.required if c in new]
+    found = df.agg(F.count_if(hit).alias("matched"),
+                   F.count_if(hit & reduce(or_, emptied, F.lit(False))).alias("emptied")).first()
+    if found.emptied:
+        return Outcome(found.matched, "required")
+    deletes, rekeys = change.assignments is None, {k: new[k] for k in keys if k in new}
+    if found.matched and rekeys:
+        repeated = apply_update(df, change.where, new).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        if not repeated.isEmpty():
+            return Outcome(found.matched, "key")
+    if found.matched and (rekeys or deletes):
+        lost = df.where(hit if deletes else hit & _any_changes(df, rekeys)).select(*keys)
+        if not lost.join(child.select(*keys), keys, "left_semi").isEmpty():
+            return Outcome(found.matched, "reference")
+    if not decide_update(new, protected).accepted:
+        return Outcome(found.matched, "protected")
+    return Outcome(found.matched, "delete" if deletes and found.matched else None)
+
+
+def apply_changes(df: DataFrame, changes: Sequence[Change], spec: TableSpec, child: DataFrame,
+                  protected: tuple[str, ...] = PROTECTED_EMPLOYEE_COLUMNS) -> tuple[DataFrame, list[Outcome]]:
+    """The table after all accepted changes, and the outcome of each change (see ``judge_change``)."""
+    outcomes = []
+    for change in changes:
+        outcome = judge_change(df, change, spec, child, protected)
+        outcomes.append(outcome)
+        if outcome.broken_rule is None and change.assignments is not None:
+            df = apply_update(df, change.where, change.assignments)
+    return df, outcomes
+
+
 def guarded_delete(df: DataFrame, where: Column, key_cols: list[str], child: DataFrame | None = None,
                    child_cols: list[str] | None = None, allow: bool = False) -> tuple[DataFrame, DataFrame]:
     """Decide a delete batch.

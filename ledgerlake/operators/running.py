@@ -10,6 +10,8 @@ checkpointed, freezing the sampled bucket bounds so both parts see the same buck
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,10 +49,13 @@ def running_aggregate(df: DataFrame, group_cols: list[str], order_cols: list[str
     totals = bucketed.groupBy("_bucket", *group_cols).agg(agg(value_col).alias("_bucket_total"))
     before_w = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select("_bucket", *group_cols, agg("_bucket_total").over(before_w).alias("_before"))
-    joined = (bucketed.withColumn("_within", agg(value_col).over(within_w))
-              .join(before, ["_bucket", *group_cols]))
+    # Groups are matched NULL-safely: rows without a group value form a group of their own.
+    names = {c: f"_before_{c}" for c in ("_bucket", *group_cols)}
+    before = before.withColumnsRenamed(names)
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(k)) for c, k in names.items()])
+    joined = bucketed.withColumn("_within", agg(value_col).over(within_w)).join(before, same)
     return (joined.withColumn(out_col, _combine(how, F.col("_before"), F.col("_within")))
-            .drop("_bucket", "_before", "_within"))
+            .drop("_bucket", "_before", "_within", *names.values()))
 
 
 def top_k_with_ties(df: DataFrame, group_cols: list[str], value_col: str, k: int, rank_col: str = "rank",

@@ -7,6 +7,8 @@ session-time text is parsed once by ``sessions_with_seconds``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,8 +198,12 @@ GROUP BY 1, 2
 """
 
 
-def uncovered_days(days: DataFrame, student_permission: DataFrame) -> DataFrame:
-    """Distinct (student_id, class_date) pairs on which the student holds no consent in force.
+def uncovered_days(days: DataFrame, student_permission: DataFrame,
+                   keys: tuple[str, ...] = ("student_id",)) -> DataFrame:
+    """The rows of ``days`` (distinct ``keys`` and class_date) without a consent of these keys in force.
+
+    With the student as the only key a consent of any type covers the day; with the consent type as a
+    second key each type is looked up on its own.
 
     An as-of lookup instead of a range join: consent starts and session days are merged per
     student in date order (a start on a day sorts before that day), and a day is covered exactly
@@ -206,14 +212,14 @@ def uncovered_days(days: DataFrame, student_permission: DataFrame) -> DataFrame:
     """
     far = F.lit("9999-12-31").cast("date")
     starts = student_permission.where(F.col("permission_start_date").isNotNull()).select(
-        "student_id", F.col("permission_start_date").alias("_t"), F.lit(0).alias("_kind"),
+        *keys, F.col("permission_start_date").alias("_t"), F.lit(0).alias("_kind"),
         F.coalesce(F.col("permission_end_date"), far).alias("_end"))
-    asks = days.select("student_id", F.col("class_date").alias("_t"), F.lit(1).alias("_kind"),
+    asks = days.select(*keys, F.col("class_date").alias("_t"), F.lit(1).alias("_kind"),
                        F.lit(None).cast("date").alias("_end"))
-    swept = running_aggregate(starts.unionByName(asks), ["student_id"], ["_t", "_kind"], "_end", "_reach",
+    swept = running_aggregate(starts.unionByName(asks), list(keys), ["_t", "_kind"], "_end", "_reach",
                               how="max")
     return (swept.where((F.col("_kind") == 1) & (F.col("_reach").isNull() | (F.col("_reach") < F.col("_t"))))
-            .select("student_id", F.col("_t").alias("class_date")))
+            .select(*keys, F.col("_t").alias("class_date")))
 
 
 def sessions_without_consent(student_schedule: DataFrame, schedule: DataFrame,
@@ -449,16 +455,12 @@ WHERE staff_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM staff t WHERE t.staff_i
 
 def audit_anomalies(tables: dict[str, DataFrame]) -> DataFrame:
     """Per camp table: all rows, rows updated before creation, rows missing an audit timestamp."""
-    parts = [df.select(F.lit(name).alias("table_name"), "created_date", "updated_date") for name, df in tables.items()]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
     c, u = F.col("created_date"), F.col("updated_date")
-    return (rows.groupBy("table_name")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.sum(F.when(c.isNotNull() & u.isNotNull() & (u < c), 1).otherwise(0)).cast("bigint")
-                 .alias("n_update_before_create"),
-                 F.sum(F.when(c.isNull() | u.isNull(), 1).otherwise(0)).cast("bigint").alias("n_missing")))
+    parts = [df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(u < c).alias("n_update_before_create"),
+                    F.count_if(c.isNull() | u.isNull()).alias("n_missing"))
+             .select(F.lit(name).alias("table_name"), "n_rows", "n_update_before_create", "n_missing")
+             for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 AUDIT_ANOMALIES_SQL = " UNION ALL ".join(

@@ -115,8 +115,8 @@ def approved_with_severe_exceptions(report: DataFrame, expense_exception: DataFr
     """Distinct approved report rows whose expense carries a high or critical exception."""
     severe = (expense_exception.where(severity_is_high(F.col("severity_level")) & F.col("expense_id").isNotNull())
               .groupBy("expense_id").agg(F.count(F.lit(1)).alias("n_severe")))
-    approved = report.where(F.col("approve_by").isNotNull() & F.col("approve_date").isNotNull()).distinct()
-    return (approved.join(severe, "expense_id")
+    approved = report.where(F.col("approve_by").isNotNull() & F.col("approve_date").isNotNull())
+    return (approved.join(severe, "expense_id").distinct()
             .select("report_id", "expense_id", "employee_id",
                     F.col("employee_amount_reimbursement").alias("reimbursement"), "n_severe"))
 
@@ -500,9 +500,10 @@ def expense_amount_outliers(expense: DataFrame, min_rows: int = 20, factor: int
     keys = ["expense_category", "expense_currency"]
     values = rows.groupBy(*keys, "expense_amount").agg(F.count(F.lit(1)).alias("c"))
     sizes = values.groupBy(*keys).agg(F.sum("c").alias("n")).where(F.col("n") >= min_rows)
-    ranked = running_aggregate(values.join(sizes, keys, "left_semi"), keys, ["expense_amount"], "c", "upto")
+    ranked = running_aggregate(values, keys, ["expense_amount"], "c", "upto")
+    sizes = sizes.withColumnsRenamed({k: f"s_{k}" for k in keys})
     target = F.ceil(F.col("n") / 2)
-    medians = (ranked.join(sizes, keys)
+    medians = (ranked.join(sizes, [ranked[k].eqNullSafe(sizes[f"s_{k}"]) for k in keys])
                .where((F.col("upto") >= target) & (F.col("upto") - F.col("c") < target))
                .select(*[F.col(k).alias(f"g_{k}") for k in keys], F.col("expense_amount").alias("group_median")))
     cond = [rows[k].eqNullSafe(medians[f"g_{k}"]) for k in keys]
@@ -537,8 +538,8 @@ def late_arriving_reports(report: DataFrame) -> DataFrame:
     per_id = report.groupBy("report_id").agg(F.max("creation_date").alias("id_max"))
     prior = running_aggregate(per_id, [], ["report_id"], "id_max", "prior_max", how="max", inclusive=False)
     late_us = micros_between(F.col("creation_date"), F.col("prior_max"))
-    rows = report.distinct().join(prior.select("report_id", "prior_max"), "report_id")
-    return (rows.where(late_us > F.lit(MICROS_PER_DAY))
+    rows = report.join(prior.select("report_id", "prior_max"), "report_id")
+    return (rows.where(late_us > F.lit(MICROS_PER_DAY)).distinct()
             .select("report_id", "creation_date", "prior_max",
                     F.floor(late_us / F.lit(MICROS_PER_DAY)).cast("int").alias("days_late")))
 

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.timeofday import time_interval
-from ledgerlake.operators.integrity import flag_violations, input_summary
-from ledgerlake.session import work_root
-from ledgerlake.sources.models import CAMP_FEED, EXPENSE_MODEL
-from ledgerlake.sources.sinks import current_path, read_text, write_text
+from ledgerlake.operators.integrity import FLAGS, flag_violations, input_summary
+from ledgerlake.session import ensure_checkpoint_dir, work_root
+from ledgerlake.sources.models import CAMP_FEED, EXPENSE, EXPENSE_MODEL
+from ledgerlake.sources.sinks import current_path, read_text, write_text, write_version
 from ledgerlake.sources.specs import Model
-from ledgerlake.sources.tables import read_model
+from ledgerlake.sources.tables import UNCONVERTED, convert_rows, read_model
 
 LOAD_SUMMARY_SCHEMA = "table_name string, n_input bigint, n_bad bigint, written boolean"
 
@@ -41,17 +41,19 @@ def load_model(frames: dict[str, DataFrame], model: Model, store: str,
                transforms: dict[str, callable] | None = None) -> DataFrame:
     """Check every table of ``model`` and write all of them only if no row breaks a rule.
 
-    ``transforms`` optionally converts a table to its stored form (after checking). Returns one row
+    Values are first converted to their declared types (numbers, dates and flags may arrive as text);
+    a value that does not convert makes its row bad. ``transforms`` optionally converts a table to its stored form (after checking). Returns one row
     per table: ``table_name, n_input, n_bad, written``.
     """
     spark = next(iter(frames.values())).sparkSession
+    frames = {t.name: convert_rows(frames[t.name], t) for t in model.tables}
     summary = {r["table_name"]: (r["n_input"], r["n_bad"]) for r in summarize(frames, model).collect()}
     ok = all(n_bad == 0 for _, n_bad in summary.values())
     if ok:
         version = f"v-{uuid.uuid4().hex}"
         for level in model.load_order():
             for spec in level:
-                stored = frames[spec.name]
+                stored = frames[spec.name].drop(UNCONVERTED)
                 if transforms and spec.name in transforms:
                     stored = transforms[spec.name](stored)
                 stored.write.mode("errorifexists").parquet(f"{store}/{version}/{spec.name}")
@@ -95,3 +97,21 @@ def load_expense_model_job(spark: SparkSession, root: str) -> DataFrame:
 
 def load_camp_model_job(spark: SparkSession, root: str) -> DataFrame:
     return load_camp_model(spark, root, store_dir(spark, "camp"))
+
+
+def load_text_expenses(spark: SparkSession, feed: DataFrame, store: str) -> tuple[DataFrame, DataFrame]:
+    """Load expenses that arrive as text; returns the accepted rows and the rejected ones, as stored.
+
+    A row is accepted when every value converts to its declared type, no required value is missing and
+    its texts fit their widths. Rejected rows keep the text that arrived, with a ``reason`` that names
+    each broken rule and column.
+    """
+    ensure_checkpoint_dir(spark)
+    given = F.struct(*feed.columns)
+    typed = convert_rows(feed.withColumn("_given", given), EXPENSE, keep=("_given",))
+    rows = flag_violations(typed, EXPENSE, rules=("not_null", "length")).checkpoint()
+    good = F.size(FLAGS) == 0
+    reason = F.array_join(F.transform(FLAGS, lambda f: F.concat_ws(" ", f["rule"], f["column_name"])), ", ")
+    accepted = write_version(rows.where(good).select(*EXPENSE.names), f"{store}/expense")
+    rejected = write_version(rows.where(~good).select("_given.*", reason.alias("reason")), f"{store}/rejected")
+    return spark.read.schema(EXPENSE.schema).parquet(accepted), spark.read.parquet(rejected)

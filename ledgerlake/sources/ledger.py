@@ -5,8 +5,9 @@ Each batch is written to a fresh attempt folder; only after the write succeeds i
 only, so an attempt interrupted before its marker is never read and the retry simply writes a new
 attempt. Recording a batch id that is already present is a no-op.
 
-Many small batches are folded by ``compact_store`` into a snapshot folder; ``_snapshot`` names it
-and lists the batch ids it covers, and readers take the snapshot plus the batches it does not cover.
+Many small batches are folded by ``compact_store`` into one segment folder; ``_segments`` names the
+segments and the batch ids they cover, and readers take the segments plus the batches not covered.
+A segment is written once and never rewritten, so folding costs the same however long the history.
 """
 
 from __future__ import annotations
@@ -20,16 +21,19 @@ from pyspark.sql import types as T
 from ledgerlake.sources.sinks import filesystem, read_text, write_text
 
 
-def batch_paths(spark: SparkSession, store: str) -> dict[str, str]:
-    """Recorded batch ids and the folders holding their rows (metadata only, one entry per batch)."""
+def batch_path(spark: SparkSession, store: str, batch_id: str) -> str | None:
+    """The folder holding the rows of one recorded batch, or None if it was never recorded."""
+    folder = read_text(spark, f"{store}/_batches/{batch_id}")
+    return folder.strip() if folder else None
+
+
+def batch_paths(spark: SparkSession, store: str, skip: set[str] = frozenset()) -> dict[str, str]:
+    """Recorded batch ids, except those in ``skip``, and the folders holding their rows."""
     fs, jpath = filesystem(spark, f"{store}/_batches")
     if not fs.exists(jpath):
         return {}
-    out = {}
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        out[name] = read_text(spark, f"{store}/_batches/{name}").strip()
-    return out
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return {name: batch_path(spark, store, name) for name in names if name not in skip}
 
 
 def fingerprint(df: DataFrame) -> str:
@@ -44,35 +48,30 @@ def fingerprint(df: DataFrame) -> str:
 def record_batch(df: DataFrame, store: str, batch_id: str) -> tuple[bool, str]:
     """Write ``df`` as batch ``batch_id`` unless recorded already; returns (written now, folder)."""
     spark = df.sparkSession
-    known = batch_paths(spark, store)
-    if batch_id in known:
-        return False, known[batch_id]
+    known = batch_path(spark, store, batch_id)
+    if known:
+        return False, known
     folder = f"{store}/attempts/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
     write_text(spark, f"{store}/_batches/{batch_id}", folder)
     return True, folder
 
 
-def snapshot(spark: SparkSession, store: str) -> tuple[str, set[str]] | None:
-    """The snapshot folder of a store and the batch ids it covers, or None."""
-    text = read_text(spark, f"{store}/_snapshot")
-    if not text:
-        return None
-    folder, *covered = text.strip().splitlines()
-    return folder, set(covered)
+def segments(spark: SparkSession, store: str) -> tuple[list[str], set[str]]:
+    """The segment folders of a store and the batch ids that they cover."""
+    entries = [line.split(" ", 1) for line in (read_text(spark, f"{store}/_segments") or "").splitlines()]
+    return ([value for kind, value in entries if kind == "segment"],
+            {value for kind, value in entries if kind == "batch"})
 
 
 def pending_batches(spark: SparkSession, store: str) -> dict[str, str]:
-    """Recorded batches that the snapshot (if any) does not cover."""
-    snap = snapshot(spark, store)
-    covered = snap[1] if snap else set()
-    return {k: v for k, v in batch_paths(spark, store).items() if k not in covered}
+    """Recorded batches that no segment covers."""
+    return batch_paths(spark, store, skip=segments(spark, store)[1])
 
 
 def read_store(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
-    """The table of a store: its snapshot plus the batches recorded after it."""
-    snap = snapshot(spark, store)
-    paths = ([snap[0]] if snap else []) + list(pending_batches(spark, store).values())
+    """The table of a store: its segments plus the batches recorded after them."""
+    paths = segments(spark, store)[0] + list(pending_batches(spark, store).values())
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -80,19 +79,20 @@ def read_store(spark: SparkSession, store: str, schema: T.StructType) -> DataFra
 
 def compact_store(spark: SparkSession, store: str, schema: T.StructType, every: int = 20,
                   fold=None) -> bool:
-    """Fold the store into a new snapshot once ``every`` batches are pending.
+    """Fold the pending batches into a new segment once there are ``every`` of them.
 
-    ``fold`` turns the current table into the snapshot's rows (all rows by default; an upsert log
-    keeps only the newest row per key). The snapshot is written to a fresh folder before
-    ``_snapshot`` names it, so readers switch in one step. Returns True when a snapshot was written.
+    ``fold`` turns their rows into the segment's rows (all rows by default; an upsert log keeps only
+    the newest row per key, and readers resolve keys across segments). The segment is written to a
+    fresh folder before ``_segments`` names it, so readers switch in one step. Returns True when a
+    segment was written.
     """
     pending = pending_batches(spark, store)
     if len(pending) < every:
         return False
-    snap = snapshot(spark, store)
-    covered = sorted((snap[1] if snap else set()) | set(pending))
-    rows = read_store(spark, store, schema)
-    folder = f"{store}/snapshots/{uuid.uuid4().hex}"
+    rows = spark.read.schema(schema).parquet(*pending.values())
+    folder = f"{store}/segments/{uuid.uuid4().hex}"
     (fold(rows) if fold else rows).write.mode("errorifexists").parquet(folder)
-    write_text(spark, f"{store}/_snapshot", "\n".join([folder, *covered]))
+    folders, covered = segments(spark, store)
+    write_text(spark, f"{store}/_segments", "\n".join(
+        [f"segment {f}" for f in [*folders, folder]] + [f"batch {b}" for b in sorted(covered | set(pending))]))
     return True

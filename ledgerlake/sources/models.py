@@ -18,6 +18,7 @@ SHORT = T.ShortType()
 BOOL = T.BooleanType()
 STR = T.StringType()
 MONEY = T.DecimalType(20, 2)
+MONEY_SUM = T.DecimalType(30, 2)
 TS = T.TimestampNTZType()
 DATE = T.DateType()
 
@@ -192,7 +193,6 @@ BUILDING = TableSpec(
     primary_key=("building_id",), level=0,
 )
 
-# The feed carries no building table, so room.building_id is not checked against one.
 ROOM = TableSpec(
     "room",
     (
@@ -203,11 +203,13 @@ ROOM = TableSpec(
         Col("is_active", BOOL, False),
         *_audit(),
     ),
-    primary_key=("room_id",), level=0,
+    primary_key=("room_id",),
+    foreign_keys=(ForeignKey(("building_id",), "building", ("building_id",)),),
+    level=1,
 )
 
 CLASS = TableSpec(
-    "class",
+    "camp_class",
     (Col("class_id", LONG, False), Col("class_name", STR, False, max_len=40), Col("is_active", BOOL, False),
      *_audit()),
     primary_key=("class_id",), level=0,
@@ -220,8 +222,16 @@ PAYMENT_STATUS = TableSpec(
     primary_key=("payment_status_id",), level=0,
 )
 
-# The feed carries no class table, so schedule.class_id is not checked against one. Session times
-# arrive as text; the load converts them to a time of day.
+# The consent types that students of a class need.
+CLASS_PERMISSION = TableSpec(
+    "class_permission",
+    (Col("class_id", LONG), Col("permission_type_id", INT)),
+    foreign_keys=(ForeignKey(("class_id",), "camp_class", ("class_id",)),
+                  ForeignKey(("permission_type_id",), "permission_type", ("permission_type_id",))),
+    level=1,
+)
+
+# Session times arrive as text; the load converts them to a time of day.
 SCHEDULE = TableSpec(
     "schedule",
     (
@@ -238,6 +248,7 @@ SCHEDULE = TableSpec(
     primary_key=("schedule_id",),
     unique=(("class_id", "class_date", "start_time"),),
     foreign_keys=(
+        ForeignKey(("class_id",), "camp_class", ("class_id",)),
         ForeignKey(("room_id",), "room", ("room_id",)),
         ForeignKey(("staff_id",), "staff", ("staff_id",)),
     ),
@@ -255,8 +266,7 @@ STUDENT_SCHEDULE = TableSpec(
     level=3,
 )
 
-# camp_year is a CHAR(4) year; payment_status_id a TINYINT (0-255). The feed has no payment_status
-# table, so the status id is checked by range only.
+# camp_year is a CHAR(4) year; payment_status_id a TINYINT (0-255).
 STUDENT_PAYMENT = TableSpec(
     "student_payment",
     (
@@ -268,7 +278,8 @@ STUDENT_PAYMENT = TableSpec(
         *_audit(),
     ),
     primary_key=("student_id", "payment_status_id", "camp_year"),
-    foreign_keys=(ForeignKey(("student_id",), "student", ("student_id",)),),
+    foreign_keys=(ForeignKey(("student_id",), "student", ("student_id",)),
+                  ForeignKey(("payment_status_id",), "payment_status", ("payment_status_id",))),
     level=3,
 )
 
@@ -286,7 +297,6 @@ RELEASE_TYPE = TableSpec(
     primary_key=("release_type_id",), level=0,
 )
 
-# The feed has no permission_type table, so the type id is not checked against one.
 STUDENT_PERMISSION = TableSpec(
     "student_permission",
     (
@@ -297,7 +307,8 @@ STUDENT_PERMISSION = TableSpec(
         *_audit(),
     ),
     primary_key=("student_id", "permission_type_id", "permission_start_date"),
-    foreign_keys=(ForeignKey(("student_id",), "student", ("student_id",)),),
+    foreign_keys=(ForeignKey(("student_id",), "student", ("student_id",)),
+                  ForeignKey(("permission_type_id",), "permission_type", ("permission_type_id",))),
     level=3,
 )
 
@@ -340,7 +351,7 @@ CAMP_FEED = Model(
 CAMP_MODEL = Model(
     "camp_full",
     (ROLES, CAMP_USER, MAP_USER_ROLE, PARENT, STUDENT, STAFF, BUILDING, ROOM, CLASS, PAYMENT_STATUS,
-     STUDENT_PAYMENT, PERMISSION_TYPE, RELEASE_TYPE, STUDENT_PERMISSION, STUDENT_RELEASE, SCHEDULE,
+     STUDENT_PAYMENT, PERMISSION_TYPE, CLASS_PERMISSION, RELEASE_TYPE, STUDENT_PERMISSION, STUDENT_RELEASE, SCHEDULE,
      STUDENT_SCHEDULE, NOTIFICATIONS, ROLE_AUTHORIZATION),
 )
 

@@ -16,6 +16,10 @@ from ledgerlake.sources.models import ALL_SPECS
 from ledgerlake.sources.specs import Model, TableSpec
 
 
+# Added by ``convert_rows``: the names of the columns whose value did not convert.
+UNCONVERTED = "_unconverted"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -89,15 +93,15 @@ def insert_select(df: DataFrame, spec: TableSpec | str) -> DataFrame:
     return df.select(*[F.col(f"`{src}`").cast(c.dtype).alias(c.name) for src, c in zip(df.columns, spec.columns)])
 
 
-def conform(df: DataFrame, spec: TableSpec | str) -> tuple[DataFrame, DataFrame]:
-    """Convert incoming columns to the declared types with ``try_cast``.
+def convert_rows(df: DataFrame, spec: TableSpec | str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every column in its declared type, plus ``UNCONVERTED``: the columns whose value did not convert.
 
-    Returns the converted frame and a violation frame ``(rule, column_name, n_rows)`` counting
-    non-NULL inputs that could not be converted. Nothing is collected.
+    Such a value becomes NULL. Text columns pass as they are, blanks included; an omitted column is NULL.
+    Columns named in ``keep`` are passed on beside the declared ones.
     """
     spec = spec_of(spec)
     given = {c.lower(): c for c in df.columns}
-    out, bad = [], []
+    out, failed = [], []
     for c in spec.columns:
         src = given.get(c.name.lower())
         if src is None:
@@ -105,26 +109,41 @@ def conform(df: DataFrame, spec: TableSpec | str) -> tuple[DataFrame, DataFrame]
             continue
         converted = _convert(F.col(src), df.schema[src].dataType, c.dtype)
         out.append(converted.alias(c.name))
-        bad.append(F.sum(F.when(F.col(src).isNotNull() & converted.isNull(), 1).otherwise(0)).alias(c.name))
-    converted_df = df.select(*out)
-    if not bad:
-        return converted_df, df.sparkSession.createDataFrame([], "rule string, column_name string, n_rows bigint")
-    counts = df.agg(*bad)
-    stack = ", ".join(f"'{n}', `{n}`" for n in counts.columns)
-    violations = (counts.selectExpr(f"stack({len(counts.columns)}, {stack}) as (column_name, n_rows)")
-                  .where("n_rows > 0")
-                  .select(F.lit("conversion").alias("rule"), "column_name", F.col("n_rows").cast("bigint")))
-    return converted_df, violations
+        if df.schema[src].dataType != c.dtype:
+            failed.append(F.when(F.col(src).isNotNull() & converted.isNull(), F.lit(c.name)))
+    names = F.array_compact(F.array(*failed)) if failed else F.array().cast("array<string>")
+    return df.select(*out, *keep, names.alias(UNCONVERTED))
+
+
+def conform(df: DataFrame, spec: TableSpec | str) -> tuple[DataFrame, DataFrame]:
+    """The rows in their declared types, and a violation frame ``(rule, column_name, n_rows)``.
+
+    Violations are values that did not convert (``conversion``) and, for a required column that the
+    input lacks altogether, all of its rows (``omitted``). Nothing is collected.
+    """
+    spec = spec_of(spec)
+    rows = convert_rows(df, spec)
+    given = {c.lower() for c in df.columns}
+    omitted = [c.name for c in spec.columns if not c.nullable and c.name.lower() not in given]
+    findings = F.concat(
+        F.transform(UNCONVERTED, lambda name: F.struct(F.lit("conversion").alias("rule"), name.alias("column_name"))),
+        F.array(*[F.struct(F.lit("omitted").alias("rule"), F.lit(name).alias("column_name")) for name in omitted])
+        .cast("array<struct<rule:string,column_name:string>>"))
+    violations = (rows.select(F.explode(findings).alias("f")).groupBy("f.rule", "f.column_name")
+                  .agg(F.count(F.lit(1)).alias("n_rows")))
+    return rows.drop(UNCONVERTED), violations
 
 
 def _convert(col: Column, src: T.DataType, dst: T.DataType) -> Column:
+    if isinstance(src, T.StringType) and isinstance(dst, T.StringType):
+        return col
     if isinstance(src, T.StringType):
         text = F.trim(col)
         if isinstance(dst, T.BooleanType):
             return (F.when(text.isin("1", "true", "TRUE", "True"), F.lit(True))
                     .when(text.isin("0", "false", "FALSE", "False"), F.lit(False)))
         if isinstance(dst, (T.TimestampNTZType, T.TimestampType)):
-            # Unpadded month and day parts such as 2017-6-15 are accepted.
+            # Unpadded month and day parts such as 2019-4-7 are accepted.
             return F.coalesce(F.try_to_timestamp(text, F.lit("yyyy-M-d H:m:s")),
                               F.try_to_timestamp(text, F.lit("yyyy-M-d H:m:s.SSSSSS")),
                               F.try_to_timestamp(text, F.lit("yyyy-M-d"))).cast(dst)

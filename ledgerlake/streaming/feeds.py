@@ -7,7 +7,7 @@ twice, while the query checkpoint records source progress. Readers see recorded
 
 Aggregates run in ``update`` mode; their sink is an upsert log of changed rows tagged with the batch
 id, and ``read_latest`` returns the newest row per key. ``compact_log`` folds a long log into a
-snapshot of the newest rows, so reads stay proportional to the keys, not to the number of batches.
+segment of their newest rows, so many small batches are read as few larger files.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ def newest_per_key(rows: DataFrame, schema: T.StructType, keys: list[str]) -> Da
 
 
 def compact_log(spark: SparkSession, store: str, schema: T.StructType, keys: list[str], every: int = 20) -> bool:
-    """Fold an upsert log into a snapshot of the newest row per key (keeping each row's batch id)."""
+    """Fold the pending part of an upsert log into its newest row per key (keeping each row's batch id)."""
     def fold(rows: DataFrame) -> DataFrame:
         values = [f.name for f in schema.fields if f.name not in keys]
         latest = rows.groupBy(*keys).agg(F.max(F.struct(BATCH_COL, *values)).alias("_v"))

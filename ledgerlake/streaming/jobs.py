@@ -78,25 +78,31 @@ def quarantined_reports(spark: SparkSession, state: str) -> DataFrame:
 # ---------------------------------------------------------------- running aggregates
 
 DAILY_SPEND_SCHEMA = T.StructType([
-    T.StructField("cost_center", T.IntegerType()), T.StructField("day", T.DateType()),
+    T.StructField("employee_id", T.LongType()), T.StructField("day", T.DateType()),
     T.StructField("n_reports", T.LongType()), T.StructField("spent", T.DecimalType(30, 2))])
 
 
 def stream_daily_approved_spend(feed: DataFrame, employee: DataFrame, state: str,
                                 state_partitions: int | None = None) -> DataFrame:
-    """Running approved spend per cost center and creation day; rows up to 400 days late still count."""
-    rows = (feed.where(F.col("approve_by").isNotNull())
-            .join(employee.select("employee_id", "cost_center"), "employee_id")
+    """Running approved spend per cost center and creation day; rows up to 400 days late still count.
+
+    The stream sums per employee and day, so a claimant with very many reports is combined before the
+    shuffle; cost centers are looked up when the sums are read.
+    """
+    rows = (feed.where(F.col("approve_by").isNotNull() & F.col("employee_id").isNotNull())
             .withColumn("_et", day_event_time("creation_date"))
             .withWatermark("_et", REPORT_LATENESS))
-    agg = (rows.groupBy(F.window("_et", "1 day"), "cost_center", F.to_date("creation_date").alias("day"))
+    agg = (rows.groupBy(F.window("_et", "1 day"), "employee_id", F.to_date("creation_date").alias("day"))
            .agg(F.count(F.lit(1)).alias("n_reports"),
                 F.sum("employee_amount_reimbursement").cast(MONEY_SUM).alias("spent"))
-           .select("cost_center", "day", "n_reports", "spent"))
+           .select("employee_id", "day", "n_reports", "spent"))
     run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
                   f"{state}/checkpoint", state_partitions=state_partitions)
-    compact_log(feed.sparkSession, f"{state}/out", DAILY_SPEND_SCHEMA, ["cost_center", "day"])
-    return read_latest(feed.sparkSession, f"{state}/out", DAILY_SPEND_SCHEMA, ["cost_center", "day"])
+    compact_log(feed.sparkSession, f"{state}/out", DAILY_SPEND_SCHEMA, ["employee_id", "day"])
+    sums = read_latest(feed.sparkSession, f"{state}/out", DAILY_SPEND_SCHEMA, ["employee_id", "day"])
+    return (sums.join(employee.select("employee_id", "cost_center"), "employee_id")
+            .groupBy("cost_center", "day")
+            .agg(F.sum("n_reports").alias("n_reports"), F.sum("spent").cast(MONEY_SUM).alias("spent")))
 
 
 CURRENCY_TOTALS_SCHEMA = T.StructType([
@@ -109,7 +115,7 @@ def stream_daily_currency_totals(feed: DataFrame, state: str,
     """Daily expense totals per currency code; repeated expense rows count once, even across batches."""
     rows = (feed.withColumn("_et", day_event_time("transaction_date"))
             .withWatermark("_et", EXPENSE_LATENESS)
-            .dropDuplicates(["expense_id", "_et"]))
+            .dropDuplicates())
     agg = (rows.groupBy(F.window("_et", "1 day"), F.to_date("transaction_date").alias("day"),
                         F.col("expense_currency").alias("currency"))
            .agg(F.count(F.lit(1)).alias("n_expenses"), F.sum("expense_amount").cast(MONEY_SUM).alias("total_amount"))

@@ -1,7 +1,7 @@
-"""A small expense model built in the test: 11 employees, 16 expenses, 8 exceptions, 12 reports.
+"""A small expense model made up for the tests: 9 employees, 10 expenses, 4 exceptions, 9 reports.
 
-Names, e-mail addresses and report texts are made up for the test; only the values that drive
-results (cost centers, categories, amounts, currencies, approvals, day offsets) matter.
+It holds one case of each kind the reports tell apart: converted and unknown currencies, an empty category,
+categories that occur once and more often, an inactive employee, purposes wider than their strict width.
 """
 
 from __future__ import annotations
@@ -11,27 +11,25 @@ from decimal import Decimal as D
 
 from ledgerlake.sources.tables import from_rows
 
-T = datetime(2018, 3, 15, 10, 30, 0)
+T = datetime(2021, 9, 8, 14, 5, 0)
 
-COST_CENTERS = [4256, 4258, 4260, 4262, 4264, 4258, 4264, 4262, 4258, 4262, 4260]
+INACTIVE = 4
+COST_CENTERS = [100, 200, 200, 300, 300, 400, 400, 100, 500]
 
 EXPENSES = [
-    ("Meal", "100.75", "USD"), ("Travel", "400.25", "USD"), ("Meal", "69.00", "USD"), ("Hotel", "500.00", "USD"),
-    ("Advertising", "500000.00", "USD"), ("Hotel", "900.00", "USD"), ("Fuel", "50.00", "USD"),
-    ("Meal", "100.00", "SYP"), ("Trade Shows", "2500.00", "EUR"), ("Business Cards", "100.00", "EUR"),
-    ("", "12500.00", "USD"), ("Office Supplies", "10000.00", "USD"), ("Software", "1000000.00", "USD"),
-    ("Car Rental", "1000.00", "INR"), ("Meals", "10000.00", "USD"), ("Trainings", "1000.00", "EUR"),
+    ("Taxi", "18.40", "USD"), ("Taxi", "22.00", "EUR"), ("Lodging", "310.00", "EUR"), ("Taxi", "9.60", "INR"),
+    ("Lodging", "275.50", "USD"), ("Books", "64.00", "GBP"), ("", "15.00", "USD"), ("Parking", "7.25", "INR"),
+    ("Taxi fares", "33.00", "USD"), ("Visa fees", "120.00", "USD"),
 ]
 
 # report_id: (employee_id, expense_id, days before T, approved, reimbursement, purpose length)
 REPORTS = [
-    (6, 1, 0, False, "0.00", 13), (7, 5, 0, False, "0.00", 19), (5, 7, 4, True, "50.00", 23),
-    (10, 8, 3, False, "0.00", 26), (8, 10, 2, False, "0.00", 37), (7, 11, 1, False, "0.00", 42),
-    (4, 15, 5, False, "0.00", 33), (9, 2, 3, True, "400.25", 31), (10, 3, 3, True, "69.00", 32),
-    (6, 4, 3, True, "500.00", 14), (10, 9, 3, True, "2500.00", 38), (5, 13, 2, True, "1000000.00", 42),
+    (2, 1, 0, False, "0.00", 12), (3, 3, 1, True, "310.00", 20), (4, 5, 2, True, "275.50", 24),
+    (6, 6, 2, True, "60.00", 25), (7, 4, 2, True, "9.60", 30), (2, 2, 3, True, "22.00", 18),
+    (6, 8, 3, False, "0.00", 40), (8, 9, 6, True, "33.00", 10), (6, 7, 9, False, "0.00", 22),
 ]
 
-EXCEPTION_EXPENSES = [1, 7, 10, 5, 5, 8, 11, 15]
+EXCEPTION_EXPENSES = [3, 6, 6, 8]
 
 
 def purpose(n: int, i: int) -> str:
@@ -41,11 +39,11 @@ def purpose(n: int, i: int) -> str:
 
 def build(spark):
     employee = from_rows(spark, "employee", [
-        (i + 1, f"First{i + 1}", f"Last{i + 1}", f"p{i + 1}@example.test", i + 1 != 7, cc,
+        (i + 1, f"First{i + 1}", f"Last{i + 1}", f"p{i + 1}@example.test", i + 1 != INACTIVE, cc,
          D("10000.00"), None if i == 0 else 1)
         for i, cc in enumerate(COST_CENTERS)])
     expense = from_rows(spark, "expense", [
-        (i + 1, i + 1 == 6, cat, 1, D(amount), cur, True, T - timedelta(days=30))
+        (i + 1, i + 1 == 5, cat, 1, D(amount), cur, True, T - timedelta(days=30))
         for i, (cat, amount, cur) in enumerate(EXPENSES)])
     exception = from_rows(spark, "expense_exception", [
         ("E1", f"message {i}", "High" if i % 2 else "low", x) for i, x in enumerate(EXCEPTION_EXPENSES)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import expense_fixture as fx
 from ledgerlake.operators import integrity
-from ledgerlake.operators.changes import deactivate, guarded_delete, guarded_update
+from ledgerlake.operators.changes import Change, deactivate, guarded_delete, guarded_update
 from ledgerlake.plans import governance, loading
 from ledgerlake.sources.models import CAMP_FEED, EXPENSE_MODEL, SCHEDULE
 from ledgerlake.sources.tables import from_rows, read_model
@@ -44,7 +44,7 @@ def test_one_violation_per_rule(spark, model):
 
 
 def test_empty_string_and_null_reference_pass(spark, model):
-    # expense 11 has an empty category; a NULL report.employee_id is not an orphan.
+    # Expense 7 has an empty category; a NULL report.employee_id is not an orphan.
     frames = dict(model, report=model["report"].unionByName(from_rows(spark, "report", [
         (50, "r", "p", None, datetime(2018, 1, 1), None, None, 0, None, True, None, None, None)])))
     assert integrity.check_model(frames, EXPENSE_MODEL).count() == 0
@@ -76,7 +76,7 @@ def test_load_writes_clean_model_then_keeps_it_on_refusal(spark, model, scratch)
     first = loading.load_model(model, EXPENSE_MODEL, scratch)
     assert all(r.written and r.n_bad == 0 for r in first.collect())
     version = loading.stored_version(spark, scratch)
-    assert loading.stored_table(spark, scratch, "report").count() == 12
+    assert loading.stored_table(spark, scratch, "report").count() == 9
     bad = dict(model, expense=model["expense"].unionByName(model["expense"].limit(1)))
     second = loading.load_model(bad, EXPENSE_MODEL, scratch)
     assert not any(r.written for r in second.collect())
@@ -106,7 +106,7 @@ def test_cost_center_update_applies(model):
                                             {"cost_center": F.lit(4100)})
     assert decision.accepted
     rows = {r.employee_id: r.cost_center for r in table.collect()}
-    assert rows[6] == 4100 and rows[2] == 4258 and len(rows) == 11
+    assert rows[6] == 4100 and rows[2] == 200 and len(rows) == 9
     assert stats.first().n_matched == 1 and stats.first().n_changed == 1
 
 
@@ -116,9 +116,47 @@ def test_budget_update_job_reports_refusal(spark, small_root):
     assert row.accepted is False and row.n_matched == inactive and row.n_changed == 0
 
 
+def test_changes_made_one_after_the_other_all_last(spark, model, scratch):
+    emp, rep = model["employee"], model["report"]
+    governance.update_employees(spark, emp, rep, F.col("employee_id") == 2, {"cost_center": F.lit(900)}, scratch)
+    governance.update_employees(spark, emp, rep, F.col("employee_id") == 3, {"cost_center": F.lit(901)}, scratch)
+    out = {r.employee_id: r for r in governance.retire_unreferenced_employees(spark, emp, rep, scratch).collect()}
+    assert (out[2].cost_center, out[3].cost_center, out[6].cost_center) == (900, 901, 400)
+    assert {k for k, r in out.items() if not r.is_active_flag} == {1, 4, 5, 9}
+
+
+@pytest.mark.parametrize("assignments,rule", [
+    ({"last_name": F.lit}, "required"), ({"employee_id": lambda _: F.lit(5)}, "key"),
+    ({"employee_id": lambda _: F.lit(77)}, "reference")])
+def test_update_that_breaks_a_table_rule_is_refused(spark, model, scratch, assignments, rule):
+    values = {c: make(None) for c, make in assignments.items()}
+    decision, table = governance.update_employees(spark, model["employee"], model["report"], F.col("employee_id") == 2,
+                                                  values, scratch)
+    row = decision.first()
+    assert (row.accepted, row.n_matched, row.n_changed) == (False, 1, 0) and rule in row.reason
+    assert table is model["employee"]
+
+
+def test_series_of_changes_keeps_the_accepted_ones(spark, model, scratch):
+    one = F.col("employee_id") == 1                   # no report refers to employee 1
+    changes = [Change(F.col("cost_center") == 400, {"cost_center": F.lit(450)}),
+               Change(F.col("cost_center") == 450, {"first_name": F.lit(None)}),
+               Change(one, {"employee_id": F.lit(50)}),
+               Change(F.lit(False), {"employee_given_budget": F.lit(1)}),
+               Change(one),
+               Change(F.col("employee_id") == 50),
+               Change(F.col("employee_id") == 2)]
+    out = governance.apply_employee_changes(spark, model["employee"], model["report"], changes, scratch)
+    assert [tuple(r) for r in out.orderBy("change_no").collect()] == [
+        (1, 2, True, None), (2, 2, False, "required"), (3, 1, True, None), (4, 0, False, "protected"),
+        (5, 0, True, None), (6, 1, False, "delete"), (7, 1, False, "reference")]
+    stored = {r.employee_id: r for r in governance.current_employees(spark, model["employee"], scratch).collect()}
+    assert set(stored) == {50, *range(2, 10)} and stored[6].cost_center == 450 and stored[6].first_name == "First6"
+
+
 def test_delete_guard(model):
     emp, rep = model["employee"], model["report"]
-    d, _ = guarded_delete(emp, F.col("employee_id") == 11, ["employee_id"], rep, ["employee_id"])
+    d, _ = guarded_delete(emp, F.col("employee_id") == 9, ["employee_id"], rep, ["employee_id"])
     r = d.first()
     assert (r.accepted, r.n_matched, r.n_referenced) == (False, 1, 0)
     d, _ = guarded_delete(emp, F.col("employee_id") == 6, ["employee_id"], rep, ["employee_id"])
@@ -126,14 +164,14 @@ def test_delete_guard(model):
     assert (r.accepted, r.n_matched, r.n_referenced) == (False, 1, 1)
     d, survivors = guarded_delete(emp, F.col("employee_id") == 999, ["employee_id"], rep, ["employee_id"])
     r = d.first()
-    assert (r.accepted, r.n_matched) == (True, 0) and survivors.count() == 11
+    assert (r.accepted, r.n_matched) == (True, 0) and survivors.count() == 9
 
 
 def test_deactivate_keeps_rows(model):
     keys = model["employee"].where("employee_id = 6").select("employee_id")
     out = deactivate(model["employee"], keys, ["employee_id"], "is_active_flag").collect()
-    assert len(out) == 11
-    assert {r.employee_id for r in out if not r.is_active_flag} == {6, 7}
+    assert len(out) == 9
+    assert {r.employee_id for r in out if not r.is_active_flag} == {4, 6}
 
 
 def test_deactivate_unreferenced_law(model):
@@ -142,7 +180,7 @@ def test_deactivate_unreferenced_law(model):
     after = {r.employee_id: r.is_active_flag for r in out.collect()}
     assert len(after) == len(before)
     assert not any((not before[k]) and after[k] for k in before)
-    assert {k for k, v in after.items() if not v} == {1, 2, 3, 7, 11}
+    assert {k for k, v in after.items() if not v} == {1, 4, 5, 9}
 
 
 def _camp_rows(spark):
@@ -186,3 +224,29 @@ def test_employee_delete_job_counts(spark, small_root):
         "WHERE e.is_active_flag = FALSE").fetchone()[0]
     assert (row.accepted, row.n_matched, row.n_referenced) == (matched == 0, matched, referenced)
     assert row.reason
+
+
+def test_load_converts_text_and_counts_values_that_do_not_convert(spark, model, scratch):
+    as_text = model["expense"].select(*[F.col(c).cast("string").alias(c) for c in model["expense"].columns])
+    first = loading.load_model(dict(model, expense=as_text), EXPENSE_MODEL, scratch)
+    assert all(r.written for r in first.collect())
+    assert loading.stored_table(spark, scratch, "expense").schema == model["expense"].schema
+    # is_deleted_flag may be missing, so only the failed conversion makes this row bad.
+    odd = as_text.withColumn("is_deleted_flag", F.when(F.col("expense_id") == "3", "perhaps").otherwise("0"))
+    second = {r.table_name: r for r in loading.load_model(dict(model, expense=odd), EXPENSE_MODEL, scratch).collect()}
+    assert second["expense"].n_bad == 1 and not second["report"].written
+
+
+def test_text_expenses_are_split_into_accepted_and_rejected(spark, scratch):
+    # Made-up feed rows: one clean, one with a currency sign, one without a category, one too wide.
+    rows = [("1", None, " Meal ", "2", "69", "eur", "1", "2019-4-7 09:05:07.120000"),
+            ("2", "0", "Meal", "2", "$69", "US$", "1", "2019-4-7 09:05:07"),
+            ("3", "0", None, "2", "69", "EUR", "0", "2019-4-7 09:05:07"),
+            ("4", "0", "x" * 21 + "  ", "2", "69", "EUR", "0", "2019-4-7 09:05:07")]
+    feed = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in EXPENSE_MODEL["expense"].names))
+    good, bad = loading.load_text_expenses(spark, feed, scratch)
+    assert [tuple(r) for r in good.collect()] == [
+        (1, None, " Meal ", 2, D("69.00"), "eur", True, datetime(2019, 4, 7, 9, 5, 7, 120000))]
+    assert {(r.expense_id, r.expense_amount, r.reason) for r in bad.collect()} == {
+        ("2", "$69", "not_null expense_amount, conversion expense_amount"), ("3", "69", "not_null expense_category"),
+        ("4", "69", "length expense_category")}

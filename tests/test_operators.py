@@ -165,3 +165,10 @@ def test_uncovered_days_match_brute_force(spark, perms, asks):
     want = {(s, d) for s, d in days
             if not any(ps == s and a <= d and (e is None or e >= d) for ps, a, e in p_rows)}
     assert got == want
+
+
+def test_running_aggregate_keeps_rows_without_a_group(spark):
+    from ledgerlake.operators.running import running_aggregate
+    df = spark.createDataFrame([(None, 1, 5), (None, 2, 6), ("a", 1, 7)], "g string, o int, v int")
+    assert {tuple(r) for r in running_aggregate(df, ["g"], ["o"], "v", "s").collect()} == {
+        (None, 1, 5, 5), (None, 2, 6, 11), ("a", 1, 7, 7)}

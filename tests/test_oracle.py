@@ -12,6 +12,8 @@ from ledgerlake.plans import appends as ap
 from ledgerlake.plans import camp_reports as cr
 from ledgerlake.plans import expense_analytics as ea
 from ledgerlake.plans import expense_reports as er
+from ledgerlake.plans import camp_upkeep as cu
+from ledgerlake.plans import claims as cl
 from ledgerlake.plans import corrections as co
 from ledgerlake.plans import governance as gv
 from ledgerlake.plans import hierarchy as hi
@@ -34,7 +36,7 @@ CASES += [(ap.assign_exception_ids_job, ap.ASSIGN_EXCEPTION_IDS_SQL)]
 CASES += [(co.merge_report_corrections_job, co.MERGE_REPORT_CORRECTIONS_SQL)] + hi.ORACLE_CASES
 CASES += sj.ORACLE_CASES + [(sj.stream_report_upsert_job, co.MERGE_REPORT_CORRECTIONS_SQL)]
 CASES += [(sf.report_sql_functions_job, sf.REPORT_SQL_FUNCTIONS_SQL)]
-CASES += ea.ORACLE_CASES + cr.ORACLE_CASES + ic.ORACLE_CASES + gv.ORACLE_CASES
+CASES += ea.ORACLE_CASES + cr.ORACLE_CASES + ic.ORACLE_CASES + gv.ORACLE_CASES + cl.ORACLE_CASES + cu.ORACLE_CASES
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])

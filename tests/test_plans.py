@@ -2,8 +2,8 @@
 
 import pytest
 
-from ledgerlake.plans import (camp_reports, corrections, estimates, expense_analytics, expense_reports, governance,
-                              hierarchy, integrity_checks)
+from ledgerlake.plans import (camp_reports, camp_upkeep, claims, corrections, estimates, expense_analytics, expense_reports,
+                              governance, hierarchy, integrity_checks)
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -20,8 +20,10 @@ def _plan(df) -> str:
 
 def _jobs():
     modules = [expense_reports, expense_analytics, camp_reports, integrity_checks, governance, estimates,
-               hierarchy, corrections]
-    return [getattr(m, n) for m in modules for n in sorted(dir(m)) if n.endswith("_job") and callable(getattr(m, n))]
+               hierarchy, corrections, claims, camp_upkeep]
+    # Strict jobs give no plan here: these tables hold texts too wide for them (tested below).
+    return [getattr(m, n) for m in modules for n in sorted(dir(m))
+            if n.endswith("_job") and not n.endswith("_strict_job") and callable(getattr(m, n))]
 
 
 @pytest.mark.parametrize("job", _jobs(), ids=lambda j: j.__name__)
@@ -30,6 +32,13 @@ def test_no_python_evaluation(spark, small_root, job):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+@pytest.mark.parametrize("job", [expense_reports.frequent_categories_strict_job,
+                                 expense_reports.employee_reimbursements_strict_job], ids=lambda j: j.__name__)
+def test_strict_jobs_fail_before_they_return_rows(spark, small_root, job):
+    with pytest.raises(Exception, match="longer than"):
+        job(spark, small_root)
+
+
 def test_spend_report_pushes_filters_and_prunes_columns(spark, small_root):
     plan = _plan(expense_reports.spend_by_cost_center_job(spark, small_root))
     report_scan = [line for line in plan.splitlines() if "report.parquet" in line][0]

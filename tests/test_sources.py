@@ -23,19 +23,26 @@ SPEC = TableSpec("sample", (
 def test_conform_handles_the_source_conversions(spark):
     # Values are made up for the test; the GUID is random text in the declared format.
     raw = spark.createDataFrame(
-        [(1, 69, "2017-6-15", 100, D("47.537500"), "000512", "2018-07-01", "0E984725-C51C-4BF4-9960-E1C80E27ABA0"),
-         (0, 5, "2017-8-03 10:15:00", 7, D("1.500000"), "12", "2018-7-2", "x"),
+        [(1, 69, "2019-4-7", 100, D("12.250000"), "00731", "2018-07-01", "0E984725-C51C-4BF4-9960-E1C80E27ABA0"),
+         (0, 5, "2020-11-05 10:15:00", 7, D("1.500000"), "12", "2018-7-2", "x"),
          (None, None, "not a date", None, None, "12a", "2018-13-01", None)],
         "flag int, amount int, when_ts string, code int, ratio_text decimal(8,6), qty string, day string, uid string")
     out, bad = conform(raw, SPEC)
     rows = out.collect()
     assert rows[0].flag is True and rows[1].flag is False and rows[0].amount == D("69.00")
-    assert rows[0].when_ts == datetime(2017, 6, 15) and rows[1].when_ts == datetime(2017, 8, 3, 10, 15)
-    assert rows[0].code == "100" and rows[0].ratio_text == "47.537500" and rows[0].qty == 512
+    assert rows[0].when_ts == datetime(2019, 4, 7) and rows[1].when_ts == datetime(2020, 11, 5, 10, 15)
+    assert rows[0].code == "100" and rows[0].ratio_text == "12.250000" and rows[0].qty == 731
     assert rows[1].day == date(2018, 7, 2)
     assert {(r.column_name, r.n_rows) for r in bad.collect()} == {("when_ts", 1), ("qty", 1), ("day", 1)}
 
 
+def test_conform_keeps_text_and_reports_an_omitted_required_column(spark):
+    spec = TableSpec("sample", (Col("label", T.StringType()), Col("qty", T.LongType(), False)))
+    out, bad = conform(spark.createDataFrame([(" Meal ",), ("",)], "label string"), spec)
+    assert [tuple(r) for r in out.collect()] == [(" Meal ", None), ("", None)]
+    assert [tuple(r) for r in bad.collect()] == [("omitted", "qty", 2)]
+
+
 def test_time_of_day_round_trips(spark, scratch):
     df = spark.createDataFrame([("9:30:00",), ("23:59:59",), ("25:00:00",)], "t string")
     out = df.select(time_interval(F.col("t")).alias("t"))
