@@ -10,6 +10,7 @@ the exact code length of a text is a sum of table entries. The language with the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,11 +72,12 @@ class LanguageModel:
         out = np.zeros((len(texts), len(self.languages)))
         k = int(self.letter.max()) + 1
         starts = np.cumsum([0, *(len(t) + 3 for t in texts)])
-        joined = self.letter[np.frombuffer(b"".join(START + t for t in texts), np.uint8)]
+        joined = np.frombuffer(b"".join(START + t for t in texts), np.uint8)
         for low in range(3, len(joined), block):
             high = min(low + block, len(joined))
-            context = self.row[(joined[low - 3:high - 3] * k + joined[low - 2:high - 2]) * k + joined[low - 1:high - 1]]
-            bits = self.bits[context * k + joined[low:high]]
+            letters = self.letter[joined[low - 3:high]]
+            context = self.row[(letters[:-3] * k + letters[1:-2]) * k + letters[2:-1]]
+            bits = self.bits[context * k + letters[3:]]
             first = np.searchsorted(starts, low, "right") - 1
             last = np.searchsorted(starts, high, "left")
             for i in range(first, last):  # the three bytes before each text are context, not text
@@ -133,6 +135,22 @@ def train(documents: DataFrame, text_col: str = "text", label_col: str = "lang",
     return fit_model([tuple(row) for row in count_contexts(sample, text_col, label_col).collect()])
 
 
+def _in_runs(texts: pa.Array, run_bytes: int = 1 << 21) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The texts that have a letter, as places and bytes, a few megabytes at a time."""
+    places, coded, size = [], [], 0
+    for i, text in enumerate(texts):
+        value = text.as_py()
+        if value and any(map(str.isalpha, value)):
+            places.append(i)
+            coded.append(_normal(value))
+            size += len(coded[-1])
+        if size > run_bytes:
+            yield places, coded
+            places, coded, size = [], [], 0
+    if places:
+        yield places, coded
+
+
 def identify(text: Column, model: LanguageModel) -> Column:
     """``struct<lang, score, bits_per_byte>`` for a text column.
 
@@ -142,15 +160,13 @@ def identify(text: Column, model: LanguageModel) -> Column:
     """
     @F.arrow_udf("lang string, score double, bits_per_byte double")
     def predict(texts: pa.Array) -> pa.Array:
-        values = texts.to_pylist()
-        known = [i for i, t in enumerate(values) if t and model.languages and any(map(str.isalpha, t))]
-        coded = [_normal(values[i]) for i in known]
-        lang, score, rate = [UNDETERMINED] * len(values), [0.0] * len(values), [None] * len(values)
-        for i, text_bytes, bits in zip(known, coded, model.code_lengths(coded)):
-            best = int(np.argmin(bits))
-            lang[i] = model.languages[best]
-            score[i] = 1 / float(np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
-            rate[i] = float(bits[best]) / len(text_bytes)
+        lang, score, rate = [UNDETERMINED] * len(texts), [0.0] * len(texts), [None] * len(texts)
+        for known, coded in _in_runs(texts) if model.languages else ():
+            for i, text_bytes, bits in zip(known, coded, model.code_lengths(coded)):
+                best = int(np.argmin(bits))
+                lang[i] = model.languages[best]
+                score[i] = 1 / float(np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
+                rate[i] = float(bits[best]) / len(text_bytes)
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64()),
                                            pa.array(rate, pa.float64())], names=["lang", "score", "bits_per_byte"])
     return predict(text)
