@@ -211,7 +211,7 @@ def uncovered_days(days: DataFrame, student_permission: DataFrame,
     maximum is bucketed, so a student with very many rows is not handled in one task.
     """
     far = F.lit("9999-12-31").cast("date")
-    starts = student_permission.where(F.col("permission_start_date").isNotNull()).select(
+    starts = student_permission.dropna(subset=[*keys, "permission_start_date"]).select(
         *keys, F.col("permission_start_date").alias("_t"), F.lit(0).alias("_kind"),
         F.coalesce(F.col("permission_end_date"), far).alias("_end"))
     asks = days.select(*keys, F.col("class_date").alias("_t"), F.lit(1).alias("_kind"),
@@ -231,8 +231,10 @@ def sessions_without_consent(student_schedule: DataFrame, schedule: DataFrame,
     active = schedule.where(F.col("is_active")).select("schedule_id", "class_date")
     rows = enrolments(student_schedule).join(active, "schedule_id")
     days = rows.select("student_id", "class_date").distinct()
-    uncovered = uncovered_days(days, student_permission)
-    return rows.join(uncovered, ["student_id", "class_date"], "left_semi").select("student_id", "schedule_id", "class_date")
+    uncovered = uncovered_days(days, student_permission).toDF("_student", "_day")
+    # An enrolment without a student has no consent either, so students are matched NULL-safely.
+    same = F.col("student_id").eqNullSafe(F.col("_student")) & (F.col("class_date") == F.col("_day"))
+    return rows.join(uncovered, same, "left_semi").select("student_id", "schedule_id", "class_date")
 
 
 SESSIONS_WITHOUT_CONSENT_SQL = """

@@ -112,3 +112,12 @@ def test_missing_lookups_count_their_rows(spark):
     known = spark.createDataFrame([(1,)], "building_id bigint")
     assert [tuple(r) for r in camp_upkeep.missing_lookups("room", rooms, "building_id", known).collect()] == [
         ("room", "building_id", 7, 2)]
+
+
+def test_enrolment_without_a_student_has_no_consent(spark):
+    from ledgerlake.plans.camp_reports import sessions_without_consent
+    day = date(2018, 7, 2)
+    schedule = from_rows(spark, "schedule", [(1, 5, 1, 1, day, "9:00:00", "10:00:00", True, T, T)])
+    enrolled = from_rows(spark, "student_schedule", [(None, 1), (1, 1), (2, 1)])
+    held = from_rows(spark, "student_permission", [(1, 1, day, None, T, T), (2, 1, None, None, T, T), (None, 1, day, None, T, T)])
+    assert {tuple(r) for r in sessions_without_consent(enrolled, schedule, held).collect()} == {(None, 1, day), (2, 1, day)}
