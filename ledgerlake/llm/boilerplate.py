@@ -61,8 +61,8 @@ def drop_recurring_lines(documents: DataFrame, doc_col: str = "doc_id", text_col
                          min_tokens: int = 4) -> DataFrame:
     """Every row of ``documents`` without its recurring lines, and ``n_lines_dropped``.
 
-    A template recurs when at least ``min_documents`` different documents have it and they are at least
-    half of all that have it. All its lines go; a text may end up empty, but its row stays. NULL texts
+    A template recurs when at least ``min_documents`` different documents have it, however often each of
+    them has it or is copied. All its lines go; a text may end up empty, but its row stays. NULL texts
     stay NULL. Lines under ``min_tokens`` tokens always stay. Rows that share an id lose the lines that
     recur in any of them; a row without an id is left as it is. An earlier column ``n_lines_dropped`` is
     replaced.
@@ -78,9 +78,9 @@ def drop_recurring_lines(documents: DataFrame, doc_col: str = "doc_id", text_col
              .select("doc", "document", "at", "d.*").checkpoint().where("line is not null"))
     templates = _leaf_templates(lines, texts, min_documents).checkpoint()
     known = lines.join(broadcast_if_small(templates), "line", "left").withColumn("template", F.coalesce("template", "line"))
-    recurring = (known.groupBy("template", "document").agg(F.count(F.lit(1)).alias("n"))
-                 .groupBy("template").agg(F.count(F.lit(1)).alias("different"), F.sum("n").alias("n"))
-                 .where((F.col("different") >= min_documents) & (F.col("different") * 2 >= F.col("n"))).select("template").checkpoint())
+    recurring = (known.select("template", "document").distinct()
+                 .groupBy("template").agg(F.count(F.lit(1)).alias("different"))
+                 .where(F.col("different") >= min_documents).select("template").checkpoint())
     dropped = (known.join(broadcast_if_small(recurring), "template", "left_semi")
                .groupBy("doc").agg(F.collect_set("at").alias("dropped")).withColumnRenamed("doc", doc_col))
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, at: ~F.array_contains("dropped", at)), "\n")

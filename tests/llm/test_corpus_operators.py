@@ -86,6 +86,13 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert [r["n_lines_dropped"] for r in rows] == [1] * 8 + [0] * 10
 
 
+def test_copies_and_repeats_do_not_hide_a_recurring_line(spark):
+    notice = "All rights reserved by the example company"
+    texts = [f"{notice}\n{prose(i)}\n{notice}\n{notice}" for i in range(6)] + [f"{prose(50)}\n{notice}"] * 30
+    rows = boilerplate.drop_recurring_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [prose(i) for i in range(6)] + [prose(50)] * 30
+
+
 def test_shards_have_exact_sizes_and_gapless_slots(spark):
     docs = spark.createDataFrame([(i if i % 7 else None, "t", "x") for i in range(1003)], DOCS)
     rows = sharding.shuffle_into_shards(docs, 10, ["doc_id"]).collect()
