@@ -21,7 +21,8 @@ from ledgerlake.session import ensure_checkpoint_dir
 
 #: Leading tokens below the token count, which makes the tree four levels deep.
 LEADING_TOKENS = 3
-#: Share of a template's fixed tokens that a line of its leaf must have to belong to it.
+#: Share of a template's fixed tokens after the leading ones that a line must have to belong to it; they must
+#: also make up half of the line.
 MIN_AGREEMENT = 0.7
 VARIABLE = "<*>"
 
@@ -51,10 +52,12 @@ def _leaf_templates(lines: DataFrame, texts: DataFrame, min_documents: int) -> D
                 .select("leaf", "line", "n_lines", F.posexplode(_tokens(F.col("text"))).alias("at", "token")).checkpoint())
     usual = (variants.groupBy("leaf", "at", "token", "n_lines").count().where(F.col("count") * 2 > F.col("n_lines"))
              .select("leaf", "at", F.col("token").alias("usual")))
-    agreed = variants.join(usual, ["leaf", "at"]).groupBy("leaf", "line").agg(
-        F.count_if(F.col("token") == F.col("usual")).alias("same"), F.count(F.lit(1)).alias("fixed"))
-    long_enough = F.col("fixed") > LEADING_TOKENS
-    return agreed.where(long_enough & (F.col("same") >= MIN_AGREEMENT * F.col("fixed"))).select("line", F.col("leaf").alias("template"))
+    beyond = F.col("at") >= LEADING_TOKENS  # all lines of a leaf share the tokens before
+    agreed = variants.join(usual, ["leaf", "at"], "left").groupBy("leaf", "line").agg(
+        F.count_if(beyond & (F.col("token") == F.col("usual"))).alias("same"),
+        F.count_if(beyond & F.col("usual").isNotNull()).alias("fixed"), F.count(F.lit(1)).alias("length"))
+    mostly_fixed = F.col("same") * 2 >= F.col("length")
+    return agreed.where(mostly_fixed & (F.col("same") >= MIN_AGREEMENT * F.col("fixed"))).select("line", F.col("leaf").alias("template"))
 
 
 def drop_recurring_lines(documents: DataFrame, doc_col: str = "doc_id", text_col: str = "text", min_documents: int = 5,

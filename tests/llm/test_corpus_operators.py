@@ -93,6 +93,12 @@ def test_copies_and_repeats_do_not_hide_a_recurring_line(spark):
     assert [r["text"] for r in rows] == [prose(i) for i in range(6)] + [prose(50)] * 30
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    texts = [f"{prose(i)}\nAt the end of {prose(i + 100, 8)}" for i in range(8)]
+    rows = boilerplate.drop_recurring_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == texts
+
+
 def test_shards_have_exact_sizes_and_gapless_slots(spark):
     docs = spark.createDataFrame([(i if i % 7 else None, "t", "x") for i in range(1003)], DOCS)
     rows = sharding.shuffle_into_shards(docs, 10, ["doc_id"]).collect()
