@@ -93,6 +93,25 @@ def test_copies_and_repeats_do_not_hide_a_recurring_line(spark):
     assert [r["text"] for r in rows] == [prose(i) for i in range(6)] + [prose(50)] * 30
 
 
+def test_long_passages_go_and_near_copies_stay(spark):
+    passage = prose(70, 300)  # most likely holds the extreme hashes of every text
+    words = prose(71, 200).split()
+    near = ["\n".join([" ".join(words[:100]), " ".join(words[100:-1]) + f" edit{prose(i, 1)}"]) for i in range(300, 330)]
+    texts = [f"{prose(i, 30)}\n{passage}" for i in range(8)] + near
+    rows = boilerplate.drop_recurring_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [prose(i, 30) for i in range(8)] + near
+
+
+def test_sketches_leave_out_a_group_of_lines():
+    def sketch(text, lines, groups):
+        return boilerplate.sketches_without(np.frombuffer(text.encode(), np.uint8), np.array(lines), np.array(groups))[1]
+
+    a, b, c = (prose(i, 200) + "\n" for i in range(3))
+    whole = sketch(a + b + c + b, [0, 1, 3], [5, 7, 7])
+    assert len(boilerplate.first_different(np.vstack([whole[1:], sketch(a + c, [2], [1])]), 5)) == 1
+    assert len(boilerplate.first_different(np.vstack([whole, sketch(a + c, [2], [1])]), 5)) == 2
+
+
 def test_lines_that_only_begin_alike_stay(spark):
     texts = [f"{prose(i)}\nAt the end of {prose(i + 100, 8)}" for i in range(8)]
     rows = boilerplate.drop_recurring_lines(table(spark, texts)).orderBy("doc_id").collect()
