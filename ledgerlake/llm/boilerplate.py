@@ -2,9 +2,11 @@
 
 License notices, menus and footers return in document after document, often with a date, number or name
 changed. As in the parsing of system logs, lines are sorted into a tree of fixed depth: by their number of
-tokens, then by their leading tokens, where tokens with digits count as variable from the start. The
-lines of one leaf give it a template: the token that most of them have at each place, or a variable
-field where they differ. Lines that agree with the template belong to it; others stand for themselves.
+tokens, then by their leading tokens, where tokens with digits count as variable from the start. A leaf
+may have several templates. Its lines are grouped by agreement in a stretch of tokens, so that other lines
+of the leaf, however many, don't hide a template. Each group gives one: the token that most of its lines
+have at each place, or a variable field where they differ. Lines that agree with a template belong to it,
+and every line also stands for itself.
 
 A template is boilerplate when it recurs in documents that are *otherwise different*. Copies of one
 document repeat all their lines, which says nothing about any of them, so documents are told apart by
@@ -27,6 +29,8 @@ LEADING_TOKENS = 3
 #: Share of a template's fixed tokens after the leading ones that a line must have to belong to it; they must
 #: also make up half of the line.
 MIN_AGREEMENT = 0.7
+#: Stretches into which the tokens after the leading ones are cut to find lines that agree.
+STRETCHES = 5
 VARIABLE = "<*>"
 
 #: Values of a sketch, and the bytes that each of them is taken over.
@@ -50,24 +54,38 @@ def _described(line: Column, min_tokens: int) -> Column:
     return F.transform(F.array(_tokens(line)), describe)[0]
 
 
+def _groups(leaf: Column, tokens: Column) -> Column:
+    """The groups that a line is in: its leaf, and the lines of the leaf with the same tokens in one stretch."""
+    beyond = F.size(tokens) - LEADING_TOKENS
+    size = F.greatest(F.ceil(beyond / STRETCHES), F.lit(2)).cast("int")
+    starts = F.when(beyond > 0, F.sequence(F.lit(LEADING_TOKENS + 1), F.size(tokens), size)).otherwise(F.array().cast("array<int>"))
+    return F.concat(F.array(leaf), F.transform(starts, lambda at: F.xxhash64(leaf, at, F.slice(tokens, at, size))))
+
+
 def _leaf_templates(lines: DataFrame, texts: DataFrame, min_documents: int) -> DataFrame:
-    """``line, template`` for lines that belong to the template of their leaf, where a leaf has several lines."""
+    """``line, template`` for lines that belong to templates of their leaf, where a leaf has several lines."""
     crowded = (lines.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("leaf").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("n").alias("n"))
-               .where((F.col("n_lines") > 1) & (F.col("n") >= min_documents)).select("leaf", "n_lines"))
-    first = (lines.join(broadcast_if_small(crowded), "leaf").groupBy("leaf", "line", "n_lines")
-             .agg(F.min(F.struct("doc", "at")).alias("first")).select("leaf", "line", "n_lines", "first.*"))
+               .where((F.col("n_lines") > 1) & (F.col("n") >= min_documents)).select("leaf"))
+    first = (lines.join(broadcast_if_small(crowded), "leaf").groupBy("leaf", "line")
+             .agg(F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n")).select("leaf", "line", "n", "first.*"))
     variants = (texts.join(broadcast_if_small(first), "doc")
-                .select("leaf", "line", "n_lines", F.get(F.split("text", "\n"), F.col("at")).alias("text"))
-                .select("leaf", "line", "n_lines", F.posexplode(_tokens(F.col("text"))).alias("at", "token")).checkpoint())
-    usual = (variants.groupBy("leaf", "at", "token", "n_lines").count().where(F.col("count") * 2 > F.col("n_lines"))
-             .select("leaf", "at", F.col("token").alias("usual")))
-    beyond = F.col("at") >= LEADING_TOKENS  # all lines of a leaf share the tokens before
-    agreed = variants.join(usual, ["leaf", "at"], "left").groupBy("leaf", "line").agg(
-        F.count_if(beyond & (F.col("token") == F.col("usual"))).alias("same"),
-        F.count_if(beyond & F.col("usual").isNotNull()).alias("fixed"), F.count(F.lit(1)).alias("length"))
-    mostly_fixed = F.col("same") * 2 >= F.col("length")
-    return agreed.where(mostly_fixed & (F.col("same") >= MIN_AGREEMENT * F.col("fixed"))).select("line", F.col("leaf").alias("template"))
+                .select("leaf", "line", "n", _tokens(F.get(F.split("text", "\n"), F.col("at"))).alias("tokens"))
+                .withColumn("group", F.explode(_groups(F.col("leaf"), F.col("tokens")))).checkpoint())
+    shared = (variants.groupBy("group").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("n").alias("n"))
+              .where((F.col("n_lines") > 1) & (F.col("n") >= min_documents)).select("group", "n_lines"))
+    tokens = (variants.join(broadcast_if_small(shared), "group")
+              .select("group", "leaf", "line", "n_lines", F.size("tokens").alias("length"), F.posexplode("tokens").alias("at", "token"))
+              .where(F.col("at") >= LEADING_TOKENS).checkpoint())  # all lines of a leaf share the tokens before
+    usual = (tokens.groupBy("group", "leaf", "at", "token", "n_lines").count().where(F.col("count") * 2 > F.col("n_lines"))
+             .select("group", "leaf", "at", F.col("token").alias("usual")).checkpoint())
+    # Groups with the same usual tokens have found the same template.
+    templates = usual.groupBy("group", "leaf").agg(F.sort_array(F.collect_list(F.struct("at", "usual"))).alias("fixed")).select(
+        "group", F.size("fixed").alias("fixed"), F.xxhash64("leaf", "fixed").alias("template"))
+    agreed = (tokens.join(usual.drop("leaf"), ["group", "at"]).where(F.col("token") == F.col("usual"))
+              .groupBy("group", "line", "length").agg(F.count(F.lit(1)).alias("same")).where(F.col("same") * 2 >= F.col("length")))
+    return (agreed.join(broadcast_if_small(templates), "group").where(F.col("same") >= MIN_AGREEMENT * F.col("fixed"))
+            .select("line", "template").distinct())
 
 
 def sketches_without(text: np.ndarray, lines: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,7 +194,8 @@ def drop_recurring_lines(documents: DataFrame, doc_col: str = "doc_id", text_col
              .select("doc", "at", _described(F.col("text"), min_tokens).alias("d"))
              .select("doc", "at", "d.*").checkpoint().where("line is not null"))
     templates = _leaf_templates(lines, texts, min_documents).checkpoint()
-    known = lines.join(broadcast_if_small(templates), "line", "left").withColumn("template", F.coalesce("template", "line"))
+    known = (lines.withColumn("template", F.col("line"))
+             .unionByName(lines.join(broadcast_if_small(templates), "line")).checkpoint())
     frequent = known.groupBy("template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents).select("template").checkpoint()
     hits = known.join(broadcast_if_small(frequent), "template", "left_semi").select("doc", "at", "leaf", "template").checkpoint()
     places = (hits.groupBy("doc").agg(F.collect_set(F.struct("at", "leaf")).alias("places"))

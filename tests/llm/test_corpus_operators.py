@@ -112,6 +112,15 @@ def test_sketches_leave_out_a_group_of_lines():
     assert len(boilerplate.first_different(np.vstack([whole, sketch(a + c, [2], [1])]), 5)) == 2
 
 
+def test_notices_of_one_leaf_do_not_hide_each_other(spark):
+    notices = ["This page is kept by {} for all readers of the daily news",
+               "This page is printed with kind permission of {} and may be shared"]
+    def texts(i):
+        return f"{prose(i)}\n{notices[i % 2].format(prose(i + 200, 1))}\n{prose(i + 400)}\nThis page is {prose(i + 600, 10)}"
+    rows = boilerplate.drop_recurring_lines(table(spark, map(texts, range(16)))).orderBy("doc_id").collect()
+    assert [r["text"].split("\n") for r in rows] == [texts(i).split("\n")[::2] + texts(i).split("\n")[3:] for i in range(16)]
+
+
 def test_lines_that_only_begin_alike_stay(spark):
     texts = [f"{prose(i)}\nAt the end of {prose(i + 100, 8)}" for i in range(8)]
     rows = boilerplate.drop_recurring_lines(table(spark, texts)).orderBy("doc_id").collect()
