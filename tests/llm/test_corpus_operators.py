@@ -183,6 +183,12 @@ def test_secret_spans(spark, vocabulary):
     assert found == [[("assign", 2, 20)], [], [("access", 0, 22)], [("hex", 0, 32)], [("random", 4, 24)], []]
 
 
+def test_random_letters_are_secrets_and_long_words_are_not(vocabulary):
+    tokens = bpe.TreeEncoder(vocabulary)
+    assert secret_scan.find_secrets("key zXqQLwvRtPjvBxnKgmDc end", tokens) == [("random", 4, 24)]  # a made-up secret
+    assert secret_scan.find_secrets("internationalization and/or/responsibilities Geschwindigkeitsbegrenzung", tokens) == []
+
+
 def test_stem_automaton_equals_edit_distance():
     stems, rng = ["abcab", "bcdda", "caca"], random.Random(4)
     automaton = toxicity.StemAutomaton(stems)
