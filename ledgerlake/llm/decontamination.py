@@ -7,7 +7,8 @@ many slots as its largest documents have shingles: hash values are dealt to the
 bits, and every slot keeps its smallest value. However long the document, a shingle of a contained item
 then has an even chance or better of being a slot's minimum, so that an item betrays itself through some
 of its shingles almost surely (all of about nine shared ones would have to be hidden once in ten
-thousand cases). The pairs found this way are verified by their exact containment.
+thousand cases). Items too short for that are looked up by all shingles of the documents. The pairs found
+in either way are verified by their exact containment.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from ledgerlake.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 MOST_BITS = 40
+#: Items that a document may hold with fewer shingles than this are looked up by all of its shingles.
+ENOUGH_SHARED = 10
 
 
 def shingles(text: Column, n_words: int = SHINGLE_WORDS) -> Column:
@@ -35,11 +38,11 @@ def shingles(text: Column, n_words: int = SHINGLE_WORDS) -> Column:
 
 
 def _item_minima(items: DataFrame) -> DataFrame:
-    """``hash, item, from_bits``: item shingles and the fewest leading bits that tell each from the next smaller one."""
-    rows = items.select("item", F.explode("shingles").alias("hash"))
+    """``hash, item, from_bits, needed, is_short``: item shingles and the fewest leading bits that tell each from the next smaller one."""
+    rows = items.select("item", "needed", "is_short", F.explode("shingles").alias("hash"))
     smaller = F.lag("hash").over(Window.partitionBy("item").orderBy("hash"))
     shared = F.coalesce(F.length(F.bin(F.col("hash").bitwiseXOR(smaller))), F.lit(64))
-    return rows.select("hash", "item", (64 - shared).alias("from_bits"))
+    return rows.select("hash", "item", (64 - shared).alias("from_bits"), "needed", "is_short")
 
 
 def find_contained(documents: DataFrame, items: DataFrame, doc_col: str = "doc_id", item_col: str = "item_id",
@@ -54,7 +57,10 @@ def find_contained(documents: DataFrame, items: DataFrame, doc_col: str = "doc_i
     docs = documents.select(F.col(doc_col).alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
     wanted = (items.where(F.col(item_col).isNotNull())
               .select(F.col(item_col).alias("item"), shingles(F.col(text_col), n_words).alias("shingles"))
-              .where(F.col("shingles").isNotNull()).checkpoint())
+              .where(F.col("shingles").isNotNull())
+              .withColumn("needed", F.greatest(F.ceil(F.size("shingles") * min_containment - 1e-9), F.lit(1)))
+              .withColumn("is_short", F.col("needed") < ENOUGH_SHARED).checkpoint())
+    any_short = not wanted.where("is_short").isEmpty()
 
     def minima(values: Column, free_bits: Column) -> Column:
         smaller = F.concat(F.array(F.lit(-1).cast("long")), F.slice(values, F.lit(1), F.size(values) - 1))
@@ -66,15 +72,18 @@ def find_contained(documents: DataFrame, items: DataFrame, doc_col: str = "doc_i
 
     def sketch_of(values: Column) -> Column:
         bits = F.least(F.length(F.bin(F.size(values))), F.lit(MOST_BITS))
-        return F.transform(F.array(bits), lambda b: F.struct(b.alias("bits"), minima(values, 63 - b).alias("minima")))[0]
+        sketch = F.transform(F.array(bits), lambda b: F.struct(F.lit(False).alias("is_short"), b.alias("bits"), minima(values, 63 - b).alias("hashes")))
+        every = F.array(F.struct(F.lit(True).alias("is_short"), F.lit(64).alias("bits"), values.alias("hashes")))
+        return F.concat(sketch, every) if any_short else sketch
 
-    sketch = (docs.select("doc", F.transform(F.array(shingles(F.col("text"), n_words)), sketch_of)[0].alias("s"))
-              .select("doc", "s.bits", F.explode("s.minima").alias("hash")))
-    found = (sketch.join(broadcast_if_small(_item_minima(wanted)), "hash").where(F.col("bits") >= F.col("from_bits"))
-             .select("doc", "item").distinct().checkpoint())
+    looked_up = (docs.select("doc", F.explode(F.transform(F.array(shingles(F.col("text"), n_words)), sketch_of)[0]).alias("s"))
+                 .select("doc", "s.is_short", "s.bits", F.explode("s.hashes").alias("hash")))
+    found = (looked_up.join(broadcast_if_small(_item_minima(wanted)), ["hash", "is_short"]).where(F.col("bits") >= F.col("from_bits"))
+             .groupBy("doc", "item").agg(F.count(F.lit(1)).alias("n"), F.min(F.when(F.col("is_short"), F.col("needed")).otherwise(1)).alias("needed"))
+             .where(F.col("n") >= F.col("needed")).select("doc", "item").checkpoint())
 
     share = F.size(F.array_intersect("all", "shingles")) / F.size("shingles")
-    candidates = found.join(wanted, "item").groupBy("doc").agg(F.collect_list(F.struct("item", "shingles")).alias("items"))
+    candidates = found.join(wanted.select("item", "shingles"), "item").groupBy("doc").agg(F.collect_list(F.struct("item", "shingles")).alias("items"))
     verified = (docs.join(broadcast_if_small(found.select("doc").distinct()), "doc", "left_semi")
                 .select("doc", shingles(F.col("text"), n_words).alias("all"))
                 .join(candidates, "doc")

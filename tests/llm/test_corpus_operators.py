@@ -78,6 +78,13 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 4, 5, 6]
 
 
+def test_short_benchmark_items_are_found(spark):
+    items = spark.createDataFrame([(i, prose(i, 5 + i % 4)) for i in range(80)], "item_id long, text string")
+    texts = [f"{prose(i + 100, 300)} {prose(i, 5 + i % 4)} {prose(i + 200, 300)}" for i in range(80)]
+    found = decontamination.find_contained(table(spark, texts), items).collect()
+    assert {(r["doc_id"], r["item_id"], r["containment"]) for r in found} == {(i, i, 1.0) for i in range(80)}
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     notice = "Copyright {} by the example company of somewhere"
     texts = [f"{prose(i)}\n{notice.format(1990 + i)}" for i in range(8)] + [prose(99) + "\n" + prose(98)] * 8 + [None, ""]
