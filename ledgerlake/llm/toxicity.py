@@ -4,7 +4,8 @@
    labelled sample.
 2. *Automaton.* The stems form a trie. Its intersection with the Levenshtein automaton (all strings
    within one edit) is made deterministic once and tabulated, so every word of a text takes one table
-   look-up a character until it matches or no stem is near any more.
+   look-up a character until it matches or no stem is near any more. A digit or sign that masks a letter
+   inside a word counts as a wrong letter.
 3. *Context.* A match inside quotation marks or near a word of reporting ("she said ...") is counted
    apart from one that stands in the writer's own voice.
 4. *Score.* A logistic regression over the four counts, fitted on the same sample with each label
@@ -28,6 +29,8 @@ from ledgerlake.llm.language import sample_labelled
 STEM_LENGTHS = (4, 8)
 FUZZY_LENGTH = 5
 NONE, EXACT, NEAR = 0, 1, 2
+#: Characters that stand for a letter when they are between two letters.
+MASKING = "0123456789*@$#!%&+_|€£"
 
 #: Characters on either side of a match that decide whether it is quoted.
 WINDOW = 60
@@ -89,6 +92,8 @@ class StemAutomaton:
         self.classes[[i for i in range(0x10000) if chr(i).isalpha()]] = 1
         for i, letter in enumerate(letters):
             self.classes[ord(letter)] = i + 2
+        self.masks = np.zeros(0x10000, bool)
+        self.masks[[ord(c) for c in MASKING]] = True
         children: list[dict[int, int]] = [{}]
         ends: list[int] = [0]
         for stem in stems:
@@ -157,8 +162,11 @@ class StemAutomaton:
     def matches(self, text: str) -> list[tuple[int, int]]:
         """``(place, EXACT or NEAR)`` of every word of a lower-case text that the automaton accepts."""
         points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-        letters = np.append(self.classes[np.where(points < 0x10000, points, 0)], 0)
+        points = np.where(points < 0x10000, points, 0)
+        letters = np.append(self.classes[points], 0)
         words = np.flatnonzero((letters[:-1] > 0) & (np.append(0, letters[:-2]) == 0)) if len(points) else np.empty(0, int)
+        masked = np.flatnonzero(self.masks[points[1:]] & (letters[:-2] > 0) & (letters[2:] > 0)) + 1 if len(points) else []
+        letters[masked] = 1  # two in a row would be two edits
         best = np.zeros(len(words), int)
         alive, at, state = np.arange(len(words)), words, np.ones(len(words), int)
         while len(alive):

@@ -196,6 +196,14 @@ def test_random_letters_are_secrets_and_long_words_are_not(vocabulary):
     assert secret_scan.find_secrets("internationalization and/or/responsibilities Geschwindigkeitsbegrenzung", tokens) == []
 
 
+def test_masked_letters_are_wrong_letters():
+    automaton = toxicity.StemAutomaton(["grumble"])  # stands for an insult
+    for text in ("gr*mble", "grumb1e", "you gr@mbler"):
+        assert automaton.matches(text) == [(text.index("gr"), toxicity.NEAR)]
+    assert automaton.matches("gr**ble gr mble 1*2") == automaton.matches("*") == automaton.matches("") == []
+    assert automaton.matches("so_grumble") == [(3, toxicity.EXACT)]
+
+
 def test_stem_automaton_equals_edit_distance():
     stems, rng = ["abcab", "bcdda", "caca"], random.Random(4)
     automaton = toxicity.StemAutomaton(stems)
