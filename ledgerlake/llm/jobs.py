@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import (boilerplate, bpe, chat, decontamination, language, neighbours, ngram_join, secret_scan,
-                            sharding, toxicity)
+from ledgerlake.llm import (boilerplate, bpe, chat, collocations, decontamination, language, mixing, neighbours, ngram_join,
+                            secret_scan, sharding, toxicity)
 from ledgerlake.sources.tables import table_path
 
 #: Documents whose crc32 of the id leaves this remainder modulo 4 are never learned from.
@@ -102,3 +102,22 @@ def nearest_vectors_job(spark: SparkSession, root: str) -> DataFrame:
 def rotate_conversations_job(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation rendered once for each of its speakers, with the spans to learn."""
     return chat.rotate_perspectives(read(spark, root, "conversations"))
+
+
+def mix_sources_job(spark: SparkSession, root: str) -> DataFrame:
+    """What a curriculum takes of every document, in the order in which training first meets them.
+
+    The sources weigh 5, 2 and 1 in turn. The first of each three fades in the course of training, the
+    second keeps its weight and the third grows.
+    """
+    sized = read(spark, root, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    schedules = mixing.cyclic_schedules(sized, "source", weights=(5, 2, 1), tilts=(0.5, 0.0, -0.5))
+    mixed = mixing.mix_sources(sized, schedules)
+    first = F.get("uses", F.lit(0))["position"].alias("first_position")
+    return (mixed.select("doc_id", "size", "source_size", "target", "taken", "source", first)
+            .orderBy(F.col("first_position").asc_nulls_last(), "doc_id"))
+
+
+def mine_collocations_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language, of those that occur at least 100 times."""
+    return collocations.mine_collocations(read(spark, root, "documents").select("lang", "text"))
