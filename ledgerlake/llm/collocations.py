@@ -5,9 +5,10 @@ and built in independent parts (vertical partitioning, as in ERA):
 
 1. *Prefixes.* A phrase is frequent only if its words and word pairs are. Both are counted first, and a
    suffix of the text ends where the next pair is rare. That leaves few suffixes worth a subtree.
-2. *Leaves.* Equal suffixes are one leaf with a total.
-3. *Groups.* The first two words of a leaf are its prefix. Prefixes with more leaves than one task should
-   hold are extended by a word, again and again; then they are dealt to groups of bounded size.
+2. *Leaves.* Equal suffixes are counted as one leaf before they are shuffled.
+3. *Groups.* The first two words of a leaf are its prefix, and the pair's count bounds the leaves below it.
+   Prefixes are dealt to groups of bounded size. One that is too large by itself is extended to whole
+   leaves, which are dealt out in the same way.
 4. *Subtrees.* A group sorts its leaves, which puts the leaves below any node next to each other, and
    reads the count of each node from their totals.
 
@@ -18,7 +19,7 @@ than needed, which costs some work and changes no count.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import blake2b
 
 import numpy as np
@@ -39,6 +40,8 @@ UNKNOWN_LANGUAGE = "und"
 
 PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]")
 _BLOCK_BYTES = 1 << 21
+#: Different suffixes that a task gathers before it passes them on.
+_HELD_LEAVES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -50,6 +53,14 @@ _RANDOM = np.random.default_rng(19480101).integers(1, 2**63, 256, dtype=np.uint6
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _name(path: Sequence[np.ndarray]) -> np.ndarray:
+    """One name for every sequence of words, given as columns."""
+    whole = np.zeros(len(path[0]), np.uint64)
+    for column in path:
+        whole = mix(mix(whole) + column)
+    return whole
+
+
 class Words:
     """The words of a piece of text: a 64-bit name for each (by language), and which piece it stands in."""
 
@@ -71,7 +82,7 @@ class Words:
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """A name for every word with the next one, and whether both stand in one piece."""
-        return mix(mix(self.names[:-1]) + self.names[1:]), self.piece[:-1] == self.piece[1:]
+        return _name([self.names[:-1], self.names[1:]]), self.piece[:-1] == self.piece[1:]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
@@ -124,25 +135,39 @@ def _count_pairs(frequent: Filter):
     return count
 
 
-def _count_leaves(frequent: Filter, depth: int):
-    """Suffixes of two to ``depth`` words, as columns filled up with zeros, and how often each occurs."""
+def _count_leaves(frequent: Filter, large: Filter, n_groups: int, depth: int):
+    """Suffixes of two to ``depth`` words with their group: columns of words filled up with zeros, and how often each occurs."""
+    def suffixes(text: np.ndarray, language: str) -> np.ndarray:
+        words = Words(text, language)
+        pairs, together = words.pairs()
+        goes_on = np.append(together & frequent.may_have(pairs), np.zeros(depth, bool))
+        at = np.flatnonzero(goes_on)
+        path = np.zeros((depth, len(at)), np.uint64)
+        path[0], inside = words.names[at], np.ones(len(at), bool)
+        for i in range(1, depth):
+            inside = inside & goes_on[at + i - 1]
+            path[i, inside] = words.names[at[inside] + i]
+        return path
+
+    def combined(path: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        _, first, which = np.unique(_name(path), return_index=True, return_inverse=True)
+        return path[:, first], np.bincount(which, n).astype(np.int64)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, n = np.zeros((depth, 0), np.uint64), np.zeros(0, np.int64)
         for language, text in _blocks(batches):
-            words = Words(text, language)
-            pairs, together = words.pairs()
-            goes_on = np.append(together & frequent.may_have(pairs), np.zeros(depth, bool))
-            at = np.flatnonzero(goes_on)
-            path = np.zeros((depth, len(at)), np.uint64)
-            path[0], inside = words.names[at], np.ones(len(at), bool)
-            for i in range(1, depth):
-                inside = inside & goes_on[at + i - 1]
-                path[i, inside] = words.names[at[inside] + i]
-            whole = np.zeros(len(at), np.uint64)
-            for column in path:
-                whole = mix(whole + column)
-            _, first, n = np.unique(whole, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([*(pa.array(column[first].view(np.int64)) for column in path), pa.array(n)],
-                                             names=[*_columns(depth), "n"])
+            new = suffixes(text, language)
+            path, n = combined(np.hstack([path, new]), np.append(n, np.ones(new.shape[1], np.int64)))
+            if len(n) > _HELD_LEAVES:
+                yield batch(path, n)
+                path, n = path[:, :0], n[:0]
+        yield batch(path, n)
+
+    def batch(path: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        prefix = _name(path[:2])
+        group = np.where(large.may_have(prefix), _name(path), prefix) % np.uint64(n_groups)
+        return pa.RecordBatch.from_arrays([pa.array(group.astype(np.int32)), *(pa.array(column.view(np.int64)) for column in path), pa.array(n)],
+                                          names=["group", *_columns(depth), "n"])
     return count
 
 
@@ -176,22 +201,6 @@ def _subtrees(depth: int):
     return count
 
 
-def _in_groups(leaves: DataFrame, depth: int, group_leaves: int) -> DataFrame:
-    """``leaves`` with a ``group`` of about ``group_leaves`` that holds all leaves of a prefix."""
-    columns = _columns(depth)
-    parted = leaves.withColumn("prefix", F.xxhash64(*columns[:2]))
-    for length in range(3, depth + 1):
-        # Fewer prefixes than leaves / group_leaves can be that large, so they are broadcast.
-        large = parted.groupBy("prefix").count().where(F.col("count") > group_leaves).select("prefix", F.lit(True).alias("large")).checkpoint()
-        if large.isEmpty():
-            break
-        parted = (parted.join(F.broadcast(large), "prefix", "left")
-                  .withColumn("prefix", F.when(F.col("large"), F.xxhash64(*columns[:length])).otherwise(F.col("prefix"))).drop("large"))
-    n_groups = -(-2 * leaves.count() // group_leaves)
-    parallel = int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return parted.withColumn("group", F.pmod(F.xxhash64("prefix"), F.lit(max(n_groups, parallel)))).drop("prefix")
-
-
 def count_phrases(texts: DataFrame, min_count: int, max_words: int = MAX_WORDS,
                   group_leaves: int = GROUP_LEAVES) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Counts from the columns ``lang, text`` (neither NULL).
@@ -205,12 +214,12 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int = MAX_WORDS,
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = words.where(F.col("n") >= min_count)
     pairs = (texts.mapInArrow(_count_pairs(Filter(frequent)), "name long, n long")
-             .groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
-    columns = _columns(max_words)
-    leaves = (texts.mapInArrow(_count_leaves(Filter(pairs), max_words), ", ".join(f"{c} long" for c in (*columns, "n")))
-              .groupBy(*columns).agg(F.sum("n").alias("n")).checkpoint())
-    # Prefixes of more than two words leave the nodes above them in several groups.
-    phrases = (_in_groups(leaves, max_words, group_leaves).groupBy("group").applyInArrow(_subtrees(max_words), "words array<long>, n long")
+             .groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).checkpoint())
+    most, parallel = pairs.agg(F.sum("n")).first()[0] or 0, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = _count_leaves(Filter(pairs), Filter(pairs.where(F.col("n") > group_leaves)), max(-(-2 * most // group_leaves), parallel), max_words)
+    leaves = texts.mapInArrow(count, ", ".join(["group int", *(f"{c} long" for c in (*_columns(max_words), "n"))]))
+    # The nodes above extended prefixes are in several groups.
+    phrases = (leaves.groupBy("group").applyInArrow(_subtrees(max_words), "words array<long>, n long")
                .groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).checkpoint())
     return totals, frequent, phrases
 
