@@ -66,10 +66,11 @@ def _leaf_templates(lines: DataFrame, texts: DataFrame, min_documents: int) -> D
     """``line, template`` for lines that belong to templates of their leaf, where a leaf has several lines."""
     crowded = (lines.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("leaf").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("n").alias("n"))
-               .where((F.col("n_lines") > 1) & (F.col("n") >= min_documents)).select("leaf"))
-    first = (lines.join(broadcast_if_small(crowded), "leaf").groupBy("leaf", "line")
+               .where((F.col("n_lines") > 1) & (F.col("n") >= min_documents)).select("leaf", "n_lines").checkpoint())
+    n_lines = crowded.agg(F.sum("n_lines")).first()[0] or 0
+    first = (lines.join(broadcast_if_small(crowded.select("leaf")), "leaf").groupBy("leaf", "line")
              .agg(F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n")).select("leaf", "line", "n", "first.*"))
-    variants = (texts.join(broadcast_if_small(first), "doc")
+    variants = (texts.join(F.broadcast(first) if n_lines <= BROADCAST_ROWS else first, "doc")
                 .select("leaf", "line", "n", _tokens(F.get(F.split("text", "\n"), F.col("at"))).alias("tokens"))
                 .withColumn("group", F.explode(_groups(F.col("leaf"), F.col("tokens")))).checkpoint())
     shared = (variants.groupBy("group").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("n").alias("n"))
@@ -204,10 +205,11 @@ def drop_recurring_lines(documents: DataFrame, doc_col: str = "doc_id", text_col
              .select("doc", F.explode(_rest_sketches(F.col("text"), F.col("lines"), F.col("leaves"))).alias("rest")).select("doc", "rest.*"))
     recurring = _in_different_documents(
         rests.join(hits.select("doc", "leaf", "template").distinct(), ["doc", "leaf"]).select("template", "sketch"), min_documents)
+    gone = max(documents.columns, key=len) + "_gone"  # a name that no column has
     dropped = (hits.join(broadcast_if_small(recurring), "template", "left_semi")
-               .groupBy("doc").agg(F.collect_set("at").alias("dropped")).withColumnRenamed("doc", doc_col))
-    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, at: ~F.array_contains("dropped", at)), "\n")
+               .groupBy("doc").agg(F.collect_set("at").alias(gone)).withColumnRenamed("doc", doc_col))
+    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, at: ~F.array_contains(gone, at)), "\n")
     return (documents.drop("n_lines_dropped").join(dropped, doc_col, "left")
-            .withColumn(text_col, F.when(F.col("dropped").isNull(), F.col(text_col)).otherwise(kept))
-            .withColumn("n_lines_dropped", F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")))
+            .withColumn(text_col, F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(kept))
+            .withColumn("n_lines_dropped", F.when(F.col(gone).isNull(), 0).otherwise(F.size(gone)))
             .select(*[c for c in documents.columns if c != "n_lines_dropped"], "n_lines_dropped"))

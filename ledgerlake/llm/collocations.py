@@ -28,14 +28,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.ngram_join import mix
+from ledgerlake.llm.sizes import Filter
 from ledgerlake.session import ensure_checkpoint_dir
 
 #: Words of the longest phrase, and with them the depth of the suffix tree.
 MAX_WORDS = 5
 #: Leaves that one task holds at a time.
 GROUP_LEAVES = 2_000_000
-#: The bitmaps have two to the power of this many bits (8 MB).
-FILTER_BITS = 26
 UNKNOWN_LANGUAGE = "und"
 
 PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]")
@@ -108,22 +107,6 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["name", "lang", "word", "n"])
 
 
-class Filter:
-    """Whether a 64-bit name may be in a set; never wrong about names that are."""
-
-    def __init__(self, names: DataFrame):
-        place = F.shiftrightunsigned("name", 64 - FILTER_BITS) + 1
-        found = (names.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
-        self.bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-        for row in found:
-            self.bits[(row["bucket"] - 1) * 4096:row["bucket"] * 4096] = np.frombuffer(row["bits"], np.uint8)
-
-    def may_have(self, names: np.ndarray) -> np.ndarray:
-        place = names >> np.uint64(64 - FILTER_BITS)
-        return self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
-
-
 def _count_pairs(frequent: Filter):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, text in _blocks(batches):

@@ -37,29 +37,23 @@ def shingles(text: Column, n_words: int = SHINGLE_WORDS) -> Column:
     return F.transform(F.array(words), hashes)[0]  # splits a text once, not once for each shingle
 
 
-def _item_minima(items: DataFrame) -> DataFrame:
-    """``hash, item, from_bits, needed, is_short``: item shingles and the fewest leading bits that tell each from the next smaller one."""
-    rows = items.select("item", "needed", "is_short", F.explode("shingles").alias("hash"))
+def _betraying(items: DataFrame) -> DataFrame:
+    """``hash, item, from_bits, is_short``: shingles that betray an item, and the fewest leading bits that tell each from the next smaller one.
+
+    A document that holds ``needed`` of an item's ``n`` shingles holds at least one of any ``n - needed + 1``,
+    so those that most other items have too are left out. A phrase common to many items then makes no pairs.
+    """
+    rows = items.select("item", "needed", "is_short", F.size("shingles").alias("n"), F.explode("shingles").alias("hash"))
     smaller = F.lag("hash").over(Window.partitionBy("item").orderBy("hash"))
     shared = F.coalesce(F.length(F.bin(F.col("hash").bitwiseXOR(smaller))), F.lit(64))
-    return rows.select("hash", "item", (64 - shared).alias("from_bits"), "needed", "is_short")
+    enough = F.when(F.col("is_short"), 1).otherwise(ENOUGH_SHARED)
+    return (rows.withColumn("from_bits", 64 - shared).join(rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n_items")), "hash")
+            .withColumn("place", F.row_number().over(Window.partitionBy("item").orderBy("n_items", "hash")))
+            .where(F.col("place") <= F.col("n") - F.col("needed") + enough).select("hash", "item", "from_bits", "is_short"))
 
 
-def find_contained(documents: DataFrame, items: DataFrame, doc_col: str = "doc_id", item_col: str = "item_id",
-                   text_col: str = "text", n_words: int = SHINGLE_WORDS, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """``doc_col, item_col, containment`` for every document that holds enough of an item.
-
-    NULL texts and those under ``n_words`` words have no shingles: such items are never reported and
-    such documents are clean. Rows with a NULL id are left out; of documents or items that share an id
-    the fullest match is reported. Other columns don't matter.
-    """
-    ensure_checkpoint_dir(documents.sparkSession)
-    docs = documents.select(F.col(doc_col).alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
-    wanted = (items.where(F.col(item_col).isNotNull())
-              .select(F.col(item_col).alias("item"), shingles(F.col(text_col), n_words).alias("shingles"))
-              .where(F.col("shingles").isNotNull())
-              .withColumn("needed", F.greatest(F.ceil(F.size("shingles") * min_containment - 1e-9), F.lit(1)))
-              .withColumn("is_short", F.col("needed") < ENOUGH_SHARED).checkpoint())
+def _candidates(docs: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
+    """``doc, item``: pairs in which the document may hold the item."""
     any_short = not wanted.where("is_short").isEmpty()
 
     def minima(values: Column, free_bits: Column) -> Column:
@@ -78,19 +72,36 @@ def find_contained(documents: DataFrame, items: DataFrame, doc_col: str = "doc_i
 
     looked_up = (docs.select("doc", F.explode(F.transform(F.array(shingles(F.col("text"), n_words)), sketch_of)[0]).alias("s"))
                  .select("doc", "s.is_short", "s.bits", F.explode("s.hashes").alias("hash")))
-    found = (looked_up.join(broadcast_if_small(_item_minima(wanted)), ["hash", "is_short"]).where(F.col("bits") >= F.col("from_bits"))
-             .groupBy("doc", "item").agg(F.count(F.lit(1)).alias("n"), F.min(F.when(F.col("is_short"), F.col("needed")).otherwise(1)).alias("needed"))
-             .where(F.col("n") >= F.col("needed")).select("doc", "item").checkpoint())
-
-    share = F.size(F.array_intersect("all", "shingles")) / F.size("shingles")
-    candidates = found.join(wanted.select("item", "shingles"), "item").groupBy("doc").agg(F.collect_list(F.struct("item", "shingles")).alias("items"))
-    verified = (docs.join(broadcast_if_small(found.select("doc").distinct()), "doc", "left_semi")
-                .select("doc", shingles(F.col("text"), n_words).alias("all"))
-                .join(candidates, "doc")
-                .select("doc", "all", F.inline("items"))
-                .select("doc", "item", share.alias("containment")))
-    return (verified.where(F.col("containment") >= min_containment)
-            .groupBy(F.col("doc").alias(doc_col), F.col("item").alias(item_col)).agg(F.max("containment").alias("containment")))
+    return (looked_up.join(broadcast_if_small(_betraying(wanted).checkpoint()), ["hash", "is_short"]).where(F.col("bits") >= F.col("from_bits"))
+            .select("doc", "item").distinct())
+
+
+def find_contained(documents: DataFrame, items: DataFrame, doc_col: str = "doc_id", item_col: str = "item_id",
+                   text_col: str = "text", n_words: int = SHINGLE_WORDS, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
+    """``doc_col, item_col, containment`` for every document that holds enough of an item.
+
+    NULL texts and those under ``n_words`` words have no shingles: such items are never reported and
+    such documents are clean. Rows with a NULL id are left out; of documents or items that share an id
+    the fullest match is reported. Other columns don't matter.
+    """
+    ensure_checkpoint_dir(documents.sparkSession)
+    docs = documents.select(F.col(doc_col).alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
+    wanted = (items.where(F.col(item_col).isNotNull())
+              .select(F.col(item_col).alias("item_id"), shingles(F.col(text_col), n_words).alias("shingles"))
+              .where(F.col("shingles").isNotNull())
+              .withColumn("item", F.monotonically_increasing_id())
+              .withColumn("needed", F.greatest(F.ceil(F.size("shingles") * min_containment - 1e-9), F.lit(1)))
+              .withColumn("is_short", F.col("needed") < ENOUGH_SHARED).checkpoint())
+    found = _candidates(docs, wanted, n_words).checkpoint()
+
+    asked = found.join(wanted.select("item", "item_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("hash")), "item")
+    held = (docs.join(broadcast_if_small(found.select("doc").distinct()), "doc", "left_semi")
+            .withColumn("text_row", F.monotonically_increasing_id())
+            .select("doc", "text_row", F.explode(shingles(F.col("text"), n_words)).alias("hash")))
+    share = F.count(F.lit(1)) / F.col("n_shingles")
+    return (held.join(asked, ["doc", "hash"]).groupBy("doc", "text_row", "item", "item_id", "n_shingles").agg(share.alias("containment"))
+            .where(F.col("containment") >= min_containment)
+            .groupBy(F.col("doc").alias(doc_col), F.col("item_id").alias(item_col)).agg(F.max("containment").alias("containment")))
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, doc_col: str = "doc_id", **options) -> DataFrame:

@@ -64,7 +64,7 @@ def score_toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document, learned from the labelled documents that are not held out."""
     documents = read(spark, root, "documents").select("doc_id", "text")
     labels = read(spark, root, "labels").select("doc_id", "toxic").where(~is_held_out(F.col("doc_id")))
-    model = toxicity.train(documents.join(labels, "doc_id"))
+    model = toxicity.train(documents, labels)
     return (toxicity.score_documents(documents, model)
             .select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
                     (F.col("toxicity") >= 0.3).cast("int").alias("predicted")))
@@ -72,7 +72,7 @@ def score_toxicity_job(spark: SparkSession, root: str) -> DataFrame:
 
 def shard_documents_job(spark: SparkSession, root: str, n_shards: int = 40) -> DataFrame:
     """Every document's shard and slot in a uniform shuffle into shards of equal row counts."""
-    placed = sharding.shuffle_into_shards(read(spark, root, "documents").select("doc_id", "text"), n_shards, ["doc_id"])
+    placed = sharding.shuffle_into_shards(read(spark, root, "documents").select("doc_id", "text"), n_shards)
     text = F.coalesce("text", F.lit(""))
     return placed.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
                          F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",

@@ -1,17 +1,17 @@
 """Exact Jaccard self-join of documents on word n-grams, and the groups that its links form.
 
-1. *Classes.* Documents with equal shingle sets are one class, represented by its smallest id.
+1. *Classes.* Documents with equal shingle sets are one class, named by a hash of the set.
 2. *Candidates.* Two sets of similarity ``t`` or more differ in at most ``(1 - t) / t`` of the smaller
    set's size. If the hash range is cut into one part more than that, they agree in some part
    altogether. Each class therefore has a signature for every part (parts depend on the size, so sizes
    are banded), and only classes that share a signature can link. Lines that many documents share don't
    matter, as they never fill a part.
-3. *Search.* Classes that share a signature meet at its smallest member. There an inverted index from
+3. *Search.* Classes that share a signature meet at the smallest name among them. There an inverted index from
    shingles to documents answers a *T-occurrence* query for each document, "who occurs in at least T of
    my lists?", by DivideSkip: the short lists are merged, and the candidates left by them are looked up
    in the long lists by binary search. Whoever is already known to be in the same group isn't looked up.
    A meeting point with too many shingles for one task is split into blocks that meet in pairs.
-4. *Groups.* The links between classes give connected components.
+4. *Groups.* The links between classes give connected components (``operators.graph``).
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.sizes import broadcast_if_small
+from ledgerlake.llm.sizes import Filter, broadcast_if_small
 from ledgerlake.operators.graph import connected_components
 from ledgerlake.session import ensure_checkpoint_dir
 
@@ -166,63 +166,126 @@ def _search(num: int, den: int, n_words: int):
     return search
 
 
-def similar_groups(documents: DataFrame, n_words: int = 5, percent: int = 80, doc_col: str = "doc_id",
-                   text_col: str = "text", block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """``doc_col, n_shingles, component_id`` for every row of ``documents``.
-
-    Two documents link when their shingle sets have a Jaccard similarity of ``percent`` or more;
-    ``component_id`` is the smallest id that links reach, the document's own included. NULL texts and
-    texts without words have no shingles and link with nothing. Rows may share an id; each has the
-    group of its own text. A row without an id stays alone, with a NULL component.
+def set_name(shingles: np.ndarray) -> int:
+    """A 64-bit name for a set of shingles, as a signed number."""
+    return int(mix(mix(shingles ^ _BASE).sum(dtype=np.uint64) + np.uint64(len(shingles))).astype(np.int64))
+
+
+def _signed(num: int, den: int, n_words: int):
+    """``signature, name`` for the set of every text; a task reports equal sets once."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            names, found = [], [np.empty(0, np.uint64)]
+            for text in batch.column(0):
+                shingles = shingle_set(text.as_py(), n_words)
+                name = set_name(shingles)
+                if len(shingles) and name not in seen:
+                    seen.add(name)
+                    names.append(name)
+                    found.append(signatures(shingles, num, den))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)),
+                                              pa.array(np.repeat(np.array(names, np.int64), [len(f) for f in found[1:]]))],
+                                             names=["signature", "name"])
+    return sign
+
+
+def _texts_of(sets: Filter, docs: Filter, n_words: int):
+    """``name, text`` for texts whose set may be wanted, from rows ``doc, text`` with hashed ids."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            asked = batch.filter(pa.array(docs.may_have(batch.column(0).to_numpy().view(np.uint64))))
+            names, texts = [], []
+            for text in asked.column(1):
+                name = set_name(shingle_set(text.as_py(), n_words))
+                if name not in seen and sets.may_have(np.array([name], np.int64).view(np.uint64))[0]:
+                    seen.add(name)
+                    names.append(name)
+                    texts.append(text.as_py())
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(texts, pa.string())], names=["name", "text"])
+    return pick
+
+
+def _grouped(documents: DataFrame, n_words: int, percent: int, doc_col: str, text_col: str, block_shingles: int) -> DataFrame:
+    """``doc, text_hash, n_shingles, component, component_id, kept`` for every row.
+
+    ``component`` names the group and ``kept`` is the ``doc, text_hash`` that stands for it; both are NULL
+    for rows that can't link.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
     num, den = percent // math.gcd(percent, 100), 100 // math.gcd(percent, 100)
     docs = documents.select(F.col(doc_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
 
-    @F.arrow_udf("n_shingles long, class binary, signatures array<long>")
+    @F.arrow_udf("n_shingles long, name long")
     def describe(texts: pa.Array) -> pa.Array:
         sets = [shingle_set(t.as_py(), n_words) for t in texts]
-        names = [s.size.to_bytes(4, "big") + mix(s).sum(dtype=np.uint64).tobytes() + mix(s ^ _BASE).sum(dtype=np.uint64).tobytes()
-                 for s in sets]
-        found = [signatures(s, num, den).view(np.int64) for s in sets]
-        ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
-        return pa.StructArray.from_arrays(
-            [pa.array([s.size for s in sets], pa.int64()), pa.array(names, pa.binary()),
-             pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *found])))],
-            names=["n_shingles", "class", "signatures"])
-
-    described = docs.select("doc", describe("text").alias("d")).select("doc", "d.*").checkpoint()
+        return pa.StructArray.from_arrays([pa.array([s.size for s in sets], pa.int64()), pa.array([set_name(s) for s in sets], pa.int64())],
+                                          names=["n_shingles", "name"])
+
+    described = docs.select("doc", F.xxhash64("text").alias("text_hash"), describe("text").alias("d")).select("doc", "text_hash", "d.*").checkpoint()
     members = described.where((F.col("n_shingles") > 0) & F.col("doc").isNotNull())
-    classes = members.groupBy("class").agg(F.min("doc").alias("head")).checkpoint()
-    heads = broadcast_if_small(classes.select(F.col("head").alias("doc")).distinct())
-    signed = members.join(heads, "doc", "left_semi").select("doc", "n_shingles", F.explode("signatures").alias("signature"))
-    shared = (signed.groupBy("signature").agg(F.min("doc").alias("meeting"), F.max("doc").alias("last"))
-              .where(F.col("meeting") < F.col("last")).select("signature", "meeting").checkpoint())
-    visits = signed.join(broadcast_if_small(shared), "signature").select("meeting", "doc", "n_shingles").distinct().checkpoint()
-    # Everybody at a meeting point follows its own document to the smallest point which that one visits.
-    onward = visits.groupBy(F.col("doc").alias("meeting")).agg(F.min("meeting").alias("next"))
-    visits = visits.join(onward, "meeting").select(F.col("next").alias("meeting"), "doc", "n_shingles").distinct().checkpoint()
+    classes = members.groupBy("name", "n_shingles").agg(F.min(F.struct("doc", "text_hash")).alias("head"))
+
+    # The signatures cross the network once; whoever shares one meets at the smallest name that has it.
+    sharing = Window.partitionBy("signature")
+    signed = docs.where("doc is not null").select("text").mapInArrow(_signed(num, den, n_words), "signature long, name long")
+    visits = (signed.select("name", F.min("name").over(sharing).alias("meeting"), F.max("name").over(sharing).alias("last"))
+              .where("meeting < last").select("meeting", "name").distinct().checkpoint())
+    # Everybody at a meeting point follows its own set to the smallest point which that one visits.
+    onward = visits.groupBy(F.col("name").alias("meeting")).agg(F.min("meeting").alias("next"))
+    visits = (visits.join(onward, "meeting").select(F.col("next").alias("meeting"), "name").distinct()
+              .join(classes, "name").select("meeting", "name", "n_shingles", F.col("head.doc").alias("doc")).checkpoint())
 
     blocks = (visits.groupBy("meeting").agg(F.ceil(F.sum("n_shingles") / (block_shingles / 2)).alias("n_blocks"))
               .withColumn("n_blocks", F.when(F.col("n_blocks") <= 2, 1).otherwise(F.col("n_blocks"))))
-    own = F.pmod(F.xxhash64("doc"), F.col("n_blocks"))
+    own = F.pmod(F.xxhash64("name"), F.col("n_blocks"))
     tasks = visits.join(blocks, "meeting").select(
-        "doc", "meeting", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"))
-    tasks = tasks.select("doc", F.concat_ws(":", "meeting", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
-    texts = docs.join(broadcast_if_small(visits.select("doc").distinct()), "doc", "left_semi").dropDuplicates(["doc"])
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = (texts.join(tasks, "doc").select("task", "doc", "text").repartition(parts, "task").sortWithinPartitions("task")
+        "name", "meeting", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"))
+    tasks = tasks.select("name", F.concat_ws(":", "meeting", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
+    wanted = _texts_of(Filter(visits), Filter(visits.select(F.xxhash64("doc").alias("name"))), n_words)
+    texts = (docs.where("doc is not null").select(F.xxhash64("doc").alias("doc"), "text").mapInArrow(wanted, "name long, text string")
+             .dropDuplicates(["name"]))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = (texts.join(tasks, "name").select("task", "name", "text").repartition(parts, "task").sortWithinPartitions("task")
              .mapInArrow(_search(num, den, n_words), "u long, v long"))
     groups = connected_components(links)
-    named = classes.join(groups, F.col("head") == F.col("node"), "left").select("class", F.coalesce("component", "head").alias("component"))
-    return (described.join(named, "class", "left")
-            .select(F.col("doc").alias(doc_col), "n_shingles",
-                    F.when((F.col("n_shingles") > 0) & F.col("doc").isNotNull(), F.col("component"))
-                    .otherwise(F.col("doc")).alias("component_id")))
-
-
-def keep_one_of_each_group(documents: DataFrame, doc_col: str = "doc_id", **options) -> DataFrame:
-    """``documents`` without those that are similar to one with a smaller id, directly or through others."""
-    groups = similar_groups(documents, doc_col=doc_col, **options)
-    extra = groups.where(F.col("component_id") < F.col(doc_col)).select(doc_col).distinct().checkpoint()
-    return documents.join(broadcast_if_small(extra), doc_col, "left_anti")
+    placed = classes.join(groups, F.col("name") == F.col("node"), "left").select("name", F.coalesce("component", "name").alias("component"), "head")
+    kept = placed.groupBy("component").agg(F.min("head").alias("kept"))
+    named = placed.join(kept, "component").select("name", "component", "kept")
+    can_link = (F.col("n_shingles") > 0) & F.col("doc").isNotNull()
+    return (described.join(named, "name", "left")
+            .select("doc", "text_hash", "n_shingles", F.when(can_link, F.col("component")).alias("component"),
+                    F.when(can_link, F.col("kept.doc")).otherwise(F.col("doc")).alias("component_id"), F.when(can_link, F.col("kept")).alias("kept")))
+
+
+def similar_groups(documents: DataFrame, n_words: int = 5, percent: int = 80, doc_col: str = "doc_id",
+                   text_col: str = "text", block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """``doc_col, n_shingles, component_id`` for every row of ``documents``.
+
+    Two documents link when their shingle sets have a Jaccard similarity of ``percent`` or more;
+    ``component_id`` is the smallest id that links reach, the document's own included. NULL texts and
+    texts without words have no shingles and link with nothing. Rows may share an id; each has the
+    group of its own text. A row without an id stays alone, with a NULL component.
+    """
+    grouped = _grouped(documents, n_words, percent, doc_col, text_col, block_shingles)
+    return grouped.select(F.col("doc").alias(doc_col), "n_shingles", "component_id")
+
+
+def keep_one_of_each_group(documents: DataFrame, n_words: int = 5, percent: int = 80, doc_col: str = "doc_id",
+                           text_col: str = "text", block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """``documents`` with one row of each group, that of the smallest id.
+
+    Rows without an id, without words or without a similar row all stay.
+    """
+    grouped = _grouped(documents, n_words, percent, doc_col, text_col, block_shingles).where("component is not null").checkpoint()
+    row = [F.col("doc").alias("_doc"), F.col("text_hash").alias("_text_hash")]
+    extra = grouped.where(F.struct("doc", "text_hash") != F.col("kept")).select(*row).distinct().checkpoint()
+    repeated = grouped.groupBy(*row).count().where("count > 1").drop("count").checkpoint()
+    same = (F.col(doc_col).cast("long") == F.col("_doc")) & (F.xxhash64(text_col) == F.col("_text_hash"))
+    kept = documents.join(broadcast_if_small(extra), same, "left_anti")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(broadcast_if_small(repeated), same).dropDuplicates(["_doc", "_text_hash"]).drop("_doc", "_text_hash")
+    return kept.join(broadcast_if_small(repeated), same, "left_anti").unionByName(once)

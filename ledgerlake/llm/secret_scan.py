@@ -9,6 +9,7 @@ look random but identify things) are set aside. The three fixed forms are report
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -51,9 +52,11 @@ def fixed_spans(text: str) -> Iterator[tuple[str, int, int]]:
 def find_secrets(text: str, tokens: TreeEncoder, min_chars_per_token: float = MIN_CHARS_PER_TOKEN) -> list[tuple[str, int, int]]:
     """All spans ``(kind, start, end)`` in code points, by start and then kind."""
     found = list(fixed_spans(text))
-    covered = sorted((start, end) for _, start, end in found)
+    starts = sorted(start for _, start, _ in found)
+    ends = sorted(end for _, _, end in found)
     for m in KEY_LIKE.finditer(text):
-        if (not any(start < m.end() and m.start() < end for start, end in covered)
+        # No span lies in between when as many have begun before the run's end as had ended by its start.
+        if (bisect_left(starts, m.end()) == bisect_right(ends, m.start())
                 and not KNOWN_IDENTIFIER.fullmatch(m[0])
                 and len(m[0]) / len(tokens.encode(m[0])) < min_chars_per_token):
             found.append(("random", m.start(), m.end()))

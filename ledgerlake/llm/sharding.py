@@ -62,37 +62,38 @@ def draw_matrix(sources: list[int], shards: list[int], seed: int) -> list[list[i
     return matrix
 
 
-def shuffle_into_shards(rows: DataFrame, n_shards: int, key_cols: list[str], seed: int = 0) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """Every row with its ``shard`` (0 to ``n_shards - 1``) and its ``slot`` there (from 0, no gaps).
 
-    Shard sizes differ by one row at most, the first shards being the larger ones. ``key_cols`` tell the
-    rows apart; with them, ``seed`` and the number of shuffle partitions the result is reproducible.
-    Their values may be NULL or repeat: rows with equal keys are dealt out like any others, but meet in
-    one source part. Earlier columns named ``shard`` or ``slot`` are replaced. An empty table stays
-    empty, and shards without rows are possible.
+    Shard sizes differ by one row at most, the first shards being the larger ones. The sources are the
+    partitions that ``rows`` has, and only its place there tells a row apart, so values may be NULL or
+    repeat. ``rows`` must have the same partitions each time that it is computed, as stored tables and
+    checkpoints have; then the result is reproducible too. Earlier columns named ``shard`` or ``slot`` are
+    replaced. An empty table stays empty, and shards without rows are possible.
     """
     spark = rows.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = F.xxhash64(F.lit(seed), *key_cols)
-    kept = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")]).alias("row"),
-                       order.alias("order"), F.pmod(order, F.lit(parts)).cast("int").alias("source"))
-    sizes = dict(kept.groupBy("source").count().collect())
+    sizes = {row[0]: row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()}
     total = sum(sizes.values())
     shards = [total // n_shards + (shard < total % n_shards) for shard in range(n_shards)]
     matrix = draw_matrix([sizes[s] for s in sorted(sizes)], shards, seed)
     ends = [(source, [sum(row[:i + 1]) for i in range(n_shards)]) for source, row in zip(sorted(sizes), matrix)]
     cuts = spark.createDataFrame(ends, "source int, ends array<long>")
 
-    permuted = kept.withColumn("place", F.row_number().over(Window.partitionBy("source").orderBy("order")))
-    sent = (permuted.join(cuts, "source")
-            .withColumn("shard", F.size(F.filter("ends", lambda end: end < F.col("place"))))
+    kept = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")]).alias("row")
+    permuted = (rows.select(kept, F.xxhash64(F.lit(seed), F.monotonically_increasing_id()).alias("order")).sortWithinPartitions("order")
+                .withColumn("source", F.spark_partition_id())
+                .withColumn("place", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1))
+    shard = F.size(F.filter("ends", lambda end: end < F.col("place")))
+    blocks = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / n_shards)
+    sent = (permuted.join(F.broadcast(cuts), "source")
+            .withColumn("shard", F.when(shard < n_shards, shard).otherwise(F.raise_error(F.lit("rows changed their partitions while they were dealt out"))))
             .withColumn("order", F.xxhash64("order", F.lit("second")))
-            .withColumn("block", F.pmod("order", F.lit(math.ceil(parts / n_shards))))
+            .withColumn("block", F.pmod("order", F.lit(blocks)))
             .select("row", "order", "shard", "block"))
     # A shard is permuted as a sequence of blocks, which bounds what one task sorts.
     earlier = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (sent.groupBy("shard", "block").count()
                .select("shard", "block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset")))
     within = F.row_number().over(Window.partitionBy("shard", "block").orderBy("order"))
-    return (sent.withColumn("within", within).join(offsets, ["shard", "block"])
+    return (sent.withColumn("within", within).join(F.broadcast(offsets), ["shard", "block"])
             .select("row.*", "shard", (F.col("offset") + F.col("within") - 1).alias("slot")))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.language import sample_labelled
+from ledgerlake.session import ensure_checkpoint_dir
 
 #: Lengths of the stems that may enter the lexicon; stems from ``FUZZY_LENGTH`` on tolerate one edit.
 STEM_LENGTHS = (4, 8)
@@ -52,8 +53,8 @@ def stem_counts(labelled: DataFrame, text_col: str, label_col: str) -> DataFrame
 
 
 def learn_lexicon(labelled: DataFrame, text_col: str, label_col: str, n_toxic: int, n_harmless: int,
-                  max_stems: int = 500) -> list[str]:
-    """The stems that mark toxic documents, at most ``max_stems``, the surest first.
+                  max_stems: int | None = None) -> list[str]:
+    """The stems that mark toxic documents, the surest first; all of them unless ``max_stems`` is given.
 
     A stem counts when its toxic documents exceed the label's share so far that chance would not
     produce one such stem among all. Of stems that begin alike the shortest stays, lengthened as far as
@@ -67,7 +68,7 @@ def learn_lexicon(labelled: DataFrame, text_col: str, label_col: str, n_toxic: i
     evidence = seen * F.log(rate / share) + F.when(F.col("harmless") > 0, F.col("harmless") * F.log((1 - rate) / (1 - share))).otherwise(0.0)
     frequent = stem_counts(labelled, text_col, label_col).where(F.col("toxic") >= 3)
     surest = (frequent.withColumn("evidence", evidence).where((rate > 0.5) & (F.col("evidence") > 6))
-              .orderBy(F.desc("evidence"), "stem").limit(40 * max_stems).collect())
+              .orderBy(F.desc("evidence"), "stem").collect())
     toxic = {r["stem"]: r["toxic"] for r in surest}
     order = [r["stem"] for r in surest]
     kept: dict[str, None] = {}
@@ -133,7 +134,8 @@ class StemAutomaton:
         def level(state: frozenset) -> int:
             if any(n >= 0 and ends[n] and e == 0 for n, e in state):
                 return EXACT
-            return NEAR if any(n < 0 for n, _ in state) else NONE
+            one_short = any(n >= 0 and e == 0 and any(ends[child] >= FUZZY_LENGTH for child in children[n].values()) for n, e in state)
+            return NEAR if one_short or any(n < 0 for n, _ in state) else NONE
 
         first = frozenset({(0, 0)})
         numbers, queue = {frozenset(): 0, first: 1}, deque([first])
@@ -215,20 +217,25 @@ def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -
     return beta
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", key_col: str = "doc_id",
+def train(documents: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", key_col: str = "doc_id",
           documents_per_label: int = 2000) -> ToxicityModel:
     """Learns from about ``documents_per_label`` whole texts of each label (1 toxic, 0 harmless).
 
-    Rows without a text or label are left out. With only one label, or none, every score is the share
-    of toxic documents (0.5 percent at least, as nothing is known).
+    The sample is drawn from ``labels`` (``key_col, label_col``) alone; its few ids then pick their texts from
+    ``documents``. Of rows that share an id, one counts. Rows without an id, text or label are left out. With
+    only one label, or none, every score is the share of toxic documents (0.5 percent at least, as nothing is
+    known).
     """
-    known = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1))
+    ensure_checkpoint_dir(documents.sparkSession)
+    known = labels.where(F.col(key_col).isNotNull() & F.col(label_col).isin(0, 1)).select(key_col, F.col(label_col).cast("int").alias(label_col))
     n = {row[0]: row[1] for row in known.groupBy(label_col).count().collect()}
-    sample = sample_labelled(known, label_col, documents_per_label, key_col).select(text_col, label_col)
-    n_sample = {label: min(size, documents_per_label) for label, size in n.items()}
+    ids = sample_labelled(known, label_col, documents_per_label, key_col).groupBy(key_col).agg(F.max(label_col).alias(label_col))
+    sample = (documents.where(F.col(text_col).isNotNull()).select(key_col, text_col).join(F.broadcast(ids), key_col)
+              .dropDuplicates([key_col]).select(text_col, label_col).checkpoint())
+    n_sample = {row[0]: row[1] for row in sample.groupBy(label_col).count().collect()}
     automaton = StemAutomaton(learn_lexicon(sample, text_col, label_col, n_sample.get(1, 0), n_sample.get(0, 0)))
-    if len(n) < 2:
-        share = min(max(float(set(n) == {1}), 0.005), 0.995)
+    if len(n_sample) < 2:
+        share = min(max(float(set(n_sample) == {1}), 0.005), 0.995)
         return ToxicityModel(automaton, np.array([np.log(share / (1 - share)), 0, 0, 0, 0]))
     rows = sample.select(F.col(label_col), matches(F.col(text_col), automaton)).collect()
     y = np.array([r[0] for r in rows], float)
