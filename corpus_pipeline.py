@@ -16,9 +16,10 @@ from ledgerlake.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents written in one of the languages that the labelled documents have."""
-    detected = language.detect_languages(docs, language.train(docs))
-    return detected.where(language.in_a_known_language(F.col("detected"))).select(*docs.columns)
+    """Documents written in one of the languages that the labelled documents have; ``lang`` is the one found."""
+    detected = docs.select(F.struct("*").alias("doc"), language.identify(F.col("text"), language.train(docs)).alias("detected"))
+    return (detected.where(language.in_a_known_language(F.col("detected")))
+            .select(*[F.col("detected.lang" if c == "lang" else f"doc.`{c}`").alias(c) for c in docs.columns]))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
