@@ -169,7 +169,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
                 rate[i] = float(bits[best]) / len(text_bytes)
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64()),
                                            pa.array(rate, pa.float64())], names=["lang", "score", "bits_per_byte"])
-    return predict(text)
+    return predict.asNondeterministic()(text)  # else a filter on the result would compute it a second time
 
 
 def detect_languages(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

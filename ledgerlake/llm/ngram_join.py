@@ -30,6 +30,8 @@ from ledgerlake.session import ensure_checkpoint_dir
 
 #: Shingles that one task holds at once; meeting points beyond are split.
 BLOCK_SHINGLES = 4_000_000
+#: Signatures that a task gathers before it passes them on.
+HELD_SIGNATURES = 1 << 18
 #: Weight of a binary search against a step of merging, as measured by the authors of DivideSkip.
 DIVIDE_SKIP_MU = 0.0085
 
@@ -175,8 +177,8 @@ def _signed(num: int, den: int, n_words: int):
     """``signature, name`` for the set of every text; a task reports equal sets once."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        names, found, held = [], [], 0
         for batch in batches:
-            names, found = [], [np.empty(0, np.uint64)]
             for text in batch.column(0):
                 shingles = shingle_set(text.as_py(), n_words)
                 name = set_name(shingles)
@@ -184,9 +186,16 @@ def _signed(num: int, den: int, n_words: int):
                     seen.add(name)
                     names.append(name)
                     found.append(signatures(shingles, num, den))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)),
-                                              pa.array(np.repeat(np.array(names, np.int64), [len(f) for f in found[1:]]))],
-                                             names=["signature", "name"])
+                    held += len(found[-1])
+                if held > HELD_SIGNATURES:
+                    yield rows(names, found)
+                    names, found, held = [], [], 0
+        if names:
+            yield rows(names, found)
+
+    def rows(names: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)),
+                                           pa.array(np.repeat(np.array(names, np.int64), [len(f) for f in found]))], names=["signature", "name"])
     return sign
 
 
@@ -220,9 +229,8 @@ def _grouped(documents: DataFrame, n_words: int, percent: int, doc_col: str, tex
 
     @F.arrow_udf("n_shingles long, name long")
     def describe(texts: pa.Array) -> pa.Array:
-        sets = [shingle_set(t.as_py(), n_words) for t in texts]
-        return pa.StructArray.from_arrays([pa.array([s.size for s in sets], pa.int64()), pa.array([set_name(s) for s in sets], pa.int64())],
-                                          names=["n_shingles", "name"])
+        found = [(len(s), set_name(s)) for t in texts for s in [shingle_set(t.as_py(), n_words)]]
+        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["n_shingles", "name"])
 
     described = docs.select("doc", F.xxhash64("text").alias("text_hash"), describe("text").alias("d")).select("doc", "text_hash", "d.*").checkpoint()
     members = described.where((F.col("n_shingles") > 0) & F.col("doc").isNotNull())
