@@ -1,20 +1,23 @@
 """Appending batches to stored tables: by column name, with generated keys, exactly once.
 
-- ``append_expense_batch`` matches a batch to the expense schema by column name, fills omitted
-  nullable columns with NULL and refuses the whole batch if one of its keys is already stored.
+- ``append_checked`` matches a batch to its table's schema by column name, fills omitted nullable
+  columns with NULL and refuses the whole batch if a row breaks a rule of the table.
 - ``append_with_generated_keys`` numbers a keyless batch after the largest stored key, in a defined
-  order and without gaps, and records the batch so that rerunning it appends nothing.
+  order and without gaps; rerunning it appends nothing.
 - ``assign_exception_ids`` gives every policy-exception row a dense key in load order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.integrity import KEY_RULES, ROW_RULES, check_against_stored, row_rule_findings
 from ledgerlake.operators.keys import assign_ids, next_id
-from ledgerlake.sources.ledger import batch_paths, fingerprint, read_store, record_batch
-from ledgerlake.sources.models import EXPENSE, REPORT
+from ledgerlake.session import new_run_dir
+from ledgerlake.sources.batches import is_stored, read_batch, read_store, write_batch
+from ledgerlake.sources.models import REPORT
+from ledgerlake.sources.sinks import delete_folder
 from ledgerlake.sources.specs import TableSpec
 from ledgerlake.sources.tables import align_by_name, read_table
 
@@ -40,45 +43,55 @@ FROM expense_exception
 """
 
 
-def append_expense_batch(batch: DataFrame, store: str, spec: TableSpec = EXPENSE) -> tuple[bool, DataFrame]:
-    """Append ``batch`` to the expense store, matching columns by name.
+def append_checked(batch: DataFrame, store: str, batch_id: str, spec: TableSpec, parents: dict[str, DataFrame] | None = None,
+                   rules: tuple[str, ...] = ROW_RULES + KEY_RULES) -> tuple[dict[str, int], DataFrame]:
+    """Append a batch to the stored table of ``spec`` unless one of its rows breaks a rule.
 
-    Returns ``(accepted, rows)``: the rows as appended, or an empty frame when the batch is refused
-    because one of its keys is already stored (nothing is appended then).
+    Returns the broken rules, as ``"rule column"`` with the number of rows, and the rows as appended: none
+    if a rule is broken, and then nothing is stored. Columns are matched by name and omitted nullable ones
+    become NULL. Repeating a ``batch_id`` that is stored appends nothing and returns the rows stored then.
+
+    The batch is staged first, and its values are checked while they are written. Keys are compared within
+    the batch and with those stored rows that its key ranges can meet, references with the given ``parents``.
     """
     spark = batch.sparkSession
-    aligned = align_by_name(batch, spec)
-    stored = read_store(spark, store, spec.schema)
-    key = list(spec.primary_key)
-    collides = aligned.join(stored.select(*key), key, "left_semi")
-    if not collides.isEmpty():
-        return False, spark.createDataFrame([], spec.schema)
-    _, folder = record_batch(aligned, store, fingerprint(aligned))
-    return True, spark.read.schema(spec.schema).parquet(folder)
-
-
-def append_with_generated_keys(batch: DataFrame, store: str, spec: TableSpec = REPORT,
+    if is_stored(spark, store, batch_id):
+        return {}, read_batch(spark, store, batch_id, spec.schema)
+    staging, counts = new_run_dir(spark, "staged_batch"), Observation()
+    findings = [(rule, finding) for rule, finding in row_rule_findings(spec) if rule in rules]
+    observed = align_by_name(batch, spec).observe(
+        counts, F.count(F.lit(1)).alias("n"), *[F.count(finding).alias(f"f{i}") for i, (_, finding) in enumerate(findings)],
+        *[F.max(finding["column_name"]).alias(f"c{i}") for i, (_, finding) in enumerate(findings)])
+    observed.write.parquet(staging)
+    found = counts.get
+    broken = {f"{rule} {found[f'c{i}']}": found[f"f{i}"] for i, (rule, _) in enumerate(findings) if found[f"f{i}"]}
+    staged = spark.read.schema(spec.schema).parquet(staging)
+    key_rules = tuple(rule for rule in KEY_RULES if rule in rules)
+    if not broken and key_rules:
+        broken = {f"{r['rule']} {r['column_name']}": r["n_rows"]
+                  for r in check_against_stored(staged, spec, read_store(spark, store, spec.schema), parents, key_rules).collect()}
+    if not broken:
+        write_batch(staged, store, batch_id, spec.primary_key)
+    delete_folder(spark, staging)
+    return broken, spark.createDataFrame([], spec.schema) if broken else read_batch(spark, store, batch_id, spec.schema)
+
+
+def append_with_generated_keys(batch: DataFrame, store: str, batch_id: str, spec: TableSpec = REPORT,
                                order: list[str] | None = None) -> DataFrame:
     """Append a keyless batch, numbering it after the largest stored key; returns the batch's rows.
 
     Rows are numbered in ``order`` (by default the first non-key column, then every other column
-    in declared order), NULL first. The batch is recorded under a content fingerprint, so running
-    the same append again after a stop or a success appends nothing and returns the same rows.
+    in declared order), NULL first. Repeating a ``batch_id`` that is stored appends nothing and returns
+    the same rows; equal batches with ids of their own are both appended.
     """
     spark = batch.sparkSession
-    key = spec.generated_key
-    rest = [c for c in spec.names if c != key]
-    batch = batch.select(*rest)
-    batch_id = fingerprint(batch)
-    known = batch_paths(spark, store)
-    if batch_id not in known:
-        stored = read_store(spark, store, spec.schema)
-        order = order or rest
-        numbered = assign_ids(batch, [F.col(c).asc_nulls_first() for c in order], key, start=next_id(stored, key))
-        _, folder = record_batch(numbered.select(*spec.names), store, batch_id)
-    else:
-        folder = known[batch_id]
-    return spark.read.schema(spec.schema).parquet(folder)
+    if not is_stored(spark, store, batch_id):
+        key = spec.generated_key
+        rest = [c for c in spec.names if c != key]
+        start = next_id(read_store(spark, store, spec.schema), key)
+        numbered = assign_ids(batch.select(*rest), [F.col(c).asc_nulls_first() for c in order or rest], key, start=start)
+        write_batch(numbered.select(*spec.names), store, batch_id, (key,))
+    return read_batch(spark, store, batch_id, spec.schema)
 
 
 REPORT_APPEND_ORDER = ["creation_date", "report_name", "report_purpose", "employee_id", "paid_date", "approve_date",

@@ -1,4 +1,4 @@
-"""Upkeep of the camp records: lookups that are missing, consents that sessions need, former users' data."""
+"""Upkeep of the camp records: missing lookups, consents that sessions need, former users' data, inactive rows, notices."""
 
 from __future__ import annotations
 
@@ -7,11 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.plans.camp_reports import enrolments, uncovered_days
+from ledgerlake.functions.dates import days_before, load_time
+from ledgerlake.functions.timeofday import is_valid_time, time_interval
+from ledgerlake.operators.keys import assign_ids
+from ledgerlake.operators.references import delete_unreferenced
+from ledgerlake.plans.camp_reports import _sec, enrolments, uncovered_days
 from ledgerlake.session import new_run_dir
-from ledgerlake.sources.models import CAMP_USER
-from ledgerlake.sources.sinks import write_version
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.models import CAMP_USER, NOTIFICATIONS
+from ledgerlake.sources.sinks import append_by_name, write_version
+from ledgerlake.sources.tables import create_table, read_table
 
 # Lookup values without a stored table: payments are 1 (paid) or 2 (not paid); there are consent types 1 to 5.
 PAYMENT_STATUSES = (1, 2)
@@ -139,3 +143,80 @@ ORACLE_CASES = [
     (session_consent_coverage_job, SESSION_CONSENT_COVERAGE_SQL),
     (erase_former_camp_users_job, ERASE_FORMER_CAMP_USERS_SQL),
 ]
+
+
+# ---------------------------------------------------------------- inactive rows
+
+CAMP_TABLES = ("camp_user", "student", "staff", "building", "room", "camp_class", "schedule", "student_schedule",
+               "student_payment", "student_permission", "class_permission")
+
+
+def purge_inactive(frames: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The camp tables without inactive rows that nothing needs, and the decision on each inactive row.
+
+    Users, buildings, rooms, classes and sessions have an active flag; students and staff are as inactive as
+    the user that they are.
+    """
+    requested = {name: frames[name].where(~F.col("is_active")) for name in ("camp_user", "building", "room", "camp_class", "schedule")}
+    for name, key in (("student", "student_id"), ("staff", "staff_id")):
+        requested[name] = frames[name].join(requested["camp_user"].select(F.col("user_id").alias(key)), key, "left_semi")
+    return delete_unreferenced(frames, requested)
+
+
+def purge_inactive_camp_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the camp tables without their inactive rows, except those that a remaining row refers to."""
+    remaining, decisions = purge_inactive({name: read_table(spark, root, name) for name in CAMP_TABLES})
+    store = new_run_dir(spark, "purged_camp")
+    for name, rows in remaining.items():
+        write_version(rows, f"{store}/{name}")
+    return decisions
+
+
+# ---------------------------------------------------------------- notices of sessions
+
+def schedule_notifications(schedule: DataFrame, student_schedule: DataFrame, student: DataFrame, camp_user: DataFrame,
+                           now: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """A notice for the day before each active session that has students, and the parents to contact.
+
+    Returns ``notification_id, schedule_id, notify_status, created_date, n_contacts`` and ``notification_id,
+    contact_id``. A student's contact is the first parent, or the second where the first is not a known user.
+    ``notify_status`` tells whether the notice is due at the load time ``now`` (default: the current time).
+    """
+    known = camp_user.select("user_id").distinct()
+    first, second = (known.select(F.col("user_id").alias(name)) for name in ("first_id", "second_id"))
+    contacts = (student.join(first, F.col("primary_parent_id") == F.col("first_id"), "left")
+                .join(second, F.col("secondary_parent_id") == F.col("second_id"), "left")
+                .select("student_id", F.coalesce("first_id", "second_id").alias("contact_id")))
+    due = days_before(F.col("class_date").cast("timestamp_ntz") + time_interval(F.col("start_time")), 1)
+    sessions = schedule.where(F.col("is_active") & is_valid_time(F.col("start_time"))).select("schedule_id", due.alias("created_date"))
+    reached = enrolments(student_schedule).join(contacts, "student_id").select("schedule_id", "contact_id").distinct()
+    counted = sessions.join(reached.groupBy("schedule_id").agg(F.count("contact_id").alias("n_contacts")), "schedule_id")
+    notices = (assign_ids(counted, ["created_date", "schedule_id"], "notification_id")
+               .select(F.col("notification_id").cast("long").alias("notification_id"), "schedule_id",
+                       (F.col("created_date") <= load_time(now)).alias("notify_status"), "created_date", "n_contacts"))
+    return notices, notices.join(reached.where("contact_id is not null"), "schedule_id").select("notification_id", "contact_id")
+
+
+def schedule_notifications_job(spark: SparkSession, root: str, now: str = "2018-07-15 12:00:00") -> DataFrame:
+    """Create the notification table, fill it and store the contacts of each notice beside it."""
+    tables = (read_table(spark, root, name) for name in ("schedule", "student_schedule", "student", "camp_user"))
+    notices, contacts = schedule_notifications(*tables, now)
+    store = new_run_dir(spark, "notifications")
+    append_by_name(notices.drop("n_contacts"), create_table(spark, store, NOTIFICATIONS), NOTIFICATIONS)
+    contacts.write.parquet(f"{store}/contacts")
+    return notices
+
+
+SCHEDULE_NOTIFICATIONS_SQL = f"""
+WITH u AS (SELECT DISTINCT user_id FROM camp_user),
+c AS (SELECT student_id, CASE WHEN primary_parent_id IN (SELECT user_id FROM u) THEN primary_parent_id
+                              WHEN secondary_parent_id IN (SELECT user_id FROM u) THEN secondary_parent_id END AS contact_id
+      FROM student),
+n AS (SELECT schedule_id, COUNT(DISTINCT contact_id) AS n_contacts
+      FROM student_schedule JOIN c USING (student_id) GROUP BY schedule_id),
+s AS (SELECT schedule_id, CAST(class_date AS TIMESTAMP) + to_seconds({_sec('start_time')}) - INTERVAL 1 DAY AS created_date
+      FROM schedule WHERE is_active AND {_sec('start_time')} IS NOT NULL)
+SELECT row_number() OVER (ORDER BY created_date, schedule_id) AS notification_id, schedule_id,
+       created_date <= TIMESTAMP '2018-07-15 12:00:00' AS notify_status, created_date, n_contacts
+FROM s JOIN n USING (schedule_id)
+"""

@@ -1,10 +1,10 @@
 """Checked, all-or-nothing loads of a whole model into a versioned typed store.
 
-The store layout is ``<store>/<version>/<table>`` plus ``<store>/_current`` naming the live
-version. A load evaluates every rule on every table (on the executors), decides on the driver from
-one summary row per table, and only then writes the tables parents-first into a fresh version
-folder. Stored row counts are verified before ``_current`` is switched, so readers never see a
-partial model and a refused or failed load leaves the earlier store untouched.
+The store layout is ``<store>/<version>/<table>`` plus ``<store>/_current`` naming the live version. A
+load writes the converted rows into a fresh version folder, evaluates every rule on what it wrote (on the
+executors) and decides on the driver from one summary row per table. Only then is ``_current`` switched,
+or the folder removed, so readers never see a partial model and a refused or failed load leaves the
+earlier store untouched.
 """
 
 from __future__ import annotations
@@ -12,14 +12,15 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.functions.timeofday import time_interval
 from ledgerlake.operators.integrity import FLAGS, flag_violations, input_summary
 from ledgerlake.session import ensure_checkpoint_dir, work_root
 from ledgerlake.sources.models import CAMP_FEED, EXPENSE, EXPENSE_MODEL
-from ledgerlake.sources.sinks import current_path, read_text, write_text, write_version
+from ledgerlake.sources.sinks import current_path, delete_folder, read_text, write_text, write_version
 from ledgerlake.sources.specs import Model
 from ledgerlake.sources.tables import UNCONVERTED, convert_rows, read_model
 
@@ -39,37 +40,39 @@ def summarize(frames: dict[str, DataFrame], model: Model) -> DataFrame:
 
 def load_model(frames: dict[str, DataFrame], model: Model, store: str,
                transforms: dict[str, callable] | None = None) -> DataFrame:
-    """Check every table of ``model`` and write all of them only if no row breaks a rule.
+    """Check every table of ``model`` and publish all of them only if no row breaks a rule.
 
     Values are first converted to their declared types (numbers, dates and flags may arrive as text);
-    a value that does not convert makes its row bad. ``transforms`` optionally converts a table to its stored form (after checking). Returns one row
-    per table: ``table_name, n_input, n_bad, written``.
+    a value that does not convert makes its row bad. The converted rows are staged, so that the source is
+    read once and the rows checked are the rows stored. ``transforms`` optionally turns a staged table into
+    its stored form after the check. Returns one row per table: ``table_name, n_input, n_bad, written``.
     """
-    spark = next(iter(frames.values())).sparkSession
-    frames = {t.name: convert_rows(frames[t.name], t) for t in model.tables}
-    summary = {r["table_name"]: (r["n_input"], r["n_bad"]) for r in summarize(frames, model).collect()}
+    spark, transforms = next(iter(frames.values())).sparkSession, transforms or {}
+    version = f"v-{uuid.uuid4().hex}"
+    path, staged, n_read = f"{store}/{version}", {}, {}
+    for spec in (t for level in model.load_order() for t in level):
+        folder, read = f"{path}/{'staged_' * (spec.name in transforms)}{spec.name}", Observation()
+        convert_rows(frames[spec.name], spec).observe(read, F.count(F.lit(1)).alias("n")).write.parquet(folder)
+        n_read[spec.name] = read.get["n"]
+        staged[spec.name] = spark.read.schema(spec.schema.add(UNCONVERTED, T.ArrayType(T.StringType()))).parquet(folder)
+    summary = {r["table_name"]: (r["n_input"], r["n_bad"]) for r in summarize(staged, model).collect()}
+    if any(n != n_read[name] for name, (n, _) in summary.items()):
+        raise RuntimeError(f"rows read {n_read}, rows staged {summary}")
     ok = all(n_bad == 0 for _, n_bad in summary.values())
     if ok:
-        version = f"v-{uuid.uuid4().hex}"
-        for level in model.load_order():
-            for spec in level:
-                stored = frames[spec.name].drop(UNCONVERTED)
-                if transforms and spec.name in transforms:
-                    stored = transforms[spec.name](stored)
-                stored.write.mode("errorifexists").parquet(f"{store}/{version}/{spec.name}")
-        for spec in model.tables:
-            n = spark.read.parquet(f"{store}/{version}/{spec.name}").count()
-            if n != summary[spec.name][0]:
-                raise RuntimeError(f"{spec.name}: stored {n} rows, read {summary[spec.name][0]}")
+        for name, transform in transforms.items():
+            transform(staged[name]).write.parquet(f"{path}/{name}")
         write_text(spark, f"{store}/_current", version)
-    rows = [(t.name, summary[t.name][0], summary[t.name][1], ok) for t in model.tables]
+    else:
+        delete_folder(spark, path)
+    rows = [(t.name, *summary[t.name], ok) for t in model.tables]
     return spark.createDataFrame(rows, LOAD_SUMMARY_SCHEMA)
 
 
 def stored_table(spark: SparkSession, store: str, name: str) -> DataFrame | None:
     """A table of the live version of a store, or None when nothing was ever stored."""
     path = current_path(spark, store)
-    return None if path is None else spark.read.parquet(f"{path}/{name}")
+    return None if path is None else spark.read.parquet(f"{path}/{name}").drop(UNCONVERTED)
 
 
 def stored_version(spark: SparkSession, store: str) -> str | None:

@@ -27,6 +27,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in the same run, such as a staged copy."""
+    fs, jpath = filesystem(spark, path)
+    fs.delete(jpath, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, jpath = filesystem(spark, path)
     out = fs.create(jpath, True)

@@ -1,13 +1,12 @@
 """Streaming sources and exactly-once sinks.
 
 Feeds are file streams read with the declared schema (nothing inferred). Sinks are ``foreachBatch``
-writers into ledger stores (``ledgerlake.sources.ledger``): every micro-batch is recorded under its
-batch id, so a restart that replays a batch after a crash finds it recorded and writes nothing
-twice, while the query checkpoint records source progress. Readers see recorded batches only.
+writers (``ledgerlake.sources.batches``): every micro-batch is one partition under its batch id, so a
+restart that replays a batch after a crash replaces it and nothing counts twice, while the query
+checkpoint records source progress.
 
-Aggregates run in ``update`` mode; their sink is an upsert log of changed rows tagged with the batch
-id, and ``read_latest`` returns the newest row per key. ``compact_log`` folds a long log into a
-segment of their newest rows, so many small batches are read as few larger files.
+Aggregates run in ``update`` mode; each batch stores the rows that changed, and ``read_latest`` returns
+the newest row per key.
 """
 
 from __future__ import annotations
@@ -18,13 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.sources.ledger import compact_store, read_store, record_batch
+from ledgerlake.sources.batches import BATCH, read_batches, write_batch
 from ledgerlake.sources.sinks import filesystem
 from ledgerlake.sources.specs import TableSpec
 from ledgerlake.sources.tables import spec_of, table_path
 
-BATCH_COL = "_batch"
-
 
 def read_feed(spark: SparkSession, folder: str, spec: TableSpec | str, glob: str | None = None,
               max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,50 +53,20 @@ def day_event_time(ts_ntz: str) -> Column:
     return F.to_date(F.col(ts_ntz)).cast("timestamp")
 
 
-def _batch_id(batch_id: int) -> str:
-    return f"{batch_id:012d}"
-
-
 def append_sink(store: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """``foreachBatch`` function appending each micro-batch once to the ledger store."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        out = prepare(df) if prepare else df
-        record_batch(out, store, _batch_id(batch_id))
-    return write
-
-
-def upsert_log_sink(store: str):
-    """``foreachBatch`` function logging the changed rows of an ``update``-mode aggregate."""
+    """``foreachBatch`` function that stores each micro-batch as one partition, also when it is replayed."""
     def write(df: DataFrame, batch_id: int) -> None:
-        record_batch(df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), store, _batch_id(batch_id))
+        write_batch(prepare(df) if prepare else df, store, f"{batch_id:012d}")
     return write
 
 
-def logged_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
-
-
 def read_latest(spark: SparkSession, store: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The newest logged row per key (the current value of each aggregate)."""
-    return newest_per_key(read_store(spark, store, logged_schema(schema)), schema, keys)
-
-
-def newest_per_key(rows: DataFrame, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The newest stored row per key (the current value of each aggregate)."""
     values = [f.name for f in schema.fields if f.name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(BATCH_COL, *values)).alias("_v"))
+    latest = read_batches(spark, store, schema).groupBy(*keys).agg(F.max(F.struct(BATCH, *values)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*schema.fieldNames())
 
 
-def compact_log(spark: SparkSession, store: str, schema: T.StructType, keys: list[str], every: int = 20) -> bool:
-    """Fold the pending part of an upsert log into its newest row per key (keeping each row's batch id)."""
-    def fold(rows: DataFrame) -> DataFrame:
-        values = [f.name for f in schema.fields if f.name not in keys]
-        latest = rows.groupBy(*keys).agg(F.max(F.struct(BATCH_COL, *values)).alias("_v"))
-        return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in (*values, BATCH_COL)]).select(
-            *logged_schema(schema).fieldNames())
-    return compact_store(spark, store, logged_schema(schema), every, fold)
-
-
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

@@ -1,4 +1,4 @@
-"""Streaming versions of the report jobs, each ending in an exactly-once ledger store.
+"""Streaming versions of the report jobs, each ending in a table that holds every batch once.
 
 Each ``stream_*`` function takes the feed as a streaming DataFrame (plus fixed lookups), a state
 folder for the query checkpoint and the output store, runs the stream over what is available and
@@ -20,11 +20,10 @@ from ledgerlake.operators.integrity import FLAGS, ROW_RULES, flag_violations
 from ledgerlake.plans.corrections import resolve_reports
 from ledgerlake.plans.expense_reports import MONEY_SUM
 from ledgerlake.session import ensure_checkpoint_dir, new_run_dir
-from ledgerlake.sources.ledger import compact_store, read_store
+from ledgerlake.sources.batches import read_store
 from ledgerlake.sources.models import REPORT
 from ledgerlake.sources.tables import read_table
-from ledgerlake.streaming.feeds import (append_sink, compact_log, day_event_time, read_latest,
-                                        run_available, read_stored_feed, upsert_log_sink)
+from ledgerlake.streaming.feeds import append_sink, day_event_time, read_latest, read_stored_feed, run_available
 
 # Longest lateness the daily aggregates must absorb, with a day of margin for day-level event time.
 REPORT_LATENESS = "401 days"
@@ -65,9 +64,6 @@ def stream_checked_report_load(feed: DataFrame, employee: DataFrame, expense: Da
 
     run_available(spark, feed.writeStream.foreachBatch(write), f"{state}/checkpoint",
                   state_partitions=state_partitions)
-    # Many small per-batch folders are folded into one snapshot now and then (rows kept as they are).
-    compact_store(spark, accepted_store, REPORT.schema)
-    compact_store(spark, quarantine_store, QUARANTINE_SCHEMA)
     return read_store(spark, accepted_store, REPORT.schema)
 
 
@@ -96,9 +92,8 @@ def stream_daily_approved_spend(feed: DataFrame, employee: DataFrame, state: str
            .agg(F.count(F.lit(1)).alias("n_reports"),
                 F.sum("employee_amount_reimbursement").cast(MONEY_SUM).alias("spent"))
            .select("employee_id", "day", "n_reports", "spent"))
-    run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
+    run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(append_sink(f"{state}/out")),
                   f"{state}/checkpoint", state_partitions=state_partitions)
-    compact_log(feed.sparkSession, f"{state}/out", DAILY_SPEND_SCHEMA, ["employee_id", "day"])
     sums = read_latest(feed.sparkSession, f"{state}/out", DAILY_SPEND_SCHEMA, ["employee_id", "day"])
     return (sums.join(employee.select("employee_id", "cost_center"), "employee_id")
             .groupBy("cost_center", "day")
@@ -120,9 +115,8 @@ def stream_daily_currency_totals(feed: DataFrame, state: str,
                         F.col("expense_currency").alias("currency"))
            .agg(F.count(F.lit(1)).alias("n_expenses"), F.sum("expense_amount").cast(MONEY_SUM).alias("total_amount"))
            .select("day", "currency", "n_expenses", "total_amount"))
-    run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
+    run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(append_sink(f"{state}/out")),
                   f"{state}/checkpoint", state_partitions=state_partitions)
-    compact_log(feed.sparkSession, f"{state}/out", CURRENCY_TOTALS_SCHEMA, ["day", "currency"])
     return read_latest(feed.sparkSession, f"{state}/out", CURRENCY_TOTALS_SCHEMA, ["day", "currency"])
 
 
@@ -137,9 +131,8 @@ def stream_exception_counts(feed: DataFrame, state: str,
     agg = (feed.groupBy("exception_code")
            .agg(F.count(F.lit(1)).alias("n_rows"),
                 F.sum(F.when(severity_is_high(F.col("severity_level")), 1).otherwise(0)).cast("bigint").alias("n_high")))
-    run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
+    run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(append_sink(f"{state}/out")),
                   f"{state}/checkpoint", state_partitions=state_partitions)
-    compact_log(feed.sparkSession, f"{state}/out", EXCEPTION_COUNTS_SCHEMA, ["exception_code"])
     return read_latest(feed.sparkSession, f"{state}/out", EXCEPTION_COUNTS_SCHEMA, ["exception_code"])
 
 
@@ -156,9 +149,8 @@ def stream_session_enrolments(feed: DataFrame, state: str,
     """
     agg = (feed.select("schedule_id", "student_id").where("student_id is not null").dropDuplicates(["schedule_id", "student_id"])
            .groupBy("schedule_id").agg(F.count(F.lit(1)).alias("n_students")))
-    run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(upsert_log_sink(f"{state}/out")),
+    run_available(agg.sparkSession, agg.writeStream.outputMode("update").foreachBatch(append_sink(f"{state}/out")),
                   f"{state}/checkpoint", state_partitions=state_partitions, large_state=True)
-    compact_log(feed.sparkSession, f"{state}/out", SESSION_ENROLMENTS_SCHEMA, ["schedule_id"])
     return read_latest(feed.sparkSession, f"{state}/out", SESSION_ENROLMENTS_SCHEMA, ["schedule_id"])
 
 
@@ -168,13 +160,12 @@ def stream_report_upsert(feed: DataFrame, state: str,
                          state_partitions: int | None = None) -> DataFrame:
     """Maintain one row per report_id from the feed; resent and corrected rows resolve as in a batch merge.
 
-    Each micro-batch is resolved on its own and logged; the keyed table is the resolution of the
-    log. Resolution keeps a maximum, so the result does not depend on arrival order or batch sizes.
+    Each micro-batch is resolved on its own and stored; the keyed table is the resolution of all
+    batches. Resolution keeps a maximum, so the result does not depend on arrival order or batch sizes.
     """
     run_available(feed.sparkSession, feed.writeStream.foreachBatch(append_sink(f"{state}/log", resolve_reports)),
                   f"{state}/checkpoint", state_partitions=state_partitions)
     spark = feed.sparkSession
-    compact_store(spark, f"{state}/log", REPORT.schema, fold=resolve_reports)
     return resolve_reports(read_store(spark, f"{state}/log", REPORT.schema))
 
 

@@ -1,12 +1,14 @@
 """The approval model is measured on held-out decided reports: loss, calibration and a planted signal."""
 
 import os
+from datetime import datetime, timedelta
+from decimal import Decimal as D
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import approval_model as am
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.tables import from_rows, read_table
 
 
 def _log_loss(df, p):
@@ -53,4 +55,19 @@ def test_scores_every_pending_report_once(spark, small_root):
     pending = feats.where("pending").count()
     rows = out.collect()
     assert len(rows) == pending == len({r.report_id for r in rows})
-    assert all(0.0 <= r.p_approve <= 1.0 for r in rows)
+    assert all(0.0 <= r.approval_likelihood <= 1.0 for r in rows)
+    assert out.columns == ["report_id", "approval_likelihood"]
+
+
+def test_labels_and_error_of_decided_reports(spark, small_root):
+    def row(i, created, approve_by=None, approve_date=None):
+        return (i, "r", "p", 1, created, None, approve_date, 0, None, True, approve_by, D("1.00"), None)
+    latest = datetime(2018, 5, 1)
+    report = from_rows(spark, "report", [
+        row(1, latest), row(2, latest - timedelta(days=60)), row(3, latest - timedelta(days=59)),
+        row(4, latest, approve_date=latest), row(4, latest, "Zoe")])  # the row without a date is the greater one
+    tables = [read_table(spark, small_root, n) for n in ("report", "employee", "expense")]
+    labels = {r.report_id: r.label for r in am.claim_features(report, *tables[1:]).collect()}
+    assert labels == {1: None, 2: 0.0, 3: None, 4: 1.0}
+    error = am.approval_likelihood(*tables)[1].first()
+    assert error.n > 0 and 0 < error.log_loss < 1.1 * error.base_log_loss

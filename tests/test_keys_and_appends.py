@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.keys import assign_ids
-from ledgerlake.plans.appends import append_expense_batch, append_with_generated_keys
-from ledgerlake.sources.ledger import batch_paths, read_store, record_batch
-from ledgerlake.sources.models import EXPENSE
+from ledgerlake.operators.integrity import within_ranges
+from ledgerlake.plans.appends import append_checked, append_with_generated_keys
+from ledgerlake.sources.batches import read_batch, read_store, write_batch
+from ledgerlake.sources.models import EXPENSE, REPORT
 from ledgerlake.sources.tables import from_rows
 
 
@@ -46,46 +47,69 @@ def _report_rows(n, base=datetime(2019, 2, 1)):
     return [(None, f"r{i}", "p", 1, base, None, None, 0, None, True, None, D("1.00"), None) for i in range(n)]
 
 
-def test_generated_key_append_runs_once(spark, scratch):
+def test_a_repeated_append_counts_once_and_equal_batches_twice(spark, scratch):
     stored = from_rows(spark, "report", [(40, "old", "p", 1, datetime(2018, 1, 1), None, None, 0, None, True, None,
                                           D("1.00"), None)])
-    record_batch(stored, scratch, "initial")
+    write_batch(stored, scratch, "initial")
     batch = from_rows(spark, "report", _report_rows(3)).drop("report_id")
-    first = sorted(r.report_id for r in append_with_generated_keys(batch, scratch).collect())
-    assert first == [41, 42, 43]
-    again = sorted(r.report_id for r in append_with_generated_keys(batch, scratch).collect())
-    assert again == first
-    assert len(batch_paths(spark, scratch)) == 2
-    assert read_store(spark, scratch, stored.schema).count() == 4
-
-
-def test_expense_append_by_name_and_refusal(spark, scratch):
-    def row(i):
-        return (i, False, "Meal", 1, D("2.50"), "USD", True, datetime(2018, 5, 1))
-    record_batch(from_rows(spark, "expense", [row(1), row(2)]), scratch, "initial")
-    batch = from_rows(spark, "expense", [row(3)]).drop("is_deleted_flag")
-    batch = batch.select(*reversed(batch.columns))
-    ok, rows = append_expense_batch(batch, scratch)
-    got = rows.collect()
-    assert ok and len(got) == 1 and got[0].is_deleted_flag is None and got[0].expense_amount == D("2.50")
-    assert rows.columns == EXPENSE.names
-    clash = from_rows(spark, "expense", [row(2), row(9)]).drop("is_deleted_flag")
-    ok, rows = append_expense_batch(clash, scratch)
-    assert not ok and rows.count() == 0
-    assert read_store(spark, scratch, EXPENSE.schema).count() == 3
 
+    def append(batch_id):
+        return sorted(r.report_id for r in append_with_generated_keys(batch, scratch, batch_id).collect())
+    assert append("monday") == [41, 42, 43] and append("tuesday") == [44, 45, 46]
+    assert append("monday") == [41, 42, 43]
+    assert read_store(spark, scratch, stored.schema).count() == 7
 
-def test_compacted_append_store_keeps_rows_and_idempotence(spark, scratch):
-    from ledgerlake.sources.ledger import compact_store
-    stored = from_rows(spark, "report", [(40, "old", "p", 1, datetime(2018, 1, 1), None, None, 0, None, True, None,
-                                          D("1.00"), None)])
-    record_batch(stored, scratch, "initial")
-    batch = from_rows(spark, "report", _report_rows(3)).drop("report_id")
-    append_with_generated_keys(batch, scratch)
-    assert compact_store(spark, scratch, stored.schema, every=1)
-    assert read_store(spark, scratch, stored.schema).count() == 4
-    again = sorted(r.report_id for r in append_with_generated_keys(batch, scratch).collect())
-    assert again == [41, 42, 43] and read_store(spark, scratch, stored.schema).count() == 4
-    more = from_rows(spark, "report", _report_rows(2, base=datetime(2019, 3, 1))).drop("report_id")
-    assert sorted(r.report_id for r in append_with_generated_keys(more, scratch).collect()) == [44, 45]
-    assert read_store(spark, scratch, stored.schema).count() == 6
+
+def test_a_retried_batch_replaces_what_it_left(spark, scratch):
+    rows = from_rows(spark, "report", _report_rows(5)).coalesce(1)
+    write_batch(rows.limit(2), scratch, "b1")
+    write_batch(rows.limit(1), scratch, "b2")
+    write_batch(rows, scratch, "b1")
+    assert read_store(spark, scratch, rows.schema).count() == 6 and read_batch(spark, scratch, "b1", rows.schema).count() == 5
+
+
+def _expense(i, category="Meal"):
+    return (i, False, category, 1, D("2.50"), "USD", True, datetime(2018, 5, 1))
+
+
+def test_expense_append_by_name(spark, scratch):
+    write_batch(from_rows(spark, "expense", [_expense(1), _expense(2)]), scratch, "initial")
+    batch = from_rows(spark, "expense", [_expense(3)]).drop("is_deleted_flag")
+    broken, rows = append_checked(batch.select(*reversed(batch.columns)), scratch, "b", EXPENSE)
+    got = rows.collect()
+    assert not broken and len(got) == 1 and got[0].is_deleted_flag is None and got[0].expense_amount == D("2.50")
+    assert rows.columns == EXPENSE.names
+    again, rows = append_checked(batch, scratch, "b", EXPENSE)
+    assert not again and rows.collect() == got and read_store(spark, scratch, EXPENSE.schema).count() == 3
+
+
+def test_a_batch_with_one_bad_row_stores_nothing(spark, scratch):
+    write_batch(from_rows(spark, "expense", [_expense(1), _expense(2)]), scratch, "initial")
+    bad = {"stored key": ([_expense(2), _expense(9)], {"primary_key expense_id": 1}),
+           "repeated key": ([_expense(7), _expense(7), _expense(8)], {"primary_key expense_id": 2}),
+           "missing": ([_expense(5, None), _expense(6)], {"not_null expense_category": 1}),
+           "too long": ([_expense(5, "x" * 21), _expense(6)], {"length expense_category": 1})}
+    for name, (rows, want) in bad.items():
+        broken, stored = append_checked(from_rows(spark, "expense", rows), scratch, name, EXPENSE)
+        assert broken == want and stored.count() == 0, name
+    assert read_store(spark, scratch, EXPENSE.schema).count() == 2
+
+
+def test_appended_references_are_checked(spark, scratch):
+    rows = from_rows(spark, "report", [(1, "r", "p", 5, datetime(2018, 1, 1), None, None, 0, None, True, None, D("1.00"), None)])
+    parents = {"employee": spark.createDataFrame([(4,)], "employee_id long")}
+    assert append_checked(rows, scratch, "b", REPORT, parents)[0] == {"foreign_key employee_id": 1}
+    assert append_checked(rows.withColumn("employee_id", F.lit(4)), scratch, "b", REPORT, parents)[0] == {}
+
+
+def test_only_stored_rows_near_the_batch_are_read(spark, scratch):
+    stored = spark.range(100_000).select(*[(F.col("id") if c.name == "expense_id" else F.lit(None)).cast(c.dtype).alias(c.name) for c in EXPENSE.columns])
+    write_batch(stored, scratch, "initial", ("expense_id",))
+    batch = from_rows(spark, "expense", [_expense(i) for i in (10, 11, 70_000, 200_000)])
+    near = within_ranges(read_store(spark, scratch, EXPENSE.schema), batch, "expense_id")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = near._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(expense_id,70000)" in plan and near.count() == 3

@@ -8,9 +8,10 @@ import pytest
 
 from helpers import assert_same_rows, bag, duck_for
 from ledgerlake.plans.corrections import MERGE_REPORT_CORRECTIONS_SQL
+from ledgerlake.sources.batches import read_store
 from ledgerlake.sources.tables import read_table
 from ledgerlake.streaming import jobs
-from ledgerlake.streaming.feeds import read_feed
+from ledgerlake.streaming.feeds import append_sink, read_feed
 
 
 def _split_feed(src: str, folder: str, parts: int, order: str) -> list:
@@ -84,44 +85,9 @@ def test_checked_load_accepted_plus_quarantined_is_input(spark, small_root, feed
     assert bag(accepted.collect()) + bag(quarantined.select(*cols).collect()) == bag(fed.select(*cols).collect())
 
 
-def test_compacted_logs_read_the_same(spark, small_root, feed_dir, scratch):
-    from ledgerlake.streaming.feeds import compact_log, read_latest
-    files = _split_feed(f"{small_root}/expense_exception.parquet", feed_dir, 5, "exception_code")
-    for path, rows in files[:3]:
-        pq.write_table(rows, path)
-    jobs.stream_exception_counts(read_feed(spark, feed_dir, "expense_exception", max_files_per_trigger=1), scratch)
-    assert compact_log(spark, f"{scratch}/out", jobs.EXCEPTION_COUNTS_SCHEMA, ["exception_code"], every=2)
-    for path, rows in files[3:]:
-        pq.write_table(rows, path)
-    out = jobs.stream_exception_counts(read_feed(spark, feed_dir, "expense_exception", max_files_per_trigger=1),
-                                       scratch)
-    assert compact_log(spark, f"{scratch}/out", jobs.EXCEPTION_COUNTS_SCHEMA, ["exception_code"], every=1)
-    after = read_latest(spark, f"{scratch}/out", jobs.EXCEPTION_COUNTS_SCHEMA, ["exception_code"])
-    con = duck_for(small_root)
-    con.execute(f"CREATE OR REPLACE VIEW expense_exception AS SELECT * FROM read_parquet('{feed_dir}/*.parquet')")
-    assert_same_rows(out, con, jobs.STREAM_EXCEPTION_COUNTS_SQL)
-    assert bag(after.collect()) == bag(out.collect())
-
-
-def test_compacted_report_upsert_reads_the_same(spark, small_root, feed_dir, scratch):
-    from ledgerlake.plans.corrections import resolve_reports
-    from ledgerlake.sources.ledger import compact_store
-    from ledgerlake.sources.models import REPORT
-    files = _split_feed(f"{small_root}/report.parquet", feed_dir, 4, "report_id")
-    out = _run_twice(spark, files, feed_dir, "report", jobs.stream_report_upsert, scratch)
-    assert compact_store(spark, f"{scratch}/log", REPORT.schema, every=1, fold=resolve_reports)
-    again = jobs.stream_report_upsert(read_feed(spark, feed_dir, "report"), scratch)
-    assert bag(again.collect()) == bag(out.collect())
-    assert_same_rows(again, duck_for(small_root), MERGE_REPORT_CORRECTIONS_SQL)
-
-
-def test_checked_load_compaction_keeps_every_row(spark, small_root, feed_dir, scratch):
-    from ledgerlake.sources.ledger import compact_store, read_store
-    from ledgerlake.sources.models import REPORT
-    files = _split_feed(f"{small_root}/report.parquet", feed_dir, 4, "report_id")
-    employee, expense = read_table(spark, small_root, "employee"), read_table(spark, small_root, "expense")
-    accepted = _run_twice(spark, files, feed_dir, "report",
-                          lambda feed, state: jobs.stream_checked_report_load(feed, employee, expense, state), scratch)
-    before = bag(accepted.collect())
-    assert compact_store(spark, f"{scratch}/accepted", REPORT.schema, every=1)
-    assert bag(read_store(spark, f"{scratch}/accepted", REPORT.schema).collect()) == before
+def test_a_replayed_batch_counts_once(spark, small_root, scratch):
+    rows = read_table(spark, small_root, "expense_exception")
+    sink = append_sink(scratch)
+    for batch_id in (0, 1, 1, 0):
+        sink(rows.limit(20), batch_id)
+    assert read_store(spark, scratch, rows.schema).count() == 40
