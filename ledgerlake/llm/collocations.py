@@ -98,13 +98,25 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs; the name 0 counts all words of the language."""
     for language, text in _blocks(batches):
         words = Words(text, language)
-        names, first, n = np.unique(words.names, return_index=True, return_counts=True)
-        spelt = pa.Array.from_buffers(pa.large_binary(), len(words.names), [None, pa.py_buffer(words.ends.astype(np.int64)), pa.py_buffer(words.letters)])
-        yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array([language] * len(names), pa.string()),
-                                          spelt.take(pa.array(first)).cast(pa.large_string()).cast(pa.string()), pa.array(n)],
-                                         names=["name", "lang", "word", "n"])
+        names, n = np.unique(words.names, return_counts=True)
+        names, n = np.append(names, np.uint64(0)), np.append(n, len(words.names))
+        yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array([language] * len(names), pa.string()), pa.array(n)],
+                                         names=["name", "lang", "n"])
+
+
+def _spell(wanted: Filter):
+    """``name, word`` for words that may be wanted."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for language, text in _blocks(batches):
+            words = Words(text, language)
+            at = np.flatnonzero(wanted.may_have(words.names))
+            names, first = np.unique(words.names[at], return_index=True)
+            spelt = [words.letters[words.ends[i]:words.ends[i + 1]].tobytes().decode() for i in at[first]]
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(spelt, pa.string())], names=["name", "word"])
+    return spell
 
 
 def _count_pairs(frequent: Filter):
@@ -174,10 +186,14 @@ def read_subtree(path: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield path[:depth, first[reaches]], totals[reaches]
 
 
-def _subtrees(depth: int):
+def _subtrees(depth: int, min_count: int, large: Filter):
+    """Counts of the nodes of a group. A rare node is left out unless other groups may have a part of it."""
     def count(leaves: pa.Table) -> pa.Table:
         path = np.stack([leaves.column(c).to_numpy() for c in _columns(depth)])
-        found = list(read_subtree(path, leaves.column("n").to_numpy()))
+        found = []
+        for nodes, n in read_subtree(path, leaves.column("n").to_numpy()):
+            kept = (n >= min_count) | large.may_have(_name(nodes[:2].view(np.uint64)))
+            found.append((nodes[:, kept], n[kept]))
         words = [pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * len(nodes)), pa.array(nodes.T.ravel()))
                  for nodes, n in found]
         return pa.table({"words": pa.chunked_array(words), "n": pa.chunked_array([pa.array(n) for _, n in found])})
@@ -188,21 +204,21 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int = MAX_WORDS,
                   group_leaves: int = GROUP_LEAVES) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Counts from the columns ``lang, text`` (neither NULL).
 
-    Returns ``lang, total`` (all words), ``name, lang, word, n`` for the frequent words, and ``words, n`` for
-    the frequent phrases of two words or more, where ``words`` are names. Names tell languages apart.
+    Returns ``lang, total`` (all words), ``name, lang, n`` for the frequent words, and ``words, n`` for the
+    frequent phrases of two words or more, where ``words`` are names. Names tell languages apart.
     """
     ensure_checkpoint_dir(texts.sparkSession)
-    words = (texts.mapInArrow(_count_words, "name long, lang string, word string, n long")
-             .groupBy("name", "lang", "word").agg(F.sum("n").alias("n")).checkpoint())
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = words.where(F.col("n") >= min_count)
+    words = (texts.mapInArrow(_count_words, "name long, lang string, n long").groupBy("name", "lang").agg(F.sum("n").alias("n"))
+             .where((F.col("n") >= min_count) | (F.col("name") == 0)).checkpoint())
+    totals, frequent = words.where("name = 0").select("lang", F.col("n").alias("total")), words.where("name != 0")
     pairs = (texts.mapInArrow(_count_pairs(Filter(frequent)), "name long, n long")
              .groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).checkpoint())
     most, parallel = pairs.agg(F.sum("n")).first()[0] or 0, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = _count_leaves(Filter(pairs), Filter(pairs.where(F.col("n") > group_leaves)), max(-(-2 * most // group_leaves), parallel), max_words)
+    large = Filter(pairs.where(F.col("n") > group_leaves))
+    count = _count_leaves(Filter(pairs), large, max(-(-2 * most // group_leaves), parallel), max_words)
     leaves = texts.mapInArrow(count, ", ".join(["group int", *(f"{c} long" for c in (*_columns(max_words), "n"))]))
     # The nodes above extended prefixes are in several groups.
-    phrases = (leaves.groupBy("group").applyInArrow(_subtrees(max_words), "words array<long>, n long")
+    phrases = (leaves.groupBy("group").applyInArrow(_subtrees(max_words, min_count, large), "words array<long>, n long")
                .groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).checkpoint())
     return totals, frequent, phrases
 
@@ -245,7 +261,9 @@ def mine_collocations(documents: DataFrame, min_count: int = 100, per_language:
 
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
     near = scored.withColumn("rank", F.rank().over(best)).where(F.col("rank") <= per_language).drop("rank").checkpoint()
-    spelt = (near.select("words", F.posexplode("words").alias("at", "name")).join(words.select("name", "word"), "name")
+    named = near.select("words", F.posexplode("words").alias("at", "name"))
+    spelling = texts.mapInArrow(_spell(Filter(named)), "name long, word string").distinct()
+    spelt = (named.join(spelling, "name")
              .groupBy("words").agg(F.array_join(F.sort_array(F.collect_list(F.struct("at", "word")))["word"], " ").alias("phrase")))
     return (near.join(spelt, "words").withColumn("rank", F.row_number().over(best.orderBy(F.desc("score"), F.desc("a"), "phrase")))
             .where(F.col("rank") <= per_language)
