@@ -15,6 +15,9 @@ import random
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows of a shard that one task puts in order at a time.
+BLOCK_ROWS = 100_000
+
 
 def draw_hypergeometric(rng: random.Random, good: int, bad: int, draws: int) -> int:
     """How many of ``draws`` balls are good, drawn without return from ``good`` and ``bad`` ones.
@@ -84,7 +87,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
                 .withColumn("source", F.spark_partition_id())
                 .withColumn("place", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1))
     shard = F.size(F.filter("ends", lambda end: end < F.col("place")))
-    blocks = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / n_shards)
+    blocks = math.ceil(max(int(spark.conf.get("spark.sql.shuffle.partitions")), total / BLOCK_ROWS) / n_shards)
     sent = (permuted.join(F.broadcast(cuts), "source")
             .withColumn("shard", F.when(shard < n_shards, shard).otherwise(F.raise_error(F.lit("rows changed their partitions while they were dealt out"))))
             .withColumn("order", F.xxhash64("order", F.lit("second")))
