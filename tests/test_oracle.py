@@ -9,7 +9,9 @@ import pytest
 
 from helpers import assert_same_rows, duck_for
 from ledgerlake.plans import appends as ap
+from ledgerlake.plans import camp_loads as clo
 from ledgerlake.plans import camp_reports as cr
+from ledgerlake.plans import chargeback as cb
 from ledgerlake.plans import expense_analytics as ea
 from ledgerlake.plans import expense_reports as er
 from ledgerlake.plans import camp_upkeep as cu
@@ -18,6 +20,7 @@ from ledgerlake.plans import corrections as co
 from ledgerlake.plans import governance as gv
 from ledgerlake.plans import hierarchy as hi
 from ledgerlake.plans import integrity_checks as ic
+from ledgerlake.plans import occupancy as oc
 from ledgerlake.plans import sql_functions as sf
 from ledgerlake.streaming import jobs as sj
 
@@ -37,6 +40,7 @@ CASES += [(co.merge_report_corrections_job, co.MERGE_REPORT_CORRECTIONS_SQL)] +
 CASES += sj.ORACLE_CASES + [(sj.stream_report_upsert_job, co.MERGE_REPORT_CORRECTIONS_SQL)]
 CASES += [(sf.report_sql_functions_job, sf.REPORT_SQL_FUNCTIONS_SQL)]
 CASES += ea.ORACLE_CASES + cr.ORACLE_CASES + ic.ORACLE_CASES + gv.ORACLE_CASES + cl.ORACLE_CASES + cu.ORACLE_CASES
+CASES += cb.ORACLE_CASES + oc.ORACLE_CASES + clo.ORACLE_CASES
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
