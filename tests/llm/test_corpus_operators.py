@@ -170,6 +170,19 @@ def test_nearest_vectors_with_odd_rows(spark):
     assert hits >= 0.9 * 5 * 9 and {r["query_id"] for r in found} == set(range(0, 401, 50))
 
 
+def test_close_neighbours_take_few_buckets():
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(100, 32))
+    rows = neighbours._unit(np.repeat(centres, 20, 0) + 0.1 * rng.normal(size=(2000, 32)))
+    tables = neighbours.HashTables(32)
+    places, seen, hits = tables.buckets(rows), [], []
+    for q, names in zip(range(0, 2000, 20), tables.probes(rows[::20], np.full(100, 0.9), 0.95)):
+        visited = np.any([np.isin(places[:, t], names[t]) for t in range(4)], 0)
+        seen.append(visited.mean())
+        hits.append(visited[np.argsort(-rows @ rows[q])[:6]].mean())
+    assert np.mean(hits) >= 0.95 and np.mean(seen) < 0.25
+
+
 def test_languages_of_unseen_texts(spark):
     say = {"en": "the house and the garden are near the old church ", "de": "das haus und der garten sind nahe bei der alten kirche "}
     def text(lang, seed):
