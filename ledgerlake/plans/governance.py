@@ -14,6 +14,7 @@ from ledgerlake.operators.changes import (Change, Decision, apply_changes, deact
                                           judge_change)
 from ledgerlake.operators.integrity import check_restrict
 from ledgerlake.session import new_run_dir
+from ledgerlake.sources.layouts import read_by_key, update_by_key
 from ledgerlake.sources.models import EMPLOYEE
 from ledgerlake.sources.sinks import read_current, write_version
 from ledgerlake.sources.tables import read_table
@@ -58,6 +59,18 @@ def update_employees(spark: SparkSession, employee: DataFrame, report: DataFrame
     return decision_df, store_employees(spark, result, versions) if decision.accepted else employee
 
 
+def update_stored_employees(spark: SparkSession, store: str, report: DataFrame, where, assignments: dict) -> tuple[Decision, int]:
+    """Apply a guarded update to employees stored by key; only the buckets of selected rows are rewritten.
+
+    The same rules as in ``update_employees`` refuse a batch, and so does any new value for the key. Returns
+    the decision and the number of rewritten buckets.
+    """
+    broken = judge_change(read_by_key(spark, store, EMPLOYEE), Change(where, assignments), EMPLOYEE, report).broken_rule
+    if broken or set(assignments) & set(EMPLOYEE.primary_key):
+        return Decision(False, f"update refused: it breaks the {broken or 'key'} rule of the table"), 0
+    return Decision(True, "update accepted"), update_by_key(spark, store, EMPLOYEE, where, assignments)
+
+
 def apply_employee_changes(spark: SparkSession, employee: DataFrame, report: DataFrame, changes: list[Change],
                            versions: str) -> DataFrame:
     """Run updates and deletes in order, keep the accepted ones and store the table they lead to.
