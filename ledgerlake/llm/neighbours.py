@@ -33,7 +33,7 @@ UNIT_ROWS = 5_000
 class HashTables:
     """Random projections of all tables, and the order in which a query visits the buckets around it."""
 
-    def __init__(self, dimensions: int, tables: int = 4, directions: int = 5, width: float = 2.0, seed: int = 7):
+    def __init__(self, dimensions: int, tables: int = 4, directions: int = 6, width: float = 2.0, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.planes = rng.normal(size=(tables, dimensions, directions))
         self.offsets = rng.uniform(0, width, (tables, directions))
@@ -133,7 +133,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-            tables: int = 4, directions: int = 5, width: float = 2.0, close: float = 0.9, odds: float = 0.95) -> DataFrame:
+            tables: int = 4, directions: int = 6, width: float = 2.0, close: float = 0.9, odds: float = 0.95) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` rows of largest cosine found for each query row.
 
     Queries are rows of ``vectors`` themselves, and every other row is a candidate. A vector that is NULL,
@@ -163,8 +163,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
 
     @F.pandas_udf("array<long>")
     def probes(rows: pd.Series, cosine: pd.Series) -> pd.Series:
-        found = hashed.probes(_unit(_matrix(rows)), cosine.to_numpy(), odds) if len(rows) else []
-        return pd.Series([tell_apart(names) for names in found], dtype=object)
+        parts = [slice(i, i + 1000) for i in range(0, len(rows), 1000)]  # all buckets around a vector are looked at
+        found = [hashed.probes(_unit(_matrix(rows[part])), cosine[part].to_numpy(), odds) for part in parts]
+        return pd.Series([tell_apart(names) for part in found for names in part], dtype=object)
 
     index = usable.select("id", "vector", F.explode(buckets("vector")).alias("bucket"))
     queries = usable.where("is_query").select("id", "vector")
