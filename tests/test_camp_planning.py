@@ -68,6 +68,31 @@ def test_programmes_are_stored_whole_and_once(spark, small_root, scratch):
             assert {tuple(r) for r in stored} == {(r.class_id, r.camp_year, r[n]) for r in found if r.stored and r[n]}
 
 
+def test_many_programmes_share_few_folders_and_a_load_replaces_only_its_own(spark, small_root, scratch):
+    others = {t: read_table(spark, small_root, t) for t in ("student_schedule", "camp_class", "room", "staff", "student")}
+    student = others["student"].first().student_id
+
+    def load(first, last, end):
+        ids = spark.range(first, last).select(F.col("id").alias("class_id"))
+        schedule = spark.createDataFrame([], read_table(spark, small_root, "schedule").schema)
+        now = F.lit("2018-01-01 00:00:00").cast("timestamp_ntz")
+        values = {"schedule_id": F.col("class_id"), "class_id": F.col("class_id"), "class_date": F.make_date(F.lit(2018), F.lit(7), F.lit(2)),
+                  "start_time": F.lit("09:00:00"), "end_time": F.lit(end), "is_active": F.lit(True), "created_date": now, "updated_date": now}
+        schedule = ids.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schedule.schema])
+        pairs = ids.select(F.lit(student).alias("student_id"), F.col("class_id").alias("schedule_id"))
+        found = camp_loads.load_class_programmes(schedule, pairs, ids, *(others[t] for t in ("room", "staff", "student")), scratch)
+        assert found.where("stored").count() == last - first
+
+    load(0, 300, "10:00:00")
+    load(100, 200, "11:00:00")
+    for name in ("schedule", "student_schedule"):
+        stored = spark.read.parquet(f"{scratch}/{name}")
+        assert stored.count() == stored.select("class_id").distinct().count() == 300
+        assert stored.select(F.regexp_replace(F.input_file_name(), "/[^/]*$", "")).distinct().count() <= camp_loads.BATCH_BUCKETS
+    ends = spark.read.parquet(f"{scratch}/schedule").where("end_time = '11:00:00'").agg(F.min("class_id"), F.max("class_id"), F.count("*"))
+    assert tuple(ends.first()) == (100, 199, 100)
+
+
 @pytest.mark.parametrize("name", ["small_root", "odd_root"])
 def test_valid_rows_equal_checking_row_by_row(spark, name, request, scratch):
     frames = read_model(spark, request.getfixturevalue(name), CAMP_FEED)
