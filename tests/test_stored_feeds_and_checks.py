@@ -1,6 +1,7 @@
 """Streams over tables of part files, camp checks, reconciliation and narrowing, with rows worked out by hand."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,3 +60,21 @@ def test_every_report_without_an_approval_date_is_scored(spark, small_root):
     scored = approval_model.approval_likelihood_model_job(spark, small_root)
     pending = approval_model.resolve_reports(report).where(F.col("approve_date").isNull())
     assert scored.count() == pending.count() == scored.select("report_id").distinct().count() > 0
+
+
+def _exchanged_columns(spark, query):
+    """All columns that a query's shuffles carry when no side of a join is small enough to be broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = query()._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set(setting, before)
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan))))
+
+
+def test_rule_checks_shuffle_keys_and_findings_only(spark):
+    frames = {t.name: spark.createDataFrame([], t.schema) for t in EXPENSE_MODEL.tables}
+    carried = _exchanged_columns(spark, lambda: integrity_checks.expense_integrity_violations(frames))
+    assert {"report_id", "expense_id"} <= carried and not carried & {"report_name", "report_purpose", "exception_message", "approve_by"}
