@@ -4,8 +4,9 @@
 2. *Candidates.* Two sets of similarity ``t`` or more differ in at most ``(1 - t) / t`` of the smaller
    set's size. If the hash range is cut into one part more than that, they agree in some part
    altogether. Each class therefore has a signature for every part (parts depend on the size, so sizes
-   are banded), and only classes that share a signature can link. Lines that many documents share don't
-   matter, as they never fill a part.
+   are banded), and only classes that share a signature can link. A link takes a certain number of common
+   signatures; a class that shares fewer with all others together is not compared, so lines that many
+   documents have in common bring few of them together.
 3. *Search.* Classes that share a signature meet at the smallest name among them. There an inverted index from
    shingles to documents answers a *T-occurrence* query for each document, "who occurs in at least T of
    my lists?", by DivideSkip: the short lists are merged, and the candidates left by them are looked up
@@ -101,7 +102,16 @@ def signatures(shingles: np.ndarray, num: int, den: int) -> np.ndarray:
     bring strangers together, so they are left out, unless a set has so many that they could be all it
     agrees in.
     """
-    found = []
+    return _signatures(shingles, num, den)[0]
+
+
+def least_shared(shingles: np.ndarray, num: int, den: int) -> int:
+    """How many signatures of a set at least come back among those of the sets it links with."""
+    return _signatures(shingles, num, den)[1]
+
+
+def _signatures(shingles: np.ndarray, num: int, den: int) -> tuple[np.ndarray, int]:
+    found, shared = [], []
     for band in size_bands(len(shingles), num, den) if len(shingles) else ():
         different, k = _parts(band, num, den)
         if different:  # else only equal sets link
@@ -111,8 +121,10 @@ def signatures(shingles: np.ndarray, num: int, den: int) -> np.ndarray:
             inside = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(np.arange(k, dtype=np.uint64) + np.uint64(band << 32)))
             full = cuts[1:] > cuts[:-1]
             agreed = k - min(different, len(shingles) * (den - num) // num)
-            found.append(inside[full] if agreed > k - full.sum() else inside)
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+            sure = agreed - (k - int(full.sum()))  # parts with elements in which linked sets agree
+            found.append(inside[full] if sure > 0 else inside)
+            shared.append(max(sure, 1))
+    return (np.concatenate(found), min(shared)) if found else (np.empty(0, np.uint64), 0)
 
 
 def linked(ids: np.ndarray, sets: list[np.ndarray], num: int, den: int) -> list[tuple[int, int]]:
@@ -227,29 +239,33 @@ def _grouped(documents: DataFrame, n_words: int, percent: int, doc_col: str, tex
     num, den = percent // math.gcd(percent, 100), 100 // math.gcd(percent, 100)
     docs = documents.select(F.col(doc_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
 
-    @F.arrow_udf("n_shingles long, name long")
+    @F.arrow_udf("n_shingles long, name long, least long")
     def describe(texts: pa.Array) -> pa.Array:
-        found = [(len(s), set_name(s)) for t in texts for s in [shingle_set(t.as_py(), n_words)]]
-        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["n_shingles", "name"])
+        found = [(len(s), set_name(s), least_shared(s, num, den)) for t in texts for s in [shingle_set(t.as_py(), n_words)]]
+        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)], names=["n_shingles", "name", "least"])
 
     described = docs.select("doc", F.xxhash64("text").alias("text_hash"), describe("text").alias("d")).select("doc", "text_hash", "d.*").checkpoint()
     members = described.where((F.col("n_shingles") > 0) & F.col("doc").isNotNull())
-    classes = members.groupBy("name", "n_shingles").agg(F.min(F.struct("doc", "text_hash")).alias("head"))
+    classes = members.groupBy("name", "n_shingles", "least").agg(F.min(F.struct("doc", "text_hash")).alias("head"))
 
     # The signatures cross the network once; whoever shares one meets at the smallest name that has it.
     sharing = Window.partitionBy("signature")
     signed = docs.where("doc is not null").select("text").mapInArrow(_signed(num, den, n_words), "signature long, name long")
     visits = (signed.select("name", F.min("name").over(sharing).alias("meeting"), F.max("name").over(sharing).alias("last"))
-              .where("meeting < last").select("meeting", "name").distinct().checkpoint())
+              .where("meeting < last").groupBy("meeting", "name").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    # A line in common is a signature or two; whoever shares fewer than a link takes needs no comparison.
+    near = (visits.groupBy("name").agg(F.sum("n").alias("n")).join(classes, "name").where("n >= least")
+            .select("name", "n_shingles", F.col("head.doc").alias("doc")))
     # Everybody at a meeting point follows its own set to the smallest point which that one visits.
     onward = visits.groupBy(F.col("name").alias("meeting")).agg(F.min("meeting").alias("next"))
     visits = (visits.join(onward, "meeting").select(F.col("next").alias("meeting"), "name").distinct()
-              .join(classes, "name").select("meeting", "name", "n_shingles", F.col("head.doc").alias("doc")).checkpoint())
+              .join(near, "name").checkpoint())
 
-    blocks = (visits.groupBy("meeting").agg(F.ceil(F.sum("n_shingles") / (block_shingles / 2)).alias("n_blocks"))
-              .withColumn("n_blocks", F.when(F.col("n_blocks") <= 2, 1).otherwise(F.col("n_blocks"))))
+    blocks = (visits.groupBy("meeting").agg(F.ceil(F.sum("n_shingles") / (block_shingles / 2)).alias("n_blocks"), F.count(F.lit(1)).alias("n"))
+              .where("n > 1").select("meeting", F.when(F.col("n_blocks") <= 2, 1).otherwise(F.col("n_blocks")).alias("n_blocks")))
+    visits = visits.join(blocks, "meeting").checkpoint()
     own = F.pmod(F.xxhash64("name"), F.col("n_blocks"))
-    tasks = visits.join(blocks, "meeting").select(
+    tasks = visits.select(
         "name", "meeting", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"))
     tasks = tasks.select("name", F.concat_ws(":", "meeting", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
     wanted = _texts_of(Filter(visits), Filter(visits.select(F.xxhash64("doc").alias("name"))), n_words)

@@ -315,3 +315,24 @@ def test_speakers_cannot_forge_turns_and_long_dialogues_stay_whole(spark):
     assert len(found) == 2 and {r["n_turns"] for r in found} == {600}
     text = next(r["text"] for r in found if r["perspective"] == "ann")
     assert text.count("<|start|>assistant\n") == 300 and text.count("<|start|>") == 600
+
+
+def test_linked_sets_share_enough_signatures_and_a_common_line_is_too_little():
+    rng, num, den = np.random.default_rng(5), 4, 5
+
+    def shared(a, b):
+        found = [ngram_join.signatures(np.unique(s), num, den) for s in (a, b)]
+        return len(np.intersect1d(*found)), max(ngram_join.least_shared(np.unique(s), num, den) for s in (a, b))
+
+    for size in [*range(5, 60), 100, 250, 700, 2000] * 3:
+        base = rng.integers(0, 2**64, size, dtype=np.uint64)
+        dropped = int(rng.integers(0, size // 5 + 1))
+        added = rng.integers(0, 2**64, max((size - dropped) * den // num - size, 0), dtype=np.uint64)
+        other = np.append(base[dropped:], added)
+        union = len(np.union1d(base, other))
+        if 0 < len(np.setxor1d(base, other)) and den * (size - dropped) >= num * union:
+            n, least = shared(base, other)
+            assert n >= least > 0
+    line = rng.integers(0, 2**64, 8, dtype=np.uint64)
+    n, least = shared(*(np.append(line, rng.integers(0, 2**64, 600, dtype=np.uint64)) for _ in range(2)))
+    assert n < least
