@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.plans import approval_model, expense_reports, integrity_checks
+from ledgerlake.plans import approval_model, expense_reports, integrity_checks, loading
 from ledgerlake.sources.models import ALL_SPECS, CAMP_FEED, EXPENSE_MODEL
 from ledgerlake.sources.tables import read_table
 from ledgerlake.streaming import jobs
@@ -78,3 +78,9 @@ def test_rule_checks_shuffle_keys_and_findings_only(spark):
     frames = {t.name: spark.createDataFrame([], t.schema) for t in EXPENSE_MODEL.tables}
     carried = _exchanged_columns(spark, lambda: integrity_checks.expense_integrity_violations(frames))
     assert {"report_id", "expense_id"} <= carried and not carried & {"report_name", "report_purpose", "exception_message", "approve_by"}
+
+
+def test_a_checked_load_shuffles_keys_and_findings_only(spark):
+    frames = {t.name: spark.createDataFrame([], t.schema) for t in EXPENSE_MODEL.tables}
+    carried = _exchanged_columns(spark, lambda: loading.summarize(frames, EXPENSE_MODEL))
+    assert {"report_id", "expense_id"} <= carried and not carried & {"report_name", "report_purpose", "exception_message", "approve_by"}
