@@ -86,7 +86,10 @@ def approval_pipeline() -> Pipeline:
 
 
 def fit_approval_model(features: DataFrame) -> PipelineModel:
-    return approval_pipeline().fit(features.where(F.col("label").isNotNull()))
+    """The fitted model as stored: without its training summary, whose session can't be sent to tasks once it observed a query."""
+    path = f"{new_run_dir(features.sparkSession, 'approval_model')}/model"
+    approval_pipeline().fit(features.where(F.col("label").isNotNull())).save(path)
+    return PipelineModel.load(path)
 
 
 def approval_likelihood(report: DataFrame, employee: DataFrame, expense: DataFrame,

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal as D
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import approval_model as am
@@ -71,3 +72,14 @@ def test_labels_and_error_of_decided_reports(spark, small_root):
     assert labels == {1: None, 2: 0.0, 3: None, 4: 1.0}
     error = am.approval_likelihood(*tables)[1].first()
     assert error.n > 0 and 0 < error.log_loss < 1.1 * error.base_log_loss
+
+
+def test_scores_after_an_observed_query(spark):
+    # Made-up claims.
+    rows = spark.range(40).select(
+        F.col("id").alias("report_id"), *[F.lit("a").alias(c) for c in am.CATEGORICAL],
+        *[(F.col("id") % 7).cast("double").alias(c) for c in am.NUMERIC], (F.col("id") % 2).cast("double").alias("label"))
+    seen = Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 40
+    assert len(am.fit_approval_model(rows).transform(rows).select("probability").collect()) == 40
