@@ -3,8 +3,9 @@
 The count of every phrase is read from a suffix tree of the corpus, cut at the depth of the longest phrase
 and built in independent parts (vertical partitioning, as in ERA):
 
-1. *Prefixes.* A phrase is frequent only if its words and word pairs are. Both are counted first, and a
-   suffix of the text ends where the next pair is rare. That leaves few suffixes worth a subtree.
+1. *Prefixes.* A phrase is frequent only if its words, word pairs and runs of three words are. These are
+   counted first, each where the shorter ones are frequent, and a suffix of the text ends where the next
+   run is rare. That leaves few suffixes worth a subtree.
 2. *Leaves.* Equal suffixes are counted as one leaf before they are shuffled.
 3. *Groups.* The first two words of a leaf are its prefix, and the pair's count bounds the leaves below it.
    Prefixes are dealt to groups of bounded size. One that is too large by itself is extended to whole
@@ -12,7 +13,7 @@ and built in independent parts (vertical partitioning, as in ERA):
 4. *Subtrees.* A group sorts its leaves, which puts the leaves below any node next to each other, and
    reads the count of each node from their totals.
 
-Frequent words and pairs are recognised through bitmaps of fixed size. A false hit keeps a suffix longer
+Frequent words, pairs and runs are recognised through bitmaps of fixed size. A false hit keeps a suffix longer
 than needed, which costs some work and changes no count.
 """
 
@@ -130,17 +131,33 @@ def _count_pairs(frequent: Filter):
     return count
 
 
-def _count_leaves(frequent: Filter, large: Filter, n_groups: int, depth: int):
+def _runs(words: Words, frequent: Filter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each word begins a frequent pair; a name for every run of three words, and whether both its pairs are frequent."""
+    pairs, together = words.pairs()
+    begins = together & frequent.may_have(pairs)
+    return begins, _name([words.names[:-2], words.names[1:-1], words.names[2:]]), begins[:-1] & begins[1:]
+
+
+def _count_runs(frequent: Filter):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for language, text in _blocks(batches):
+            _, runs, linked = _runs(Words(text, language), frequent)
+            names, n = np.unique(runs[linked], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], names=["name", "n"])
+    return count
+
+
+def _count_leaves(frequent: Filter, frequent_runs: Filter, large: Filter, n_groups: int, depth: int):
     """Suffixes of two to ``depth`` words with their group: columns of words filled up with zeros, and how often each occurs."""
     def suffixes(text: np.ndarray, language: str) -> np.ndarray:
         words = Words(text, language)
-        pairs, together = words.pairs()
-        goes_on = np.append(together & frequent.may_have(pairs), np.zeros(depth, bool))
-        at = np.flatnonzero(goes_on)
+        begins, runs, linked = _runs(words, frequent)
+        goes_on = np.append(linked & frequent_runs.may_have(runs), np.zeros(depth, bool))
+        at = np.flatnonzero(begins)
         path = np.zeros((depth, len(at)), np.uint64)
-        path[0], inside = words.names[at], np.ones(len(at), bool)
-        for i in range(1, depth):
-            inside = inside & goes_on[at + i - 1]
+        path[0], path[1], inside = words.names[at], words.names[at + 1], np.ones(len(at), bool)
+        for i in range(2, depth):
+            inside = inside & goes_on[at + i - 2]
             path[i, inside] = words.names[at[inside] + i]
         return path
 
@@ -214,8 +231,9 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int = MAX_WORDS,
     pairs = (texts.mapInArrow(_count_pairs(Filter(frequent)), "name long, n long")
              .groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).checkpoint())
     most, parallel = pairs.agg(F.sum("n")).first()[0] or 0, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    large = Filter(pairs.where(F.col("n") > group_leaves))
-    count = _count_leaves(Filter(pairs), large, max(-(-2 * most // group_leaves), parallel), max_words)
+    large, frequent_pairs = Filter(pairs.where(F.col("n") > group_leaves)), Filter(pairs)
+    runs = texts.mapInArrow(_count_runs(frequent_pairs), "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
+    count = _count_leaves(frequent_pairs, Filter(runs.where(F.col("n") >= min_count)), large, max(-(-2 * most // group_leaves), parallel), max_words)
     leaves = texts.mapInArrow(count, ", ".join(["group int", *(f"{c} long" for c in (*_columns(max_words), "n"))]))
     # The nodes above extended prefixes are in several groups.
     phrases = (leaves.groupBy("group").applyInArrow(_subtrees(max_words, min_count, large), "words array<long>, n long")

@@ -60,6 +60,18 @@ def test_phrases_equal_brute_force(spark, group_leaves):
     assert sorted(map(tuple, found.collect())) == sorted(brute.collocations(rows, 20, 40))
 
 
+def test_suffixes_end_where_the_next_run_of_words_is_rare(spark, monkeypatch):
+    # Made-up texts: every pair of neighbouring words is frequent, but only one run of three words is.
+    texts = ["a b c"] * 30 + [f"{x} {y} {z}" for x in "pqrstu" for y in "ghijkl" for z in "vwxyzm"]
+    leaves, count = [], collocations._count_leaves
+    monkeypatch.setattr(collocations, "_count_leaves", lambda *args: leaves.append(count(*args)) or leaves[-1])
+    frame = spark.createDataFrame([("en", t) for t in texts], "lang string, text string")
+    collocations.count_phrases(frame, 6, 5)
+    found = [b for b in leaves[0](iter([jobs_batch([("en", t) for t in texts])]))]
+    assert sum(b.num_rows for b in found) == 2 + 2 * 36
+    assert sum(sum(w != 0 for w in b.column("w3").to_pylist()) for b in found) == 1
+
+
 def test_phrases_across_blocks_of_a_long_text(spark, monkeypatch):
     monkeypatch.setattr(collocations, "_BLOCK_BYTES", 100)
     text = "Of the people, of the people. " * 50
