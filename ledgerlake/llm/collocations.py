@@ -6,12 +6,15 @@ and built in independent parts (vertical partitioning, as in ERA):
 1. *Prefixes.* A phrase is frequent only if its words, word pairs and runs of three words are. These are
    counted first, each where the shorter ones are frequent, and a suffix of the text ends where the next
    run is rare. That leaves few suffixes worth a subtree.
-2. *Leaves.* Equal suffixes are counted as one leaf before they are shuffled.
+2. *Leaves.* Equal suffixes are counted as one leaf before they are shuffled. Only those of four words or more
+   are counted. Pairs and runs have their counts already, under names that don't tell their words, so a few
+   leaves that count nothing show the words: those from pieces of text with the mark noted beside the count.
+   Else every task would pass on every frequent pair.
 3. *Groups.* The first two words of a leaf are its prefix, and the pair's count bounds the leaves below it.
    Prefixes are dealt to groups of bounded size. One that is too large by itself is extended to whole
    leaves, which are dealt out in the same way.
 4. *Subtrees.* A group sorts its leaves, which puts the leaves below any node next to each other, and
-   reads the count of each node from their totals.
+   reads the count of each node of four words or more from their totals.
 
 Frequent words, pairs and runs are recognised through bitmaps of fixed size. A false hit keeps a suffix longer
 than needed, which costs some work and changes no count.
@@ -34,6 +37,8 @@ from ledgerlake.session import ensure_checkpoint_dir
 
 #: Words of the longest phrase, and with them the depth of the suffix tree.
 MAX_WORDS = 5
+#: Phrases of up to this many words are counted before the tree is built.
+KNOWN_WORDS = 3
 #: Leaves that one task holds at a time.
 GROUP_LEAVES = 2_000_000
 UNKNOWN_LANGUAGE = "und"
@@ -84,6 +89,14 @@ class Words:
         """A name for every word with the next one, and whether both stand in one piece."""
         return _name([self.names[:-1], self.names[1:]]), self.piece[:-1] == self.piece[1:]
 
+    def marks(self) -> np.ndarray:
+        """A number below 128 for every word, which depends on nothing but the words of its piece."""
+        if not len(self.names):
+            return np.empty(0, np.int8)
+        first = np.flatnonzero(np.diff(self.piece, prepend=-1))
+        marks = mix(np.add.reduceat(self.names, first)) >> np.uint64(57)
+        return np.repeat(marks.astype(np.int8), np.diff(first, append=len(self.names)))
+
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
     """Texts of one language, joined by line ends and cut after some megabytes where a piece ends."""
@@ -120,46 +133,77 @@ def _spell(wanted: Filter):
     return spell
 
 
+_COUNTED = "name long, mark byte, n long"
+
+
+def _counted(names: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
+    """How often each name occurs, and the mark of one place where it does."""
+    names, first, n = np.unique(names, return_index=True, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(marks[first]), pa.array(n)], names=["name", "mark", "n"])
+
+
+def _frequent(counted: DataFrame, min_count: int) -> DataFrame:
+    return counted.groupBy("name").agg(F.min("mark").alias("mark"), F.sum("n").alias("n")).where(F.col("n") >= min_count).checkpoint()
+
+
+def _marked(names: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """A name for every name with a mark, as `_with_mark` makes it."""
+    return names ^ marks.astype(np.uint64) << np.uint64(56)
+
+
+def _with_mark(counted: DataFrame) -> DataFrame:
+    return counted.select(F.col("name").bitwiseXOR(F.shiftleft(F.col("mark").cast("long"), 56)).alias("name"))
+
+
 def _count_pairs(frequent: Filter):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, text in _blocks(batches):
             words = Words(text, language)
             known = frequent.may_have(words.names)
             pairs, together = words.pairs()
-            names, n = np.unique(pairs[together & known[:-1] & known[1:]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], names=["name", "n"])
+            at = np.flatnonzero(together & known[:-1] & known[1:])
+            yield _counted(pairs[at], words.marks()[at])
     return count
 
 
-def _runs(words: Words, frequent: Filter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Whether each word begins a frequent pair; a name for every run of three words, and whether both its pairs are frequent."""
+def _runs(words: Words, frequent: Filter) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Names of all pairs, and whether they are frequent; names of all runs of three words, and whether both their pairs are."""
     pairs, together = words.pairs()
     begins = together & frequent.may_have(pairs)
-    return begins, _name([words.names[:-2], words.names[1:-1], words.names[2:]]), begins[:-1] & begins[1:]
+    return pairs, begins, _name([words.names[:-2], words.names[1:-1], words.names[2:]]), begins[:-1] & begins[1:]
 
 
 def _count_runs(frequent: Filter):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, text in _blocks(batches):
-            _, runs, linked = _runs(Words(text, language), frequent)
-            names, n = np.unique(runs[linked], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], names=["name", "n"])
+            words = Words(text, language)
+            _, _, runs, linked = _runs(words, frequent)
+            at = np.flatnonzero(linked)
+            yield _counted(runs[at], words.marks()[at])
     return count
 
 
-def _count_leaves(frequent: Filter, frequent_runs: Filter, large: Filter, n_groups: int, depth: int):
-    """Suffixes of two to ``depth`` words with their group: columns of words filled up with zeros, and how often each occurs."""
-    def suffixes(text: np.ndarray, language: str) -> np.ndarray:
+def _count_leaves(frequent: Filter, frequent_runs: Filter, shown: Filter, large: Filter, n_groups: int, depth: int):
+    """Suffixes of two to ``depth`` words with their group: columns of words filled up with zeros, and how often each occurs.
+
+    Those of less than four words count as 0 and are left out unless their pair or run is to be ``shown`` here.
+    """
+    def suffixes(text: np.ndarray, language: str) -> tuple[np.ndarray, np.ndarray]:
         words = Words(text, language)
-        begins, runs, linked = _runs(words, frequent)
-        goes_on = np.append(linked & frequent_runs.may_have(runs), np.zeros(depth, bool))
+        pairs, begins, runs, linked = _runs(words, frequent)
+        run_goes_on, marks = linked & frequent_runs.may_have(runs), words.marks()
+        shows = begins & shown.may_have(_marked(pairs, marks[:-1]))
+        shows[:-1] |= run_goes_on & shown.may_have(_marked(runs, marks[:-2]))
+        goes_on = np.append(run_goes_on, np.zeros(depth, bool))
         at = np.flatnonzero(begins)
         path = np.zeros((depth, len(at)), np.uint64)
         path[0], path[1], inside = words.names[at], words.names[at + 1], np.ones(len(at), bool)
         for i in range(2, depth):
             inside = inside & goes_on[at + i - 2]
             path[i, inside] = words.names[at[inside] + i]
-        return path
+        counts = path[KNOWN_WORDS:].any(axis=0)
+        kept = counts | shows[at]
+        return path[:, kept], counts[kept].astype(np.int64)
 
     def combined(path: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         _, first, which = np.unique(_name(path), return_index=True, return_inverse=True)
@@ -168,8 +212,8 @@ def _count_leaves(frequent: Filter, frequent_runs: Filter, large: Filter, n_grou
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, n = np.zeros((depth, 0), np.uint64), np.zeros(0, np.int64)
         for language, text in _blocks(batches):
-            new = suffixes(text, language)
-            path, n = combined(np.hstack([path, new]), np.append(n, np.ones(new.shape[1], np.int64)))
+            new, n_new = suffixes(text, language)
+            path, n = combined(np.hstack([path, new]), np.append(n, n_new))
             if len(n) > _HELD_LEAVES:
                 yield batch(path, n)
                 path, n = path[:, :0], n[:0]
@@ -204,16 +248,23 @@ def read_subtree(path: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def _subtrees(depth: int, min_count: int, large: Filter):
-    """Counts of the nodes of a group. A rare node is left out unless other groups may have a part of it."""
+    """Names, words and counts of the nodes of a group, 0 for pairs and runs, which are counted elsewhere.
+
+    Other rare nodes are left out unless other groups may have a part of them.
+    """
     def count(leaves: pa.Table) -> pa.Table:
         path = np.stack([leaves.column(c).to_numpy() for c in _columns(depth)])
         found = []
         for nodes, n in read_subtree(path, leaves.column("n").to_numpy()):
+            if len(nodes) <= KNOWN_WORDS:
+                found.append((nodes, np.zeros_like(n)))
+                continue
             kept = (n >= min_count) | large.may_have(_name(nodes[:2].view(np.uint64)))
             found.append((nodes[:, kept], n[kept]))
+        names = [pa.array(_name(nodes.view(np.uint64)).view(np.int64)) for nodes, _ in found]
         words = [pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * len(nodes)), pa.array(nodes.T.ravel()))
                  for nodes, n in found]
-        return pa.table({"words": pa.chunked_array(words), "n": pa.chunked_array([pa.array(n) for _, n in found])})
+        return pa.table({"name": pa.chunked_array(names), "words": pa.chunked_array(words), "n": pa.chunked_array([pa.array(n) for _, n in found])})
     return count
 
 
@@ -228,16 +279,18 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int = MAX_WORDS,
     words = (texts.mapInArrow(_count_words, "name long, lang string, n long").groupBy("name", "lang").agg(F.sum("n").alias("n"))
              .where((F.col("n") >= min_count) | (F.col("name") == 0)).checkpoint())
     totals, frequent = words.where("name = 0").select("lang", F.col("n").alias("total")), words.where("name != 0")
-    pairs = (texts.mapInArrow(_count_pairs(Filter(frequent)), "name long, n long")
-             .groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).checkpoint())
+    pairs = _frequent(texts.mapInArrow(_count_pairs(Filter(frequent)), _COUNTED), min_count)
     most, parallel = pairs.agg(F.sum("n")).first()[0] or 0, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     large, frequent_pairs = Filter(pairs.where(F.col("n") > group_leaves)), Filter(pairs)
-    runs = texts.mapInArrow(_count_runs(frequent_pairs), "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
-    count = _count_leaves(frequent_pairs, Filter(runs.where(F.col("n") >= min_count)), large, max(-(-2 * most // group_leaves), parallel), max_words)
+    runs = _frequent(texts.mapInArrow(_count_runs(frequent_pairs), _COUNTED), min_count)
+    known = pairs.unionByName(runs) if max_words >= KNOWN_WORDS else pairs
+    count = _count_leaves(frequent_pairs, Filter(runs), Filter(_with_mark(known)), large, max(-(-2 * most // group_leaves), parallel), max_words)
     leaves = texts.mapInArrow(count, ", ".join(["group int", *(f"{c} long" for c in (*_columns(max_words), "n"))]))
-    # The nodes above extended prefixes are in several groups.
-    phrases = (leaves.groupBy("group").applyInArrow(_subtrees(max_words, min_count, large), "words array<long>, n long")
-               .groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).checkpoint())
+    nodes = leaves.groupBy("group").applyInArrow(_subtrees(max_words, min_count, large), "name long, words array<long>, n long")
+    # The nodes above extended prefixes are in several groups; pairs and runs get their counts here.
+    phrases = (nodes.unionByName(known.select("name", F.lit(None).cast("array<long>").alias("words"), "n"))
+               .groupBy("name").agg(F.max("words").alias("words"), F.sum("n").alias("n"))
+               .where(F.col("n") >= min_count).select("words", "n").checkpoint())
     return totals, frequent, phrases
 
 

@@ -72,6 +72,24 @@ def test_suffixes_end_where_the_next_run_of_words_is_rare(spark, monkeypatch):
     assert sum(sum(w != 0 for w in b.column("w3").to_pylist()) for b in found) == 1
 
 
+def test_leaves_do_not_repeat_known_counts_in_every_task(spark, monkeypatch):
+    # Made-up texts: each of 40 parts has all 36 pairs, and a number that makes its pieces differ.
+    parts = [[("en", f"{x} {y} {100 * i + j}") for j, (x, y) in enumerate((x, y) for x in "pqrstu" for y in "ghijkl")] for i in range(40)]
+    leaves, count = [], collocations._count_leaves
+    monkeypatch.setattr(collocations, "_count_leaves", lambda *args: leaves.append(count(*args)) or leaves[-1])
+    frame = spark.createDataFrame([r for part in parts for r in part], "lang string, text string")
+    phrases = collocations.count_phrases(frame, 40, 5)[2].collect()
+    assert len({tuple(p["words"]) for p in phrases}) == 36 and {p["n"] for p in phrases} == {40}
+    assert 36 <= sum(b.num_rows for part in parts for b in leaves[0](iter([jobs_batch(part)]))) <= 2 * 36
+
+
+@pytest.mark.parametrize("max_words", [2, 3, 4])
+def test_short_phrases_equal_brute_force(spark, max_words):
+    rows = some_texts(200)
+    found = collocations.mine_collocations(spark.createDataFrame(rows, "lang string, text string"), min_count=20, max_words=max_words)
+    assert sorted(map(tuple, found.collect())) == sorted(brute.collocations(rows, 20, longest=max_words))
+
+
 def test_phrases_across_blocks_of_a_long_text(spark, monkeypatch):
     monkeypatch.setattr(collocations, "_BLOCK_BYTES", 100)
     text = "Of the people, of the people. " * 50
