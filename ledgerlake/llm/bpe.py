@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -88,6 +89,30 @@ class TreeEncoder:
         middle = len(ids) // 2
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The token ids of every text; NULL has none."""
+        ends, ids = _in_a_row(self.encode(t.as_py() or "") for t in texts)
+        values = pa.Array.from_buffers(pa.int32(), ids.size // 4, [None, ids])
+        return pa.ListArray.from_arrays(pa.array(ends // 4, pa.int32()), values)
+
+    def decode_all(self, rows: pa.Array) -> pa.Array:
+        """The bytes of every list of token ids; NULL has none."""
+        ends, found = _in_a_row(self.decode(r.values.to_numpy()) if r.is_valid else b"" for r in rows)
+        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.array(ends, pa.int32()).buffers()[1], found])
+
+
+def _in_a_row(pieces: Iterable[np.ndarray | bytes]) -> tuple[np.ndarray, pa.Buffer]:
+    """Where each piece ends, after a 0, and all their bytes.
+
+    Each piece is written as it comes: thousands of them held at once leave a worker's memory in
+    fragments, which it keeps for all later tasks.
+    """
+    sink, ends = pa.BufferOutputStream(), [0]
+    for piece in pieces:
+        sink.write(piece)
+        ends.append(sink.tell())
+    return np.array(ends), sink.getvalue()
+
 
 @functools.lru_cache(maxsize=2)
 def encoder(vocabulary: bytes) -> TreeEncoder:
@@ -99,11 +124,7 @@ def token_ids(text: Column, vocabulary: bytes) -> Column:
     """``array<int>`` of the token ids of a text column; NULL and empty texts give an empty array."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        tree = encoder(vocabulary)
-        found = [tree.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, found)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                        pa.array(np.concatenate([np.empty(0, np.int32), *found]), pa.int32()))
+        return encoder(vocabulary).encode_all(texts)
     return encode(text)
 
 
@@ -111,8 +132,7 @@ def decoded(ids: Column, vocabulary: bytes) -> Column:
     """The bytes that a column of token ids stands for; NULL gives no bytes."""
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        tree = encoder(vocabulary)
-        return pa.array([tree.decode(r.values.to_numpy()) if r.is_valid else b"" for r in rows], pa.binary())
+        return encoder(vocabulary).decode_all(rows)
     return decode(ids)
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -67,7 +67,7 @@ class LanguageModel:
     row: np.ndarray         # three letters of context -> row of the table
     bits: np.ndarray        # (row, letter) -> bits by language
 
-    def code_lengths(self, texts: list[bytes], block: int = 1 << 19) -> np.ndarray:
+    def code_lengths(self, texts: list[bytes], block: int = 1 << 16) -> np.ndarray:
         """Bits of every text (rows) in every language (columns), exact over its whole length."""
         out = np.zeros((len(texts), len(self.languages)))
         k = int(self.letter.max()) + 1
@@ -135,8 +135,8 @@ def train(documents: DataFrame, text_col: str = "text", label_col: str = "lang",
     return fit_model([tuple(row) for row in count_contexts(sample, text_col, label_col).collect()])
 
 
-def _in_runs(texts: pa.Array, run_bytes: int = 1 << 21) -> Iterator[tuple[list[int], list[bytes]]]:
-    """The texts that have a letter, as places and bytes, a few megabytes at a time."""
+def _in_runs(texts: pa.Array, run_bytes: int = 1 << 18) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The texts that have a letter, as places and bytes, some hundred kilobytes at a time."""
     places, coded, size = [], [], 0
     for i, text in enumerate(texts):
         value = text.as_py()
@@ -158,9 +158,13 @@ def identify(text: Column, model: LanguageModel) -> Column:
     short. A text that is NULL or has no letter is ``und`` with score 0 and no code length, and so is
     every text when nothing was learned. Equal code lengths go to the first language by name.
     """
+    # As part of the function, the model would be held twice by each worker: pickled and as arrays.
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
     @F.arrow_udf("lang string, score double, bits_per_byte double")
     def predict(texts: pa.Array) -> pa.Array:
         lang, score, rate = [UNDETERMINED] * len(texts), [0.0] * len(texts), [None] * len(texts)
+        model = shared.value
         for known, coded in _in_runs(texts) if model.languages else ():
             for i, text_bytes, bits in zip(known, coded, model.code_lengths(coded)):
                 best = int(np.argmin(bits))

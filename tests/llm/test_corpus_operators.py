@@ -2,9 +2,12 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (boilerplate, bpe, chat, decontamination, language, neighbours, ngram_join, secret_scan,
@@ -45,6 +48,29 @@ def test_tokenize_handles_null_empty_and_long_texts(spark, vocabulary):
     assert rows[0]["token_ids"] == rows[1]["token_ids"] == []
 
 
+def peak_bytes(work):
+    """The result of ``work`` and the most memory that Python objects and numpy arrays took meanwhile."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_tokens_of_many_texts_are_not_gathered_as_objects(vocabulary):
+    tree = bpe.TreeEncoder(vocabulary)
+    texts = pa.array([None, "", *(prose(i, 300) for i in range(1000))])
+    ids, peak = peak_bytes(lambda: tree.encode_all(texts))
+    assert ids.to_pylist() == [tree.encoding.encode_ordinary(t or "") for t in texts.to_pylist()]
+    assert peak < ids.nbytes / 4
+    found, peak = peak_bytes(lambda: tree.decode_all(ids))
+    assert found.to_pylist() == [(t or "").encode() for t in texts.to_pylist()]
+    assert peak < found.nbytes / 4
+    nothing = tree.decode_all(tree.encode_all(texts[:0]))
+    assert nothing.to_pylist() == []
+    assert tree.decode_all(ids[500:502]).to_pylist() == found[500:502].to_pylist()
+
+
 @pytest.mark.parametrize("n_words, percent", [(3, 90), (5, 80)])
 def test_similar_groups_equal_brute_force(spark, n_words, percent):
     rng, texts = random.Random(8), [None, "", " \n", "One two", "one TWO", "one"]
@@ -197,6 +223,25 @@ def test_languages_of_unseen_texts(spark):
     assert {r["detected"]["lang"] for r in nothing} == {"und"}
 
 
+def test_a_long_text_is_coded_in_little_memory():
+    grams = [(lang, int.from_bytes(word), n) for lang, n in (("de", 3), ("en", 2)) for word in (b"abcd", b"bcda", b"cdab", b"dabc")]
+    model = language.fit_model(grams)
+    text = b"abcd" * (1 << 18)
+    bits, peak = peak_bytes(lambda: model.code_lengths([b"abcd", text, b""]))
+    assert peak < 8 * len(text)
+    assert np.allclose(bits, model.code_lengths([b"abcd", text, b""], block=1000), rtol=1e-12)
+
+
+def test_workers_get_the_language_model_once(spark):
+    model = language.fit_model([("en", int.from_bytes(b"abcd"), 1)])
+    model.bits = np.random.default_rng(1).random((1 << 20, 1), np.float32)  # 4 MB that don't compress
+    sent = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language.F, "arrow_udf", lambda kind: lambda f: sent.append(CloudPickleSerializer().dumps(f)) or F.udf(f, kind))
+        language.identify(F.col("text"), model)
+    assert len(sent[0]) < 100_000
+
+
 def test_secret_spans(spark, vocabulary):
     texts = ['x password = "abc123"', "token: ab", "AKIA" + "B2" * 9, "d41d8cd98f00b204e9800998ecf8427e", "key zX9q7Lw2RtP4vB8nK1mD end", None]  # made-up secrets
     found = [[tuple(s) for s in r["secrets"]] for r in secret_scan.scan_secrets(table(spark, texts), vocabulary).orderBy("doc_id").collect()]
